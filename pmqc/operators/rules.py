@@ -131,6 +131,15 @@ def strict_carbon(df: DataFrame, **limits) -> DataFrame:
     return flag_carbon_shares(complete, **limits).withColumn("passes", carbon_passes())
 
 
+def strict_carbon_flags_all(df: DataFrame, **limits) -> DataFrame:
+    """Adds ``carbon_strict`` to every row: true when a complete carbon hour
+    fails any carbon rule, false when it passes, NULL when incomplete."""
+    complete = F.col("pm25").isNotNull() & F.col("oc").isNotNull() & F.col("ec").isNotNull()
+    flagged = flag_carbon_shares(df, **limits)
+    return flagged.withColumn("carbon_strict", F.when(complete, ~carbon_passes())).drop(
+        "oc_flag", "ec_flag", "tc_flag", "ratio_flag")
+
+
 def flag_absolute_step(df: DataFrame, cols, hi: float, suffix: str = "_flag", by=("stationcode",)) -> DataFrame:
     """|change from the preceding row| >= ``hi``."""
     return df.withColumns({f"{c}{suffix}": F.abs(step(c, by)) >= F.lit(hi) for c in cols})

@@ -109,7 +109,10 @@ def wide_species(kept: DataFrame, species: list[str] | None = None) -> DataFrame
         else:
             needed += [pid for pid, name in catalog.SINGLE_ID_COLUMNS.items() if name == c]
     aggs = [_max_of(pid).alias(f"_m{pid}") for pid in needed]
-    grouped = kept.groupBy("stationcode", "time").agg(*aggs)
+    if aggs:
+        grouped = kept.groupBy("stationcode", "time").agg(*aggs)
+    else:
+        grouped = kept.select("stationcode", "time").distinct()
     out = [F.col("stationcode"), F.col("time")]
     for c in wanted:
         if c == "oc":

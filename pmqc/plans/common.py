@@ -77,7 +77,7 @@ def _series_cte(micrograms: bool) -> str:
             cols.append(f"{e} AS {c}")
     select = ",\n    ".join(cols)
     return f"""{KEPT_SQL},
-m AS (
+series_max AS (
   SELECT stationcode, time,
     {maxes}
   FROM kept GROUP BY stationcode, time
@@ -85,7 +85,7 @@ m AS (
 s AS (
   SELECT stationcode, time,
     {select}
-  FROM m
+  FROM series_max
 )"""
 
 

@@ -98,3 +98,55 @@ SPECIES_CATALOG_SQL = "WITH cat(parameterid, family, column_name, priority) AS (
     for p in catalog.CATALOG_IDS
 ) + ") SELECT cat.parameterid, family, column_name, CAST(priority AS INTEGER) AS priority, name " \
     "FROM cat LEFT JOIN parameter_info p ON p.parameterid = cat.parameterid"
+
+
+SNAPSHOT_START = "2023-01-01 00:00:00"
+SNAPSHOT_END = "2024-01-01 00:00:00"
+
+
+def snapshot_rows(readings: DataFrame, stations: DataFrame, start, end) -> DataFrame:
+    """Every listed station at every hour of [start, end) with coordinates
+    (3 decimals, half to even) and the species of that hour, NULL when
+    absent. The station-hour grid is generated per station row (a sequence
+    explode, not a join); the species come from one aggregation and a
+    left join on (stationcode, time)."""
+    from pmqc.functions.expressions import round_half_even
+
+    kept = ops.kept_readings(readings, stations, start, end)
+    wide = ops.wide_species(kept)
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
+    grid = stations.where(F.col("stationcode").isNotNull()).select(
+        "stationcode",
+        round_half_even("longitude", 3).alias("longitude"),
+        round_half_even("latitude", 3).alias("latitude"),
+        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("time"),
+    )
+    return grid.join(wide, ["stationcode", "time"], "left").select(
+        "stationcode", "time", "longitude", "latitude", *catalog.SPECIES_COLUMNS
+    )
+
+
+def hourly_snapshots(spark: SparkSession, data_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """The network's hourly snapshot for [start, end) (default all of 2023),
+    written as one headed CSV folder per hour (NULL as -999.0; rerunning a
+    period replaces only its hours' folders). Returns the snapshot rows
+    (NULL kept); ``pmqc.sources.writers.read_hourly_snapshots`` reads the
+    folders back."""
+    from datetime import datetime
+
+    from pmqc.session import shared_output_dir
+    from pmqc.sources import writers
+
+    start = start or datetime.fromisoformat(SNAPSHOT_START)
+    end = end or datetime.fromisoformat(SNAPSHOT_END)
+    rows = snapshot_rows(common.readings(spark, data_dir), common.station_list(spark, data_dir), start, end)
+    out_dir = out_dir or shared_output_dir(spark, "hourly-snapshots")
+    writers.write_hourly_snapshots(rows, out_dir)
+    return rows
+
+
+HOURLY_SNAPSHOTS_SQL = SERIES_SQL.replace("WITH ", "WITH hours AS (SELECT unnest(range(TIMESTAMP '2023-01-01', TIMESTAMP '2024-01-01', INTERVAL 1 HOUR)) AS time),\n", 1) + f"""
+SELECT l.stationcode, h.time, round_even(l.longitude * 1000, 0) / 1000 AS longitude, round_even(l.latitude * 1000, 0) / 1000 AS latitude,
+  {', '.join('s.' + c for c in catalog.SPECIES_COLUMNS)}
+FROM station_list l CROSS JOIN hours h LEFT JOIN s ON s.stationcode = l.stationcode AND s.time = h.time"""
