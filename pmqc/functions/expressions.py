@@ -30,6 +30,13 @@ def on_the_hour(c="lst") -> Column:
     return t == F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (TIMESTAMP_NTZ) from a datetime or
+    text, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def positive(c) -> Column:
     """The value when it is > 0, else NULL (a non-positive maximum is invalid)."""
     c = col(c)

@@ -24,7 +24,7 @@ EPOCH = datetime(1970, 1, 1)
 
 def epoch_hours(time_col="time") -> Column:
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    return F.timestamp_diff("HOUR", F.lit(EPOCH).cast("timestamp_ntz"), t)
+    return F.timestamp_diff("HOUR", F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz"), t)
 
 
 def key_hash(station_col="stationcode", time_col="time", seed: int = 0) -> Column:

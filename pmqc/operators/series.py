@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pmqc import catalog
-from pmqc.functions.expressions import on_the_hour, positive, station_code
+from pmqc.functions.expressions import ntz_literal, on_the_hour, positive, station_code
 
 
 def kept_readings(
@@ -40,9 +40,9 @@ def kept_readings(
     """
     df = readings.where((F.col("qccode") == 0) & (F.col("value") >= 0))
     if start is not None:
-        df = df.where(F.col("lst") >= F.lit(start).cast("timestamp_ntz"))
+        df = df.where(F.col("lst") >= ntz_literal(start))
     if end is not None:
-        df = df.where(F.col("lst") < F.lit(end).cast("timestamp_ntz"))
+        df = df.where(F.col("lst") < ntz_literal(end))
     if parameter_ids is not None:
         df = df.where(F.col("parameterid").isin(parameter_ids))
     df = df.where(on_the_hour("lst")).select(

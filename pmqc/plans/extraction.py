@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pmqc import catalog
 from pmqc.catalog import catalog_frame
+from pmqc.functions.expressions import ntz_literal, round_half_even
 from pmqc.operators import series as ops
 from pmqc.plans import common
 from pmqc.plans.common import KEPT_SQL, SERIES_SQL
@@ -110,12 +111,10 @@ def snapshot_rows(readings: DataFrame, stations: DataFrame, start, end) -> DataF
     absent. The station-hour grid is generated per station row (a sequence
     explode, not a join); the species come from one aggregation and a
     left join on (stationcode, time)."""
-    from pmqc.functions.expressions import round_half_even
-
     kept = ops.kept_readings(readings, stations, start, end)
     wide = ops.wide_species(kept)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
+    lo = ntz_literal(start)
+    hi = ntz_literal(end) - F.expr("INTERVAL 1 HOUR")
     grid = stations.where(F.col("stationcode").isNotNull()).select(
         "stationcode",
         round_half_even("longitude", 3).alias("longitude"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmqc import catalog
+from pmqc.functions.expressions import ntz_literal
 from pmqc.plans import common
 
 
@@ -67,7 +68,7 @@ def station_family_month(spark: SparkSession, data_dir: str, stationcode: str =
     start = datetime.strptime(month, "%Y%m")
     end = datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
     r = common.readings(spark, data_dir).where(
-        (F.col("lst") >= F.lit(start).cast("timestamp_ntz")) & (F.col("lst") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("lst") >= ntz_literal(start)) & (F.col("lst") < ntz_literal(end))
         & (F.col("qccode") == 0) & F.col("parameterid").isin(catalog.FAMILY_IDS[family])
         & (F.trim("stationcode") == F.lit(stationcode))
     )

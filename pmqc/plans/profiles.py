@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pmqc import catalog
 from pmqc.functions import chemistry as chem
-from pmqc.functions.expressions import count_present, ratio
+from pmqc.functions.expressions import ntz_literal, count_present, ratio
 from pmqc.functions.hashing import key_hash, key_hash_sql
 from pmqc.operators import profile
 from pmqc.plans import common
@@ -311,7 +311,7 @@ EPISODE_END = datetime(2023, 1, 20, 0, 0)
 def episode_slice(spark: SparkSession, data_dir: str, start: datetime = EPISODE_START, end: datetime = EPISODE_END) -> DataFrame:
     """Hours strictly between ``start`` and ``end`` of every station."""
     s = common.series(spark, data_dir, species=["pm10", "pm25", "oc", "ec"])
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     return s.where((F.col("time") > lo) & (F.col("time") < hi)).select("stationcode", "time", "pm10", "pm25", "oc", "ec")
 
 
