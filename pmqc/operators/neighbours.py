@@ -51,26 +51,27 @@ def _group_stats(reference: DataFrame, grid, group, k: int) -> DataFrame:
     if len(grid) == 1:
         est = iqr[0] * F.lit(float(k)) / F.col("_n")
     else:
-        est = F.sqrt(iqr[0] * iqr[1] * F.lit(4.0 * k) / F.col("_n")) / F.lit(2.0)
+        est = F.sqrt(iqr[0] * iqr[1] * F.lit(4.0 * k) / F.col("_n")) * F.lit(0.75)
     floor_r = F.greatest(extent / F.lit(2.0 ** 20), F.lit(1e-9))
     r0 = F.when(est.isNull() | (est <= 0), extent / F.lit(64.0)).otherwise(est)
     return s.select(*group, F.greatest(r0, floor_r).alias("_r0"), extent.alias("_extent"))
 
 
 def _level(distance, r0):
-    """Smallest level whose cell width r0 * 2^level covers ``distance``."""
-    return F.greatest(F.lit(0), F.ceil(F.log2(distance / r0)).cast("int"))
+    """Smallest level whose cell width r0 * 2^level covers ``distance``
+    (NULL for a NULL distance)."""
+    return F.when(distance.isNotNull(), F.greatest(F.lit(0), F.ceil(F.log2(distance / r0)).cast("int")))
 
 
 def _upper_bounds(q: DataFrame, ref: DataFrame, features, sort_feature, k: int, group, key, exclude_self):
     """An upper bound ``_ub`` of each query point's k-th neighbour distance:
     the k-th smallest full distance among the reference points next to it
-    in the order of one feature (3k on each side). A window over each
+    in the order of one feature (2k on each side). A window over each
     group sorted once; NULL when fewer than k such points."""
     u = q.select(*group, F.col(key).alias("_key"), *features, F.lit(True).alias("_isq")).unionByName(
         ref.select(*group, F.col("nb_key").alias("_key"), *[F.col(f"_r_{f}").alias(f) for f in features],
                    F.lit(False).alias("_isq")))
-    w = Window.partitionBy(*group).orderBy(sort_feature, "_key", "_isq").rowsBetween(-3 * k, 3 * k)
+    w = Window.partitionBy(*group).orderBy(sort_feature, "_key", "_isq").rowsBetween(-2 * k, 2 * k)
     near = F.collect_list(F.struct(F.col("_isq").alias("q"), F.col("_key").alias("k"),
                                    *[F.col(f).alias(f"f{i}") for i, f in enumerate(features)])).over(w)
     u = u.withColumn("_near", near).where("_isq")
@@ -102,19 +103,25 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     features = list(features)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
-    q = query.where(notnull).select(*group, key, *features)
-    ref = reference.where(notnull).select(*group, F.col(key).alias("nb_key"),
-                                           *[F.col(f).alias(f"_r_{f}") for f in features])
-    grid = grid or choose_grid(reference.where(notnull), features, group)
-    stats = _group_stats(reference.where(notnull), grid, group, k)
+    # The inputs are read by every round: materialise them once so rounds
+    # never recompute their lineage.
+    q = query.where(notnull).select(*group, key, *features).checkpoint()
+    base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
+    ref = base.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features])
+    grid = grid or choose_grid(base, features, group)
+    stats = _group_stats(base, grid, group, k).checkpoint()
     ref = ref.join(stats.select(*group, "_r0"), group)
-    bound = _upper_bounds(q, ref, features, grid[0], k, group, key, exclude_self)
-    pending = q.join(stats, group).join(bound, [*group, key], "left")
-    # One grid feature: the sorted-order bound is (nearly) exact, so start at
-    # its level; otherwise start from the density estimate and use the
-    # bound to settle what the first round leaves open.
-    start = _level(F.col("_ub"), F.col("_r0")) if len(grid) == 1 else F.lit(0)
-    pending = pending.withColumn("_lvl", F.coalesce(start, F.lit(0))).checkpoint()
+    pending = q.join(stats, group)
+    if len(grid) == 1:
+        # One grid feature: the sorted-order bound is (nearly) exact, so the
+        # first round starts at its level and settles almost every point.
+        bound = _upper_bounds(q, ref, features, grid[0], k, group, key, exclude_self)
+        pending = pending.join(bound, [*group, key], "left")
+        start = F.coalesce(_level(F.col("_ub"), F.col("_r0")), F.lit(0))
+    else:
+        pending = pending.withColumn("_ub", F.lit(None).cast("double"))
+        start = F.lit(0)
+    pending = pending.withColumn("_lvl", start).checkpoint()
     offsets = [-1, 0, 1]
     cells = [f"_n{i}" for i in range(len(grid))]
     results = []
@@ -142,8 +149,13 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
         final = ((F.col("_cnt") == k) & (F.col("_kd") <= w_now)) | (w_now >= F.col("_extent"))
         # With k candidates the true k-th distance is at most their k-th
         # distance, so a width of that much settles the point next round.
-        known = F.least(F.when(F.col("_cnt") == k, F.col("_kd")), F.col("_ub"))
-        next_lvl = F.greatest(F.col("_lvl") + 1, F.coalesce(_level(known, F.col("_r0")), F.col("_lvl") + 2))
+        # With k candidates their k-th distance bounds the true one, so a
+        # width covering it settles the point next round. Short of k, widen
+        # at most 4x per round, never past the group's extent.
+        tight = _level(F.least(F.col("_kd"), F.col("_ub")), F.col("_r0"))
+        loose = F.least(F.coalesce(_level(F.col("_ub"), F.col("_r0")), F.col("_lvl") + 2), F.col("_lvl") + 2,
+                        _level(F.col("_extent"), F.col("_r0")))
+        next_lvl = F.greatest(F.col("_lvl") + 1, F.when(F.col("_cnt") == k, tight).otherwise(loose))
         status = status.withColumns({"_final": F.coalesce(final, F.lit(False)), "_next": next_lvl}).checkpoint()
         done = status.where("_final").select(*group, key)
         results.append(top.join(done, [*group, key], "left_semi").select(*group, key, "nb_rank", "nb_key", "distance"))

@@ -117,3 +117,19 @@ def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, work_dir: st
     q.awaitTermination()
     return current_snapshot(spark, f"{work}/state", stations)
 
+
+
+def _ingest_sql() -> str:
+    """The snapshot the stream converges to, as SQL: every listed station at
+    every hour with a kept catalog reading."""
+    from pmqc.plans.common import SERIES_SQL
+    from pmqc.plans.extraction import CATALOG_IDS_SQL
+
+    return SERIES_SQL + f""",
+hours AS (SELECT DISTINCT time FROM kept WHERE parameterid IN ({CATALOG_IDS_SQL}))
+SELECT l.stationcode, h.time, round_even(l.longitude * 1000, 0) / 1000 AS longitude,
+  round_even(l.latitude * 1000, 0) / 1000 AS latitude, {', '.join('s.' + c for c in catalog.SPECIES_COLUMNS)}
+FROM station_list l CROSS JOIN hours h LEFT JOIN s ON s.stationcode = l.stationcode AND s.time = h.time"""
+
+
+INCREMENTAL_SNAPSHOT_INGEST_SQL = _ingest_sql()

@@ -99,3 +99,13 @@ def hour_file_stream_regroup(spark: SparkSession, data_dir: str, work_dir: str |
                              pattern="hour_files.parquet")
     q.awaitTermination()
     return current_series(spark, f"{work}/state")
+
+
+def _regroup_sql() -> str:
+    """The series the stream converges to: the batch regroup of all files."""
+    from pmqc.plans.files import STATION_SERIES_REGROUP_SQL
+
+    return STATION_SERIES_REGROUP_SQL
+
+
+HOUR_FILE_STREAM_REGROUP_SQL = _regroup_sql()
