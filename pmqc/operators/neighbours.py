@@ -37,7 +37,11 @@ def choose_grid(reference: DataFrame, features, group) -> list[str]:
     return ranked[:2]
 
 
-def _group_stats(reference: DataFrame, grid, group, k: int) -> DataFrame:
+def _group_stats(reference: DataFrame, grid, group, k: int, query: DataFrame | None = None) -> DataFrame:
+    """Per group: the starting cell width ``_r0`` (from the reference's
+    interquartile spread) and ``_extent``, the largest span of the grid
+    features over reference AND query points, so that a cell width of
+    ``_extent`` puts every reference point in a query's adjacent cells."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, g in enumerate(grid):
         aggs += [
@@ -52,6 +56,13 @@ def _group_stats(reference: DataFrame, grid, group, k: int) -> DataFrame:
         est = iqr[0] * F.lit(float(k)) / F.col("_n")
     else:
         est = F.sqrt(iqr[0] * iqr[1] * F.lit(4.0 * k) / F.col("_n")) * F.lit(0.75)
+    if query is not None:
+        span = query.groupBy(*group).agg(*[F.min(g).alias(f"_qlo{i}") for i, g in enumerate(grid)],
+                                         *[F.max(g).alias(f"_qhi{i}") for i, g in enumerate(grid)])
+        s = s.join(span, list(group), "left")
+        spans = [F.greatest(F.col(f"_hi{i}"), F.coalesce(F.col(f"_qhi{i}"), F.col(f"_hi{i}")))
+                 - F.least(F.col(f"_lo{i}"), F.coalesce(F.col(f"_qlo{i}"), F.col(f"_lo{i}"))) for i in range(len(grid))]
+        extent = reduce(F.greatest, spans) if len(spans) > 1 else spans[0]
     floor_r = F.greatest(extent / F.lit(2.0 ** 20), F.lit(1e-9))
     r0 = F.when(est.isNull() | (est <= 0), extent / F.lit(64.0)).otherwise(est)
     return s.select(*group, F.greatest(r0, floor_r).alias("_r0"), extent.alias("_extent"))
@@ -109,7 +120,7 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
     ref = base.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features])
     grid = grid or choose_grid(base, features, group)
-    stats = _group_stats(base, grid, group, k).checkpoint()
+    stats = _group_stats(base, grid, group, k, None if base is q else q).checkpoint()
     ref = ref.join(stats.select(*group, "_r0"), group)
     pending = q.join(stats, group)
     if len(grid) == 1:

@@ -94,3 +94,14 @@ def test_station_results_are_independent(spark):
     a = od.cblof_scores(both, ["oc", "ec"]).where("stationcode = 1").select("time", F.round("score", 6).alias("s"))
     b = od.cblof_scores(one, ["oc", "ec"]).select("time", F.round("score", 6).alias("s"))
     assert a.exceptAll(b).count() == 0
+
+
+def test_knn_join_queries_outside_the_reference_cloud(spark):
+    ref = _planted(spark, n=150)
+    # Query points far outside the reference bounding box (made up for the test).
+    far = ref.select("stationcode", (F.col("time") + F.expr("INTERVAL 5000 HOURS")).alias("time"),
+                     (F.col("oc") * 40).alias("oc"), (F.col("ec") - 300).alias("ec"))
+    a = knn_join(far, ref, ["oc", "ec"], 5, exclude_self=False)
+    b = knn_brute_force(far, ref, ["oc", "ec"], 5, exclude_self=False)
+    assert a.count() == b.count() == far.count() * 5
+    assert a.exceptAll(b).count() == 0
