@@ -16,18 +16,25 @@ def col(c) -> Column:
 
 def station_code(c="stationcode") -> Column:
     """Station code text to a number: surrounding blanks removed, digits only,
-    anything else NULL (never an error)."""
+    anything else NULL (never an error).
+
+    The integer cast alone accepts a sign or a zero fraction ("+7", "7.0"),
+    so the text must also start with a digit and hold no point; this is
+    cheaper per row than a regular expression."""
     trimmed = F.trim(col(c))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    value = trimmed.try_cast("bigint")
+    first = F.substring(trimmed, 1, 1)
+    digits_only = (first >= F.lit("0")) & (first <= F.lit("9")) & (F.instr(trimmed, ".") == 0)
+    return F.when(value.isNotNull() & digits_only, value)
 
 
 def on_the_hour(c="lst") -> Column:
     """True when a wall-clock timestamp has zero minutes, seconds and fraction.
 
-    Built from its own fields so no time zone is involved.
-    """
+    Reads the fields of the wall-clock value, so no time zone is involved
+    (``extract(SECOND ...)`` keeps the fraction of the second)."""
     t = col(c)
-    return t == F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return (F.minute(t) == 0) & (F.extract(F.lit("SECOND"), t) == 0)
 
 
 def ntz_literal(value) -> Column:

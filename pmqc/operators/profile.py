@@ -94,22 +94,34 @@ def _pair_aggs(x: str, y: str, tag: str):
 
 
 def pair_moments(df: DataFrame, pairs, by=("stationcode",)) -> DataFrame:
-    """Co-moments of many column pairs in ONE aggregation (no row explosion),
-    then one output row per (group, pair): x, y, n, sxx, syy, sxy, avg_x,
-    avg_y over the rows where both are present."""
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += _pair_aggs(x, y, f"p{i}")
-    wide = df.groupBy(*by).agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(x).alias("x"), F.lit(y).alias("y"),
-            F.col(f"p{i}__n").alias("n"), F.col(f"p{i}__sxx").alias("sxx"), F.col(f"p{i}__syy").alias("syy"),
-            F.col(f"p{i}__sxy").alias("sxy"), F.col(f"p{i}__ax").alias("avg_x"), F.col(f"p{i}__ay").alias("avg_y"),
-        )
-        for i, (x, y) in enumerate(pairs)
-    ]
-    return wide.select(*by, F.explode(F.array(*structs)).alias("m")).select(*by, "m.*")
+    """Co-moments of many column pairs: (by..., x, y, n, sxx, syy, sxy,
+    avg_x, avg_y) over the rows where both are present.
+
+    Each row emits one (pair, x, y) record per pair with both values
+    present, and one small aggregation keyed by (group, pair) runs with
+    map-side partial aggregation, so the shuffle carries one partial row per
+    group, pair and map task however many rows there are."""
+    recs = F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(x).alias("vx"), F.col(y).alias("vy")) for i, (x, y) in enumerate(pairs)
+    ])
+    keep = F.filter(recs, lambda r: r["vx"].isNotNull() & r["vy"].isNotNull())
+    # A marker record (pair -1) per row keeps every group in the result, so
+    # pairs never present together still get a row with n = 0.
+    marker = F.array(F.struct(F.lit(-1).alias("pair"), F.lit(None).cast("double").alias("vx"),
+                              F.lit(None).cast("double").alias("vy")))
+    long = df.select(*by, F.explode(F.concat(marker, keep)).alias("r")).select(*by, "r.pair", "r.vx", "r.vy")
+    vy, vx = F.col("vy"), F.col("vx")
+    m = long.groupBy(*by, "pair").agg(
+        F.count(vx).alias("n"), F.regr_sxx(vy, vx).alias("sxx"), F.regr_syy(vy, vx).alias("syy"),
+        F.regr_sxy(vy, vx).alias("sxy"), F.regr_avgx(vy, vx).alias("avg_x"), F.regr_avgy(vy, vx).alias("avg_y"),
+    )
+    names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
+    groups = m.where(F.col("pair") == -1).select(*by)
+    allpairs = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
+    out = allpairs.join(m.where(F.col("pair") >= 0), [*by, "pair"], "left")
+    out = out.withColumn("_xy", F.element_at(names, F.col("pair") + 1))
+    return out.select(*by, F.col("_xy.x").alias("x"), F.col("_xy.y").alias("y"),
+                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "sxx", "syy", "sxy", "avg_x", "avg_y")
 
 
 def pearson(sxy="sxy", sxx="sxx", syy="syy"):
