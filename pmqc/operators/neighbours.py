@@ -55,7 +55,7 @@ def _group_stats(reference: DataFrame, grid, group, k: int, query: DataFrame | N
     if len(grid) == 1:
         est = iqr[0] * F.lit(float(k)) / F.col("_n")
     else:
-        est = F.sqrt(iqr[0] * iqr[1] * F.lit(4.0 * k) / F.col("_n")) * F.lit(0.75)
+        est = F.sqrt(iqr[0] * iqr[1] * F.lit(4.0 * k) / F.col("_n"))
     if query is not None:
         span = query.groupBy(*group).agg(*[F.min(g).alias(f"_qlo{i}") for i, g in enumerate(grid)],
                                          *[F.max(g).alias(f"_qhi{i}") for i, g in enumerate(grid)])
@@ -132,7 +132,7 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     else:
         pending = pending.withColumn("_ub", F.lit(None).cast("double"))
         start = F.lit(0)
-    pending = pending.withColumn("_lvl", start).checkpoint()
+    pending = pending.withColumn("_lvl", start)
     offsets = [-1, 0, 1]
     cells = [f"_n{i}" for i in range(len(grid))]
     results = []

@@ -144,7 +144,7 @@ PAIRWISE_FITS_SQL = SERIES_SQL + "\n" + "\nUNION ALL\n".join(
 
 
 def species_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three reference trend lines per station: NH4 equivalents on anion
+    """The three standard trend lines per station: NH4 equivalents on anion
     equivalents, OC on EC over strict carbon hours, Si on Ca."""
     s = common.series(
         spark, data_dir, species=["pm10", "pm25", "so4", "no3", "nh4", "oc", "ec", "el_si", "el_ca"], micrograms=True
