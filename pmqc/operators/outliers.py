@@ -39,28 +39,37 @@ def label_by_contamination(scores: DataFrame, c: float, group=GROUP) -> DataFram
     ).drop("_thr")
 
 
-def _with_group_size(points: DataFrame, group) -> DataFrame:
-    return points.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+def _groups_larger_than(points: DataFrame, group, k: int) -> DataFrame:
+    """Groups with more than k points (one small row per group)."""
+    return points.groupBy(*group).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > k).select(*group)
+
+
+def _restrict(points: DataFrame, group, k: int):
+    """(points of groups with more than k points, those groups)."""
+    groups = _groups_larger_than(points, group, k)
+    return points.join(groups, list(group), "left_semi"), groups
 
 
 def knn_scores(points: DataFrame, features, k: int = 5, method: str = "mean", group=GROUP, key="time",
                neighbours: DataFrame | None = None) -> DataFrame:
     """Mean (or largest) distance to the k nearest neighbours; groups with
     more than k points."""
-    big = _with_group_size(points, group).where(F.col("_size") > k).drop("_size")
-    nb = neighbours if neighbours is not None else knn_join(big, big, features, k, group, key)
+    big, groups = _restrict(points, group, k)
+    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
+        neighbours.join(groups, list(group), "left_semi")
     nb = nb.where(F.col("nb_rank") <= k)
     agg = F.avg("distance") if method == "mean" else F.max("distance")
-    return nb.join(big.select(*group, key), [*group, key], "left_semi").groupBy(*group, key).agg(agg.alias("score"))
+    return nb.groupBy(*group, key).agg(agg.alias("score"))
 
 
 def lof_scores(points: DataFrame, features, k: int = 20, group=GROUP, key="time",
                neighbours: DataFrame | None = None) -> DataFrame:
     """Local outlier factor: mean local reachability density of the
     neighbours over the point's own; groups with more than k points."""
-    big = _with_group_size(points, group).where(F.col("_size") > k).drop("_size")
-    nb = neighbours if neighbours is not None else knn_join(big, big, features, k, group, key)
-    nb = nb.where(F.col("nb_rank") <= k).join(big.select(*group, key), [*group, key], "left_semi")
+    big, groups = _restrict(points, group, k)
+    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
+        neighbours.join(groups, list(group), "left_semi")
+    nb = nb.where(F.col("nb_rank") <= k)
     kdist = nb.where(F.col("nb_rank") == k).select(*group, F.col(key).alias("nb_key"), F.col("distance").alias("_kd"))
     reach = nb.join(kdist, [*group, "nb_key"]).select(*group, key, "nb_key", F.greatest("_kd", "distance").alias("_reach"))
     lrd = reach.groupBy(*group, key).agg((F.lit(1.0) / (F.avg("_reach") + F.lit(1e-10))).alias("_lrd"))
@@ -75,10 +84,10 @@ def abod_scores(points: DataFrame, features, k: int = 5, group=GROUP, key="time"
     of the k nearest neighbours at non-zero distance, of the distance-
     weighted cosine term ((a-p).(b-p)) / (|a-p|^2 |b-p|^2). Only k(k-1)/2
     pairs per point are formed."""
-    big = _with_group_size(points, group).where(F.col("_size") > k).drop("_size")
-    nb = neighbours if neighbours is not None else knn_join(big, big, features, k, group, key)
+    big, groups = _restrict(points, group, k)
+    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
+        neighbours.join(groups, list(group), "left_semi")
     nb = nb.where((F.col("nb_rank") <= k) & (F.col("distance") > 0))
-    nb = nb.join(big.select(*group, key), [*group, key], "left_semi")
     coords = big.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_o_{f}") for f in features])
     own = big.select(*group, key, *[F.col(f).alias(f"_p_{f}") for f in features])
     vec = nb.join(coords, [*group, "nb_key"]).join(own, [*group, key]).select(
