@@ -39,6 +39,30 @@ def label_by_contamination(scores: DataFrame, c: float, group=GROUP) -> DataFram
     ).drop("_thr")
 
 
+def label_agreement(labels: DataFrame, columns, group=GROUP) -> DataFrame:
+    """How often each pair of 0/1 label columns agrees, per group.
+
+    One aggregation with a partial (map-side) stage: per group it counts the
+    rows where both labels are set (``compared``) and where they are equal
+    (``agree``) for every pair, then unpivots to one row per (group, pair).
+    Pairs are ordered as in ``columns`` (``label_a`` before ``label_b``).
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    aggs = []
+    for n, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        aggs.append(F.count_if(both).alias(f"_c{n}"))
+        aggs.append(F.count_if(both & (F.col(a) == F.col(b))).alias(f"_a{n}"))
+    counts = labels.groupBy(*group).agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(a).alias("label_a"), F.lit(b).alias("label_b"),
+                 F.col(f"_c{n}").alias("compared"), F.col(f"_a{n}").alias("agree"))
+        for n, (a, b) in enumerate(pairs)
+    ])
+    out = counts.select(*group, F.inline(rows))
+    return out.withColumn("share", F.when(F.col("compared") > 0, F.col("agree") / F.col("compared")))
+
+
 def _groups_larger_than(points: DataFrame, group, k: int) -> DataFrame:
     """Groups with more than k points (one small row per group)."""
     return points.groupBy(*group).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > k).select(*group)

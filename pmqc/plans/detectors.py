@@ -238,6 +238,18 @@ def ensemble_votes(spark: SparkSession, data_dir: str, features: str = "carbon",
         "stationcode", "time", *DETECTORS, "votes", "outlier", *species, *[f"{c}_adj" for c in species])
 
 
+def detector_agreement(spark: SparkSession, data_dir: str, features: str = "carbon") -> DataFrame:
+    """Per station and pair of the nine ensemble detectors: hours both
+    labelled, hours they agree on and the agreement share. Pairs that
+    almost always agree carry the same information, so one of them can be
+    dropped from the vote."""
+    pts = detector_points(spark, data_dir, features)
+    votes = ensemble(pts, FEATURES[features])
+    return od.label_agreement(votes, DETECTORS).select(
+        "stationcode", F.col("label_a").alias("detector_a"), F.col("label_b").alias("detector_b"),
+        "compared", "agree", "share")
+
+
 def ion_outlier_masked_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ion correlations per station after removing the hours the nine-
     detector ensemble (ion feature space) votes as outliers."""

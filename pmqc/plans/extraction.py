@@ -85,6 +85,28 @@ CARBON_METHOD_STATION_SCOPE_SQL = _carbon_sql("station")
 CARBON_METHOD_HOUR_SCOPE_SQL = _carbon_sql("hour")
 
 
+def carbon_method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, month (yyyyMM) and quantity (oc or ec): the hours each
+    measurement method supplied the value under the station-scope choice.
+    A station switching instruments shows up as one method's hours giving
+    way to another's."""
+    c = carbon_method_station_scope(spark, data_dir)
+    pairs = F.array(
+        F.struct(F.lit("oc").alias("quantity"), F.col("oc_method").alias("method")),
+        F.struct(F.lit("ec").alias("quantity"), F.col("ec_method").alias("method")),
+    )
+    long = c.select("stationcode", F.date_format("time", "yyyyMM").alias("month"), F.inline(pairs))
+    return (long.where(F.col("method").isNotNull())
+            .groupBy("stationcode", "month", "quantity", "method").agg(F.count(F.lit(1)).alias("hours")))
+
+
+CARBON_METHOD_USAGE_SQL = f"""WITH cm AS ({CARBON_METHOD_STATION_SCOPE_SQL}),
+l AS (SELECT stationcode, time, 'oc' AS quantity, oc_method AS method FROM cm
+      UNION ALL SELECT stationcode, time, 'ec', ec_method FROM cm)
+SELECT stationcode, strftime(time, '%Y%m') AS month, quantity, method, count(*) AS hours
+FROM l WHERE method IS NOT NULL GROUP BY ALL"""
+
+
 def station_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide station-hour series: one row per listed station and hour with
     a kept reading, one column per species (elements in ng/m3)."""

@@ -81,6 +81,28 @@ v AS (SELECT stationcode, time, pm10/pm25 > 12.8 AS pm_ratio, {_STEP} > 30 AS pm
 SELECT *, ({' + '.join(f'coalesce({c}, false)::INTEGER' for c in RULE_COLUMNS)})::INTEGER AS n_fired FROM v"""
 
 
+def monthly_rule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month (yyyyMM): hours in the series, hours each
+    deterministic rule rejects and exempt hours. A rule whose count climbs
+    month after month at one station points at a drifting instrument.
+
+    The verdict window already hash-partitions the series by station, which
+    also clusters (station, month), so the roll-up adds no shuffle."""
+    v = verdicts(common.series(spark, data_dir, micrograms=True))
+    return v.groupBy("stationcode", F.date_format("time", "yyyyMM").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[F.count_if(F.col(c)).alias(c) for c in RULE_COLUMNS],
+        F.count_if(F.col("exempt")).alias("exempt"),
+    )
+
+
+MONTHLY_RULE_REJECTIONS_SQL = f"""WITH hv AS ({HOURLY_QC_VERDICTS_SQL})
+SELECT stationcode, strftime(time, '%Y%m') AS month, count(*) AS hours,
+  {', '.join(f'count(*) FILTER (WHERE {c}) AS {c}' for c in RULE_COLUMNS)},
+  count(*) FILTER (WHERE exempt) AS exempt
+FROM hv GROUP BY stationcode, strftime(time, '%Y%m')"""
+
+
 def network_qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: hours, and hours rejected by the PM ratio, SNA balance,
     strict carbon and element mass rules."""

@@ -105,3 +105,26 @@ def test_knn_join_queries_outside_the_reference_cloud(spark):
     b = knn_brute_force(far, ref, ["oc", "ec"], 5, exclude_self=False)
     assert a.count() == b.count() == far.count() * 5
     assert a.exceptAll(b).count() == 0
+
+
+def test_label_agreement_equals_pairwise_count(spark):
+    import itertools
+
+    # small label table: one station all set, one with unset labels, one
+    # station whose only row has a single label
+    rows = [
+        (1, 0, 0, 1), (1, 1, 1, 1), (1, 0, 1, 0), (1, 0, 0, 0), (1, 0, 0, 0),
+        (2, None, 1, 1), (2, 1, None, 1), (2, 0, 0, None), (2, 1, 1, 1), (2, 1, 1, 1),
+        (3, 1, None, None),
+    ]
+    df = spark.createDataFrame(rows, "stationcode bigint, a int, b int, c int")
+    got = {(r.stationcode, r.label_a, r.label_b): (r.compared, r.agree, r.share)
+           for r in od.label_agreement(df, ["a", "b", "c"]).collect()}
+    want = {}
+    for st in (1, 2, 3):
+        sub = [r for r in rows if r[0] == st]
+        for (i, x), (j, y) in itertools.combinations(enumerate("abc", 1), 2):
+            both = [r for r in sub if r[i] is not None and r[j] is not None]
+            same = sum(1 for r in both if r[i] == r[j])
+            want[(st, x, y)] = (len(both), same, same / len(both) if both else None)
+    assert got == want

@@ -3,7 +3,7 @@ copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from pmqc.plans import carbon, elements, inventory, ions, network, pm, profiles
+from pmqc.plans import carbon, elements, extraction, inventory, ions, network, pm, profiles
 from tests.oracle import assert_same
 
 SK = ["stationcode", "time"]
@@ -35,6 +35,8 @@ CASES = [
     (elements.element_station_qc, elements.ELEMENT_STATION_QC_SQL, SK),
     (elements.isolated_element_values, elements.ISOLATED_ELEMENT_VALUES_SQL, ["stationcode", "time", "species"]),
     (network.network_qc_summary, network.NETWORK_QC_SUMMARY_SQL, ["stationcode"]),
+    (network.monthly_rule_rejections, network.MONTHLY_RULE_REJECTIONS_SQL, ["stationcode", "month"]),
+    (extraction.carbon_method_usage, extraction.CARBON_METHOD_USAGE_SQL, ["stationcode", "month", "quantity", "method"]),
     (profiles.species_completeness, profiles.SPECIES_COMPLETENESS_SQL, ["stationcode", "species"]),
     (profiles.incomplete_hours, profiles.INCOMPLETE_HOURS_SQL, SK),
     (profiles.species_describe, profiles.SPECIES_DESCRIBE_SQL, ["stationcode", "species"]),
