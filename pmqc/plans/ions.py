@@ -8,6 +8,8 @@ imputation of sulfate and, chained on it, nitrate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,6 +245,80 @@ FROM fill JOIN fit3 ON fill.stationcode = fit3.stationcode"""
 IMPUTE_NITRATE_CHAINED_SQL = _impute_nitrate_sql()
 
 
+def ion_imputation_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
+    """Hold-out error of the ion imputations per station and target:
+    ``so4`` (sulfate from ammonium), ``no3`` (nitrate from ammonium and
+    measured sulfate) and ``no3_chained`` (nitrate from ammonium and the
+    sulfate fill, as the chained imputation runs). The models are fitted on
+    the same training hours as the fills and scored, with the fills'
+    rounding, on the held-out hours that have the target measured:
+    (stationcode, target, n, mae, rmse, bias), bias = mean(predicted - measured).
+    The fits are one small row per station; each target is a join with
+    them and one aggregation."""
+    s = ion_series(spark, data_dir, rows="ion")
+
+    def have(*cols):
+        return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+    pairs = holdout(s.where(have("so4", "nh4")), test, seed)
+    line = regression.fit_line(pairs.where(~F.col("in_test")), "so4", "nh4").where(F.col("slope").isNotNull())
+    triples = holdout(s.where(have("no3", "nh4", "so4")), test, seed)
+    plane = regression.fit_plane(triples.where(~F.col("in_test")), "no3", "nh4", "so4").where(F.col("b1").isNotNull())
+    so4_hat = round_half_even(F.col("intercept") + F.col("slope") * F.col("nh4"), 3)
+
+    def no3_hat(so4):
+        return round_half_even(F.col("a") + F.col("b1") * F.col("nh4") + F.col("b2") * so4, 3)
+
+    line = line.select("stationcode", "slope", "intercept")
+    held_pairs = pairs.where(F.col("in_test")).join(line, "stationcode")
+    held_triples = triples.where(F.col("in_test")).join(plane, "stationcode")
+    errors = held_pairs.select("stationcode", F.lit("so4").alias("target"), (so4_hat - F.col("so4")).alias("err"))
+    errors = errors.unionByName(
+        held_triples.select("stationcode", F.lit("no3").alias("target"), (no3_hat(F.col("so4")) - F.col("no3")).alias("err")))
+    errors = errors.unionByName(
+        held_triples.join(line, "stationcode").select(
+            "stationcode", F.lit("no3_chained").alias("target"), (no3_hat(so4_hat) - F.col("no3")).alias("err")))
+    return errors.groupBy("stationcode", "target").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("err")).alias("mae"),
+        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"), F.avg("err").alias("bias"),
+    )
+
+
+def _accuracy_sql(test: float = 0.2, seed: int = 0) -> str:
+    so4_hat = "round_even((line.a0 + line.b * h.nh4) * 1000, 0) / 1000"
+
+    def no3_hat(so4):
+        return f"round_even((p.a + p.b1 * h.nh4 + p.b2 * {so4}) * 1000, 0) / 1000"
+
+    return SERIES_SQL + f""",
+h AS (SELECT stationcode, time, so4, no3, nh4, {holdout_sql(test, seed)} AS in_test FROM s),
+line AS (SELECT stationcode, regr_sxy(so4, nh4) / regr_sxx(so4, nh4) AS b,
+           regr_avgy(so4, nh4) - regr_sxy(so4, nh4) / regr_sxx(so4, nh4) * regr_avgx(so4, nh4) AS a0
+         FROM h WHERE so4 IS NOT NULL AND nh4 IS NOT NULL AND NOT in_test GROUP BY stationcode HAVING regr_sxx(so4, nh4) > 0),
+mm AS (SELECT stationcode, var_pop(nh4) AS v11, var_pop(so4) AS v22, covar_pop(nh4, so4) AS v12,
+         covar_pop(nh4, no3) AS c1, covar_pop(so4, no3) AS c2, avg(nh4) AS m1, avg(so4) AS m2, avg(no3) AS my
+       FROM h WHERE no3 IS NOT NULL AND nh4 IS NOT NULL AND so4 IS NOT NULL AND NOT in_test GROUP BY stationcode),
+d AS (SELECT *, v11 * v22 - v12 * v12 AS det FROM mm),
+f2 AS (SELECT stationcode, (v22 * c1 - v12 * c2) / det AS b1, (v11 * c2 - v12 * c1) / det AS b2, m1, m2, my
+       FROM d WHERE det > {regression.SINGULAR_TOL} * v11 * v22 AND v11 > 0 AND v22 > 0),
+p AS (SELECT *, my - b1 * m1 - b2 * m2 AS a FROM f2),
+e AS (SELECT h.stationcode, 'so4' AS target, {so4_hat} - h.so4 AS err
+        FROM h JOIN line ON h.stationcode = line.stationcode WHERE h.in_test AND h.so4 IS NOT NULL AND h.nh4 IS NOT NULL
+      UNION ALL
+      SELECT h.stationcode, 'no3', {no3_hat('h.so4')} - h.no3
+        FROM h JOIN p ON h.stationcode = p.stationcode
+        WHERE h.in_test AND h.no3 IS NOT NULL AND h.nh4 IS NOT NULL AND h.so4 IS NOT NULL
+      UNION ALL
+      SELECT h.stationcode, 'no3_chained', {no3_hat(so4_hat)} - h.no3
+        FROM h JOIN p ON h.stationcode = p.stationcode JOIN line ON h.stationcode = line.stationcode
+        WHERE h.in_test AND h.no3 IS NOT NULL AND h.nh4 IS NOT NULL AND h.so4 IS NOT NULL)
+SELECT stationcode, target, count(*) AS n, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS bias
+FROM e GROUP BY stationcode, target"""
+
+
+ION_IMPUTATION_ACCURACY_SQL = _accuracy_sql()
+
+
 # ---- retention and exports --------------------------------------------------
 
 

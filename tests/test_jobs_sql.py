@@ -26,6 +26,7 @@ CASES = [
     (ions.regression_residual_flags, ions.REGRESSION_RESIDUAL_FLAGS_SQL, SK),
     (ions.impute_sulfate, ions.IMPUTE_SULFATE_SQL, SK),
     (ions.impute_nitrate_chained, ions.IMPUTE_NITRATE_CHAINED_SQL, SK),
+    (ions.ion_imputation_accuracy, ions.ION_IMPUTATION_ACCURACY_SQL, ["stationcode", "target"]),
     (ions.ion_rule_retention, ions.ION_RULE_RETENTION_SQL, ["stationcode", "rule"]),
     (ions.sulfate_gap_hours, ions.SULFATE_GAP_HOURS_SQL, SK),
     (ions.neighbour_spike_flags, ions.NEIGHBOUR_SPIKE_FLAGS_SQL, SK),
