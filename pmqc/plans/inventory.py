@@ -114,3 +114,35 @@ SITE_CODE_MATCHING_SQL = """
 SELECT r.uniquecode, r.position, m.stationcode FROM site_register r
 LEFT JOIN (SELECT statecode, name, min(TRY_CAST(stationcode AS BIGINT)) AS stationcode FROM sites GROUP BY ALL) m
   ON CAST(r.uniquecode AS VARCHAR) = m.statecode AND r.position = m.name"""
+
+
+def site_register_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External site-list rows whose (code, name) matches no site or more
+    than one station code, one row per candidate code: (uniquecode,
+    position, n_candidates, candidate), candidate NULL when nothing
+    matches. These are the rows the matching job can only resolve by a
+    default; long form keeps every candidate without collecting lists."""
+    register = common.table(spark, data_dir, "site_register").select("uniquecode", "position")
+    code = F.col("stationcode").try_cast("bigint")
+    sites = (common.table(spark, data_dir, "sites").where(code.isNotNull())
+             .select("statecode", "name", code.alias("candidate")).distinct())
+    counts = sites.groupBy("statecode", "name").agg(F.count(F.lit(1)).alias("n_candidates"))
+
+    def on(other):
+        return (F.col("uniquecode").cast("string") == other["statecode"]) & (F.col("position") == other["name"])
+
+    r = register.join(counts, on(counts), "left").select(
+        "uniquecode", "position", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"))
+    r = r.where(F.col("n_candidates") != 1)
+    return r.join(sites, on(sites), "left").select("uniquecode", "position", "n_candidates", "candidate")
+
+
+SITE_REGISTER_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT statecode, name, TRY_CAST(stationcode AS BIGINT) AS candidate FROM sites
+           WHERE TRY_CAST(stationcode AS BIGINT) IS NOT NULL),
+c AS (SELECT statecode, name, count(*) AS n FROM d GROUP BY statecode, name),
+r AS (SELECT r.uniquecode, r.position, coalesce(c.n, 0) AS n_candidates FROM site_register r
+      LEFT JOIN c ON CAST(r.uniquecode AS VARCHAR) = c.statecode AND r.position = c.name)
+SELECT r.uniquecode, r.position, r.n_candidates, d.candidate FROM r
+LEFT JOIN d ON CAST(r.uniquecode AS VARCHAR) = d.statecode AND r.position = d.name
+WHERE r.n_candidates <> 1"""

@@ -60,6 +60,7 @@ CASES = [
     (inventory.monthly_activity_matrix, inventory.MONTHLY_ACTIVITY_MATRIX_SQL, ["stationcode"]),
     (inventory.station_family_month, inventory.STATION_FAMILY_MONTH_SQL, None),
     (inventory.site_code_matching, inventory.SITE_CODE_MATCHING_SQL, None),
+    (inventory.site_register_conflicts, inventory.SITE_REGISTER_CONFLICTS_SQL, None),
 ]
 
 
