@@ -158,8 +158,6 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
         status = pending.join(summary, [*group, key], "left").withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
         w_now = F.col("_r0") * F.pow(F.lit(2.0), F.col("_lvl"))
         final = ((F.col("_cnt") == k) & (F.col("_kd") <= w_now)) | (w_now >= F.col("_extent"))
-        # With k candidates the true k-th distance is at most their k-th
-        # distance, so a width of that much settles the point next round.
         # With k candidates their k-th distance bounds the true one, so a
         # width covering it settles the point next round. Short of k, widen
         # at most 4x per round, never past the group's extent.
