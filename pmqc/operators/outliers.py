@@ -371,8 +371,11 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
     leaf = F.aggregate(F.sequence(F.lit(0), F.lit(max_depth)), F.lit(0), step)
     depth = F.element_at(F.col("leaf_len"), leaf + 1)
     per_tree = joined.select(*group, key, depth.alias("_len"))
-    return per_tree.groupBy(*group, key).agg(
-        F.pow(F.lit(2.0), -F.avg("_len") / F.lit(c_norm)).alias("score"))
+    # The mean depth sums the point's ``trees`` depths in sorted order, so
+    # the score does not depend on the order rows arrive in.
+    lens = F.array_sort(F.collect_list("_len"))
+    mean = F.aggregate(lens, F.lit(0.0), lambda acc, v: acc + v) / F.size(lens)
+    return per_tree.groupBy(*group, key).agg(F.pow(F.lit(2.0), -mean / F.lit(c_norm)).alias("score"))
 
 
 # ---- one-class SVM (random Fourier features) --------------------------------
