@@ -3,7 +3,7 @@ station-hour series, plus the catalog and the carbon method choice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pmqc import catalog
@@ -107,6 +107,32 @@ SELECT stationcode, strftime(time, '%Y%m') AS month, quantity, method, count(*)
 FROM l WHERE method IS NOT NULL GROUP BY ALL"""
 
 
+def carbon_method_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours where the OC or EC method chosen at a station (station
+    scope) differs from the one chosen at the station's previous hour with
+    a value: (stationcode, quantity, time, prev_time, prev_method, method).
+    Dates instrument changes to the hour. The window runs per (station,
+    quantity), whose rows are bounded by the hours of the period."""
+    c = carbon_method_station_scope(spark, data_dir)
+    pairs = F.array(
+        F.struct(F.lit("oc").alias("quantity"), F.col("oc_method").alias("method")),
+        F.struct(F.lit("ec").alias("quantity"), F.col("ec_method").alias("method")),
+    )
+    long = c.select("stationcode", "time", F.inline(pairs)).where(F.col("method").isNotNull())
+    w = Window.partitionBy("stationcode", "quantity").orderBy("time")
+    long = long.withColumns({"prev_method": F.lag("method").over(w), "prev_time": F.lag("time").over(w)})
+    return long.where(F.col("prev_method") != F.col("method")).select(
+        "stationcode", "quantity", "time", "prev_time", "prev_method", "method")
+
+
+CARBON_METHOD_SWITCHES_SQL = f"""WITH cm AS ({CARBON_METHOD_STATION_SCOPE_SQL}),
+l AS (SELECT stationcode, time, 'oc' AS quantity, oc_method AS method FROM cm WHERE oc_method IS NOT NULL
+      UNION ALL SELECT stationcode, time, 'ec', ec_method FROM cm WHERE ec_method IS NOT NULL),
+w AS (SELECT *, lag(method) OVER (PARTITION BY stationcode, quantity ORDER BY time) AS prev_method,
+        lag(time) OVER (PARTITION BY stationcode, quantity ORDER BY time) AS prev_time FROM l)
+SELECT stationcode, quantity, time, prev_time, prev_method, method FROM w WHERE prev_method <> method"""
+
+
 def station_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide station-hour series: one row per listed station and hour with
     a kept reading, one column per species (elements in ng/m3)."""

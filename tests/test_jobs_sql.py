@@ -37,6 +37,7 @@ CASES = [
     (elements.isolated_element_values, elements.ISOLATED_ELEMENT_VALUES_SQL, ["stationcode", "time", "species"]),
     (network.network_qc_summary, network.NETWORK_QC_SUMMARY_SQL, ["stationcode"]),
     (network.monthly_rule_rejections, network.MONTHLY_RULE_REJECTIONS_SQL, ["stationcode", "month"]),
+    (extraction.carbon_method_switches, extraction.CARBON_METHOD_SWITCHES_SQL, ["stationcode", "quantity", "time"]),
     (extraction.carbon_method_usage, extraction.CARBON_METHOD_USAGE_SQL, ["stationcode", "month", "quantity", "method"]),
     (profiles.species_completeness, profiles.SPECIES_COMPLETENESS_SQL, ["stationcode", "species"]),
     (profiles.incomplete_hours, profiles.INCOMPLETE_HOURS_SQL, SK),
