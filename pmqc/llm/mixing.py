@@ -16,8 +16,8 @@ How it scales
 Defined cases
   * A null text has size 0; a document of size 0 takes no words.
   * A null source is a source of its own, the last one.
-  * Rows that repeat both id and size are told apart only where their source's
-    total needs it; their draws are equal.
+  * Rows that repeat id, source and size are mixed as one text each; in the
+    mixed documents all of them take the highest copy count among them.
 """
 
 from __future__ import annotations
@@ -58,8 +58,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         .withColumn("limit", limit)
         .withColumn("ratio", F.col("limit") / F.col("weight"))
         .withColumn("level", level)
-        # The first source whose limit is above the level at its turn sets it for all after it.
-        .withColumn("level", F.min(F.when(F.col("ratio") >= F.col("level"), F.col("level"))).over(everything))
+        # Levels fall from the first source whose limit is not below its level; that one holds.
+        .withColumn("level", F.max(F.when(F.col("ratio") >= F.col("level"), F.col("level"))).over(everything))
         .select("source", "n_docs", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))).alias("target"))
     )
 
@@ -73,8 +73,9 @@ def settle(table: pa.Table) -> pa.Table:
     size = table.column("size").to_numpy()
     ids = table.column("key").to_numpy()
     order = np.lexsort((ids, -size))
-    size, ids, chance = size[order], ids[order], table.column("chance").to_numpy()[order].copy()
-    draws = _draws(ids, int(table.column("level")[0].as_py()) + 0x2545F491)
+    chance = table.column("chance").to_numpy()[order].tolist()
+    draws = _draws(ids[order], int(table.column("level")[0].as_py()) + 0x2545F491).tolist()
+    size = size[order].tolist()
     held = -1
     for i in range(len(order)):
         if not 0.0 < chance[i] < 1.0:
@@ -92,7 +93,7 @@ def settle(table: pa.Table) -> pa.Table:
         if chance[held] in (0.0, 1.0):
             held = i if 0.0 < chance[i] < 1.0 else -1
     columns = {name: table.column(name).take(pa.array(order)) for name in table.column_names}
-    return pa.table({**columns, "chance": pa.array(chance)}).select(table.column_names)
+    return pa.table({**columns, "chance": pa.array(chance, pa.float64())}).select(table.column_names)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, size: Column | None = None) -> DataFrame:
@@ -119,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     while True:
         last = groups == 1
         part = F.pmod(F.xxhash64("key", F.lit(level)), F.col("groups"))
-        state = saved(state.withColumn("level", F.lit(level)).groupBy("source", part.alias("part")).applyInArrow(lambda key, t: settle(t), schema).drop("level"), "rounded")
+        state = saved(state.withColumn("level", F.lit(level)).groupBy("source", part.alias("part")).applyInArrow(settle, schema).drop("level"), "rounded")
         open_ones = (F.col("chance") > 0) & (F.col("chance") < 1)
         if last:
             break

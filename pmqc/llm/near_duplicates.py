@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmqc.llm.components import connected_components
-from pmqc.llm.tables import read_table, saved
+from pmqc.llm.tables import read_table, saved, text_key
 from pmqc.llm.words import hash_words, mix, row_chunks, shingles, text_buffer
 
 CHUNK = 1 << 20
@@ -102,6 +102,7 @@ def _sketcher(width: int, bands: int, band_slots: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, n),
+                        batch.column(2).slice(first, n),
                         pa.array(np.bincount(rows, minlength=n).astype(np.int64)),
                         pa.array(d1),
                         pa.array(d2),
@@ -109,7 +110,7 @@ def _sketcher(width: int, bands: int, band_slots: int):
                             pa.array(np.arange(0, (n + 1) * bands, bands, dtype=np.int32)), pa.array(keys.view(np.int64).ravel())
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "d1", "d2", "bands"],
+                    names=["doc_id", "text_key", "n_shingles", "d1", "d2", "bands"],
                 )
 
     return sketch
@@ -184,7 +185,7 @@ def _confirmer(similarity: float):
     return confirm
 
 
-def near_duplicates(
+def grouped_texts(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -193,10 +194,10 @@ def near_duplicates(
     bands: int = 48,
     band_slots: int = 5,
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``."""
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    """(doc_id, text_key, n_shingles, component_id, kept), one row per row of ``docs``."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), text_key(F.col(text_col)).alias("text_key"))
     sketches = saved(
-        texts.mapInArrow(_sketcher(width, bands, band_slots), "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"),
+        texts.mapInArrow(_sketcher(width, bands, band_slots), "doc_id long, text_key long, n_shingles long, d1 long, d2 long, bands array<long>"),
         "sketches",
     )
     filled = sketches.where("n_shingles > 0")
@@ -237,6 +238,7 @@ def near_duplicates(
         .join(component, ["d1", "d2"], "left")
         .select(
             "doc_id",
+            "text_key",
             "n_shingles",
             F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id")).alias("component_id"),
         )
@@ -244,6 +246,11 @@ def near_duplicates(
     )
 
 
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``."""
+    return grouped_texts(docs, **options).drop("text_key")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the near copies of the whole ``documents`` table."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
@@ -251,8 +258,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents that stay: one row of each group, with all its columns."""
-    left = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return (
-        docs.join(left, docs["doc_id"].eqNullSafe(left["_id"]), "left_semi")
-        .dropDuplicates()
-    )
+    left = grouped_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text", text_key(F.col("text")))
+    stay = keyed.join(left, keyed["doc_id"].eqNullSafe(left["_id"]) & (keyed["_text"] == left["_key"]), "left_semi")
+    return stay.dropDuplicates(["doc_id", "_text"]).drop("_text")
