@@ -218,7 +218,7 @@ def grouped_texts(
     members = saved(members.join(sizes, "root").select("node", "root", "blocks", "d1", "d2", "n"), "members")
     packs = int((members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES) + 1
     sets = (
-        texts.join(members, F.col("doc_id") == F.col("node"))
+        texts.join(members.hint("merge"), F.col("doc_id") == F.col("node"))
         .select("text", "d1", "d2", "node", "root", "blocks")
         .mapInArrow(_set_packer(width), "node long, root long, blocks int, shingles binary")
     )
