@@ -92,8 +92,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hashes, rows, firsts)
 
 
-def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes and their rows, ordered by row and hash.
+def shingle_runs(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles in text order, and their rows.
 
     A row with fewer than ``width`` words has its whole sequence as its one
     shingle; a row without words has none.
@@ -110,7 +110,12 @@ def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
         term[: max(n - k, 0)] = words.hashes[k:] * factor
         total += np.where(k < size, term, np.uint64(0))
     full = place + size <= counts[words.rows]
-    total, rows = mix(total[full]), words.rows[full]
+    return mix(total[full]), words.rows[full]
+
+
+def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes and their rows, ordered by row and hash."""
+    total, rows = shingle_runs(words, width)
     order = np.lexsort((total, rows))
     total, rows = total[order], rows[order]
     new = np.ones(len(total), dtype=bool)
