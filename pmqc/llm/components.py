@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round attaches the larger neighbours of a node to its smallest
     neighbour, then the smaller ones, which halves long paths. Only minima are
     aggregated, so a node with very many links is combined before the shuffle,
-    and the joins can be split by the engine. Every round is a written table.
+    and as the minima are written tables, the engine can split the joins with them.
     """
     edges = (
         links.where("a <> b")
@@ -32,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        lowest = saved(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = saved(large, "links")
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = saved(small.unionByName(lowest.withColumnRenamed("m", "b")).distinct(), "links")
         before, state = state, _state(edges)

@@ -46,8 +46,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> D
             lines.select("h1", "h2", "doc").distinct().groupBy("h1", "h2")
             .agg(F.min("doc").alias("keeper"), F.count("*").alias("n")).where(F.col("n") >= min_docs)
         )
+    # As a table of its own the repeated keys can be joined with a hot line in several tasks.
+    spread = saved(spread.select("h1", "h2", "keeper"), "repeated")
     return (
-        lines.join(spread.select("h1", "h2", "keeper"), ["h1", "h2"])
+        lines.join(spread, ["h1", "h2"])
         .where("doc <> keeper")
         .groupBy("doc", "_text")
         .agg(F.collect_set("pos").alias("dropped"))

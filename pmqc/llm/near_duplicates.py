@@ -39,6 +39,7 @@ from pmqc.llm.words import hash_words, mix, row_chunks, shingles, text_buffer
 CHUNK = 1 << 20
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1_000_000
+PACK_SHINGLES = 200_000
 UNSET = np.uint64((1 << 64) - 1)
 
 
@@ -216,7 +217,7 @@ def grouped_texts(
         F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = saved(members.join(sizes, "root").select("node", "root", "blocks", "d1", "d2", "n"), "members")
-    packs = int((members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES) + 1
+    packs = int((members.agg(F.sum("n")).first()[0] or 0) // PACK_SHINGLES) + 1
     sets = (
         texts.join(members.hint("merge"), F.col("doc_id") == F.col("node"))
         .select("text", "d1", "d2", "node", "root", "blocks")
