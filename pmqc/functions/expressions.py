@@ -14,14 +14,19 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.btrim(col(c), F.lit(" \t\n\r\x0b\x0c\u00a0\u3000"))
+
+
 def station_code(c="stationcode") -> Column:
-    """Station code text to a number: surrounding blanks removed, digits only,
+    """Station code text to a number: surrounding white space removed, digits only,
     anything else NULL (never an error).
 
     The integer cast alone accepts a sign or a zero fraction ("+7", "7.0"),
     so the text must also start with a digit and hold no point; this is
     cheaper per row than a regular expression."""
-    trimmed = F.trim(col(c))
+    trimmed = strip(c)
     value = trimmed.try_cast("bigint")
     first = F.substring(trimmed, 1, 1)
     digits_only = (first >= F.lit("0")) & (first <= F.lit("9")) & (F.instr(trimmed, ".") == 0)
@@ -103,8 +108,10 @@ def outside(c, lo, hi) -> Column:
 
 
 def parse_series_hour(c) -> Column:
-    """Parse the station-series time text ``YYYY-MM-DD:HH``."""
-    return F.to_timestamp_ntz(col(c), F.lit("yyyy-MM-dd:HH"))
+    """Parse the station-series time text ``YYYY-MM-DD:HH``; NULL if it is no real hour."""
+    c = col(c)
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 2), F.lit(":00:00"))
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}:[0-9]{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def format_series_hour(c) -> Column:
@@ -112,8 +119,10 @@ def format_series_hour(c) -> Column:
 
 
 def parse_file_hour(c) -> Column:
-    """Parse a ``YYYYMMDDHH`` hour stamp (as used in snapshot file names)."""
-    return F.to_timestamp_ntz(col(c), F.lit("yyyyMMddHH"))
+    """Parse a ``YYYYMMDDHH`` hour stamp (as used in snapshot file names); NULL if it is no real hour."""
+    c = col(c)
+    text = F.format_string("%s-%s-%s:%s", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2), F.substring(c, 9, 2))
+    return F.when(F.length(c) == 10, parse_series_hour(text))
 
 
 def format_file_hour(c) -> Column:

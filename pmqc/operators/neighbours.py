@@ -118,7 +118,11 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     # never recompute their lineage.
     q = query.where(notnull).select(*group, key, *features).checkpoint()
     base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
-    ref = base.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features])
+    # Of equal reference points only the k + 1 earliest can be neighbours, as
+    # ties go to the smaller key and a point skips at most itself.
+    equal = Window.partitionBy(*group, *features).orderBy(key)
+    thin = base.withColumn("_same", F.row_number().over(equal)).where(F.col("_same") <= k + 1)
+    ref = thin.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]).checkpoint()
     grid = grid or choose_grid(base, features, group)
     stats = _group_stats(base, grid, group, k, None if base is q else q).checkpoint()
     ref = ref.join(stats.select(*group, "_r0"), group)
@@ -172,6 +176,8 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
                                                         F.col("_next").alias("_lvl"))
         if pending.isEmpty():
             break
+    else:
+        raise RuntimeError(f"some points have no settled neighbours after {max_rounds} rounds")
     return reduce(lambda a, b: a.unionByName(b), results)
 
 

@@ -322,25 +322,34 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feat, thr, left, right, leaf_len
 
 
+def tree_samples(points: DataFrame, features, trees: int, sample: int, seed: int = 42, group=GROUP, key="time") -> DataFrame:
+    """A sample of at most ``sample`` points per group for each tree, drawn anew
+    for every tree by a seeded hash of (group, key, tree)."""
+    n = points.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+
+    def draw(tree):
+        return F.pmod(F.xxhash64(*group, key, tree, F.lit(seed)), F.lit(1 << 31)) / F.lit(float(1 << 31))
+
+    # A point is repeated only for the trees that may sample it: about twice
+    # the needed share, then the exact first ``sample``.
+    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < F.lit(2.0 * sample) / F.col("_n"))
+    draws = points.join(n, list(group)).select(*group, key, *features, F.explode(chosen).alias("tree"))
+    draws = draws.withColumn("_h", draw(F.col("tree")))
+    wt = Window.partitionBy(*group, "tree").orderBy("_h", key)
+    return draws.withColumn("_r", F.row_number().over(wt)).where(F.col("_r") <= sample).drop("_r", "_h")
+
+
 def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sample: int = 256, seed: int = 42,
                             group=GROUP, key="time") -> DataFrame:
     """Isolation forest: ``trees`` random trees per group, each grown on a
     sample of at most ``sample`` points (so every tree-building task holds
     a bounded number of rows); score 2^(-mean depth / c(sample)), larger
     is more isolated. Sampling is a seeded hash per (point, tree); trees
-    are flat arrays and points are routed through them with array
-    functions on the JVM side."""
+    are flat arrays, and a station's points (at most one per hour) go through
+    them side by side."""
     if list(group) != ["stationcode"]:
         raise ValueError("isolation_forest_scores groups by stationcode")
-    n = points.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
-    draws = points.join(n, list(group)).select(*group, key, *features, "_n", F.explode(tree_ids).alias("tree"))
-    h = key_hash(group[0], key, seed) * F.lit(31) + F.col("tree")
-    draws = draws.withColumn("_h", (h % F.lit(2147483647)).cast("double") / F.lit(2147483647.0))
-    # Keep about twice the needed share, then the exact first ``sample``.
-    draws = draws.where(F.col("_h") < F.least(F.lit(1.0), F.lit(2.0 * sample) / F.col("_n")))
-    wt = Window.partitionBy(*group, "tree").orderBy("_h", key)
-    sampled = draws.withColumn("_r", F.row_number().over(wt)).where(F.col("_r") <= sample)
+    sampled = tree_samples(points, features, trees, sample, seed, group, key)
     max_depth = int(math.ceil(math.log2(max(sample, 2))))
     fnames = list(features)
 
@@ -358,24 +367,28 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
     forest = sampled.select(*group, "tree", *fnames).groupBy(*group, "tree").applyInPandas(grow, _TREE_SCHEMA)
     forest = forest.checkpoint()
     c_norm = average_path(float(sample))
-    pts = points.select(*group, key, F.array(*[F.col(f).cast("double") for f in fnames]).alias("_x"))
-    joined = pts.join(forest, list(group))
-
-    def step(node, _):
-        f = F.element_at(F.col("feat"), node + 1)
-        leaf = f < 0
-        go_left = F.element_at(F.col("_x"), f + 1) < F.element_at(F.col("thr"), node + 1)
-        nxt = F.when(go_left, F.element_at(F.col("left"), node + 1)).otherwise(F.element_at(F.col("right"), node + 1))
-        return F.when(leaf, node).otherwise(nxt)
-
-    leaf = F.aggregate(F.sequence(F.lit(0), F.lit(max_depth)), F.lit(0), step)
-    depth = F.element_at(F.col("leaf_len"), leaf + 1)
-    per_tree = joined.select(*group, key, depth.alias("_len"))
-    # The mean depth sums the point's ``trees`` depths in sorted order, so
-    # the score does not depend on the order rows arrive in.
-    lens = F.array_sort(F.collect_list("_len"))
-    mean = F.aggregate(lens, F.lit(0.0), lambda acc, v: acc + v) / F.size(lens)
-    return per_tree.groupBy(*group, key).agg(F.pow(F.lit(2.0), -mean / F.lit(c_norm)).alias("score"))
+
+    def score(pts, forest):
+        """Mean depth of a station's points, all of them one step at a time."""
+        import pandas as pd
+
+        x = pts[fnames].to_numpy(dtype=float)
+        total = np.zeros(len(x))
+        forest = forest.sort_values("tree")
+        for feat, thr, left, right, leaf_len in zip(*(forest[c] for c in ("feat", "thr", "left", "right", "leaf_len"))):
+            node = np.zeros(len(x), dtype=int)
+            feat, thr, left, right = np.asarray(feat), np.asarray(thr), np.asarray(left), np.asarray(right)
+            for _ in range(max_depth + 1):
+                f = feat[node]
+                below = np.where(x[np.arange(len(x)), np.maximum(f, 0)] < thr[node], left[node], right[node])
+                node = np.where(f < 0, node, below)
+            total += np.asarray(leaf_len)[node]
+        mean = total / max(len(forest), 1)
+        return pd.DataFrame({"stationcode": pts["stationcode"], key: pts[key], "score": 2.0 ** (-mean / c_norm)})
+
+    schema = T.StructType([points.schema["stationcode"], points.schema[key], T.StructField("score", T.DoubleType())])
+    pts = points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames])
+    return pts.groupBy(*group).cogroup(forest.groupBy(*group)).applyInPandas(score, schema)
 
 
 # ---- one-class SVM (random Fourier features) --------------------------------

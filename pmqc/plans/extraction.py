@@ -3,6 +3,8 @@ station-hour series, plus the catalog and the carbon method choice."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pmqc.plans import common
 from pmqc.plans.common import KEPT_SQL, SERIES_SQL
 
 CATALOG_IDS_SQL = ", ".join(str(p) for p in catalog.CATALOG_IDS)
+YEAR_START, YEAR_END = datetime(2023, 1, 1), datetime(2024, 1, 1)
 
 
 def species_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,23 +29,23 @@ def species_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def valid_observations(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def valid_observations(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     """Usable catalog readings of listed stations: QC code 0, value >= 0,
-    exactly on the hour, inside [start, end); repeats kept."""
+    exactly on the hour, inside [start, end), by default 2023; repeats kept."""
     return ops.valid_observations(common.readings(spark, data_dir), common.station_list(spark, data_dir), start, end)
 
 
-VALID_OBSERVATIONS_SQL = f"WITH {KEPT_SQL} SELECT stationcode, time, parameterid, value FROM kept WHERE parameterid IN ({CATALOG_IDS_SQL})"
+VALID_OBSERVATIONS_SQL = f"WITH {KEPT_SQL} SELECT stationcode, time, parameterid, value FROM kept WHERE parameterid IN ({CATALOG_IDS_SQL}) AND year(time) = 2023"
 
 
-def instrument_max(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def instrument_max(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     """One value per (station, hour, parameter): the maximum over instruments."""
     return ops.instrument_max(valid_observations(spark, data_dir, start, end))
 
 
 INSTRUMENT_MAX_SQL = f"""WITH {KEPT_SQL}
 SELECT stationcode, time, parameterid, max(value) AS value, count(*) AS n_readings
-FROM kept WHERE parameterid IN ({CATALOG_IDS_SQL}) GROUP BY stationcode, time, parameterid"""
+FROM kept WHERE parameterid IN ({CATALOG_IDS_SQL}) AND year(time) = 2023 GROUP BY stationcode, time, parameterid"""
 
 
 def carbon_method_station_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +183,6 @@ def hourly_snapshots(spark: SparkSession, data_dir: str, start=None, end=None, o
     period replaces only its hours' folders). Returns the snapshot rows
     (NULL kept); ``pmqc.sources.writers.read_hourly_snapshots`` reads the
     folders back."""
-    from datetime import datetime
-
     from pmqc.session import shared_output_dir
     from pmqc.sources import writers
 

@@ -18,7 +18,7 @@ def qc_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = r.groupBy(F.date_format("lst", "yyyyMM").alias("month"), "qccode").agg(F.count("value").alias("n"))
     codes = common.table(spark, data_dir, "qc_codes")
     # The code table is a fixed short list; aggregate first, then look up.
-    return counts.join(F.broadcast(codes), "qccode", "left").select("month", "qccode", "name", "n")
+    return counts.join((codes), "qccode", "left").select("month", "qccode", "name", "n")
 
 
 QC_CODE_DISTRIBUTION_SQL = """
@@ -39,24 +39,25 @@ SELECT strftime(lst, '%Y%m') AS month, stationcode, count(*) AS n FROM readings
 
 def monthly_activity_matrix(spark: SparkSession, data_dir: str, year: int = 2023, out_dir: str | None = None) -> DataFrame:
     """Station-by-month matrix of non-NULL reading counts for one year (NULL
-    for an inactive month); written as a headed CSV when ``out_dir`` is
+    for an inactive month). A station that reports in other years only has a
+    row of NULLs. Written as a headed CSV when ``out_dir`` is
     given (by default under the shared folder). One aggregation with a
     conditional count per month."""
-    r = common.readings(spark, data_dir).where(F.col("value").isNotNull() & (F.year("lst") == year))
-    cols = [F.count(F.when(F.month("lst") == m, F.lit(1))).alias(f"_c{m}") for m in range(1, 13)]
+    r = common.readings(spark, data_dir).where(F.col("value").isNotNull())
+    in_year = F.year("lst") == year
+    cols = [F.count(F.when(in_year & (F.month("lst") == m), F.lit(1))).alias(f"_c{m}") for m in range(1, 13)]
     g = r.groupBy("stationcode").agg(*cols)
     out = g.select("stationcode", *[F.when(F.col(f"_c{m}") > 0, F.col(f"_c{m}")).alias(f"m{m:02d}") for m in range(1, 13)])
     from pmqc.session import shared_output_dir
     from pmqc.sources.writers import write_report
 
-    write_report(out, out_dir or shared_output_dir(spark, "activity-matrix"))
-    return out
+    return write_report(out, out_dir or shared_output_dir(spark, "activity-matrix"))
 
 
 MONTHLY_ACTIVITY_MATRIX_SQL = "SELECT stationcode, " + ", ".join(
-    f"CASE WHEN count(*) FILTER (WHERE month(lst) = {m}) > 0 THEN count(*) FILTER (WHERE month(lst) = {m}) END AS m{m:02d}"
+    f"CASE WHEN count(*) FILTER (WHERE year(lst) = 2023 AND month(lst) = {m}) > 0 THEN count(*) FILTER (WHERE year(lst) = 2023 AND month(lst) = {m}) END AS m{m:02d}"
     for m in range(1, 13)
-) + " FROM readings WHERE value IS NOT NULL AND year(lst) = 2023 GROUP BY stationcode"
+) + " FROM readings WHERE value IS NOT NULL GROUP BY stationcode"
 
 
 def station_family_month(spark: SparkSession, data_dir: str, stationcode: str = "610100001", family: str = "carbon",
@@ -78,7 +79,7 @@ def station_family_month(spark: SparkSession, data_dir: str, stationcode: str =
     )
     out = (
         r.withColumn("_code", F.lit(stationcode))
-        .join(F.broadcast(names), "parameterid", "left")
+        .join((names), "parameterid", "left")
         .join(sites, "_code", "left")
     )
     return out.select("lst", "stationcode", "parameterid", "value", "qccode", "parameter_name", "statecode", "site_name")
@@ -106,8 +107,7 @@ def site_code_matching(spark: SparkSession, data_dir: str, out_dir: str | None =
     from pmqc.session import shared_output_dir
     from pmqc.sources.writers import write_report
 
-    write_report(out, out_dir or shared_output_dir(spark, "site-matching"))
-    return out
+    return write_report(out, out_dir or shared_output_dir(spark, "site-matching"))
 
 
 SITE_CODE_MATCHING_SQL = """

@@ -126,8 +126,8 @@ FROM r WHERE ex IS NOT TRUE"""
 def regression_residual_flags(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataFrame:
     """Hours far from the station's ion-sum vs PM2.5 line or its ammonium
     balance line: |residual| > z sample standard deviations of the
-    station's residuals. Stations with fewer than 3 complete hours or a
-    constant predictor get NULLs."""
+    station's residuals. A station with fewer than 3 complete hours or a
+    constant predictor in either line gets NULLs in all four columns."""
     s = ion_series(spark, data_dir, rows="ion")
     complete = s.where(F.col("pm25").isNotNull())
     for c in catalog.ION_COLUMNS:
@@ -140,7 +140,8 @@ def regression_residual_flags(spark: SparkSession, data_dir: str, z: float = 3.0
     out = complete
     for name, y, x in [("ion", "ionic", "pm25"), ("sna", "nh4_eq", "anion_eq")]:
         out = regression.residual_flags(out, y, x, name, z, window=w, min_rows=3)
-    return out.select("stationcode", "time", "ion_resid", "ion_flag", "sna_resid", "sna_flag")
+    fitted = F.col("ion_resid").isNotNull() & F.col("sna_resid").isNotNull()
+    return out.select("stationcode", "time", *[F.when(fitted, F.col(c)).alias(c) for c in ("ion_resid", "ion_flag", "sna_resid", "sna_flag")])
 
 
 def _resid_sql(y, x, name):
@@ -154,10 +155,12 @@ REGRESSION_RESIDUAL_FLAGS_SQL = SERIES_SQL + f""",
 c AS (SELECT stationcode, time, pm25, {IONIC_SQL} AS ionic, {ANION_EQ_SQL} AS anion_eq, {NH4_EQ_SQL} AS nh4_eq
       FROM s WHERE pm25 IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in catalog.ION_COLUMNS)}),
 r AS (SELECT stationcode, time, {_resid_sql('ionic', 'pm25', 'ion')}, {_resid_sql('nh4_eq', 'anion_eq', 'sna')}
-      FROM c WINDOW w AS (PARTITION BY stationcode))
+      FROM c WINDOW w AS (PARTITION BY stationcode)),
+f AS (SELECT stationcode, time, CASE WHEN sna_resid IS NOT NULL THEN ion_resid END AS ion_resid,
+        CASE WHEN ion_resid IS NOT NULL THEN sna_resid END AS sna_resid FROM r)
 SELECT stationcode, time, ion_resid, abs(ion_resid) > 3 * stddev_samp(ion_resid) OVER w AS ion_flag,
   sna_resid, abs(sna_resid) > 3 * stddev_samp(sna_resid) OVER w AS sna_flag
-FROM r WINDOW w AS (PARTITION BY stationcode)"""
+FROM f WINDOW w AS (PARTITION BY stationcode)"""
 
 
 # ---- imputation -----------------------------------------------------------

@@ -36,8 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as
-    is. Only when it is unset (a local run or a test) is a fresh local folder
-    created and registered.
+    is. Only for a local master (a local run or a test) may it be unset; then a
+    fresh local folder is created and registered. Executors on other machines
+    could not read such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="pmqc-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

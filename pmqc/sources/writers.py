@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pmqc import catalog
 from pmqc.functions.expressions import decode_missing, encode_missing, format_series_hour
+from pmqc.session import ensure_checkpoint_dir
 
 # A separator that never occurs in the data, so a pre-assembled line is
 # written verbatim as the single CSV field of its row.
@@ -113,7 +114,11 @@ def read_station_csv(spark: SparkSession, out_dir: str, columns: list[str], key:
     return df.select(key, "time", *columns)
 
 
-def write_report(df: DataFrame, out_dir: str) -> None:
+def write_report(df: DataFrame, out_dir: str) -> DataFrame:
     """A small report as one headed CSV file (reports have one row per
-    station or site, so a single output file is bounded)."""
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(out_dir)
+    station or site, so a single output file is bounded). The report is
+    finished first, in as many tasks as it takes; returns that result."""
+    ensure_checkpoint_dir(df.sparkSession)
+    done = df.checkpoint()
+    done.coalesce(1).write.mode("overwrite").option("header", "true").csv(out_dir)
+    return done

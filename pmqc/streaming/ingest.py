@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pmqc import catalog
-from pmqc.functions.expressions import ntz_literal, round_half_even
+from pmqc.functions.expressions import round_half_even
 from pmqc.operators import series as ops
 from pmqc.sources import writers
 from pmqc.sources.tables import READINGS_SCHEMA
@@ -41,15 +41,11 @@ def snapshot_from_maxima(maxima: DataFrame, stations: DataFrame, hours: DataFram
     hour, parameter) maxima: every listed station at each hour, with
     coordinates rounded half to even and the species of that hour."""
     wide = ops.wide_species(maxima.select("stationcode", "time", "parameterid", "value"))
-    span = hours.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return wide.limit(0)
     grid = stations.where(F.col("stationcode").isNotNull()).select(
         "stationcode",
         round_half_even("longitude", 3).alias("longitude"),
         round_half_even("latitude", 3).alias("latitude"),
-        F.explode(F.sequence(ntz_literal(span["lo"]), ntz_literal(span["hi"]), F.expr("INTERVAL 1 HOUR"))).alias("time"),
-    ).join(hours, "time", "left_semi")
+    ).crossJoin(hours.select("time").distinct())  # a snapshot is exactly every station at every touched hour
     return grid.join(wide, ["stationcode", "time"], "left").select(
         "stationcode", "time", "longitude", "latitude", *catalog.SPECIES_COLUMNS)
 
@@ -69,10 +65,12 @@ def process_batch(batch: DataFrame, epoch: int, stations: DataFrame, state_dir:
     maxima = maxima.withColumns({"hour": _hour_key(), "epoch": F.lit(int(epoch))}).checkpoint()
     if maxima.isEmpty():
         return
-    (maxima.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (maxima.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "epoch").parquet(state_dir))
     touched = maxima.select("hour").distinct()
-    state = read_state(spark, state_dir).join(touched, "hour", "left_semi")
+    low, high = touched.agg(F.min("hour"), F.max("hour")).first()
+    # The literal range prunes partition folders; the semi-join then picks the hours.
+    state = read_state(spark, state_dir).where(F.col("hour").between(low, high)).join(touched, "hour", "left_semi")
     merged = state.groupBy("stationcode", "time", "parameterid").agg(F.max("value").alias("value"))
     hours = maxima.select("time").distinct()
     writers.write_hourly_snapshots(snapshot_from_maxima(merged, stations, hours), out_dir)
@@ -89,6 +87,8 @@ def start_snapshot_ingest(spark: SparkSession, source_dir: str, stations: DataFr
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     source = reader.parquet(source_dir)
     stations = stations.select("stationcode", "longitude", "latitude")
+    # The state exists from the start, so it can be read before any reading is kept.
+    spark.createDataFrame([], STATE_SCHEMA).write.mode("append").partitionBy("hour", "epoch").parquet(state_dir)
     writer = source.writeStream.foreachBatch(
         lambda df, epoch: process_batch(df, epoch, stations, state_dir, out_dir)
     ).option("checkpointLocation", checkpoint_dir)
@@ -112,8 +112,8 @@ def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, work_dir: st
 
     work = work_dir or shared_output_dir(spark, "snapshot-ingest")
     stations = read_station_list(spark, data_dir)
-    q = start_snapshot_ingest(spark, data_dir, stations, f"{work}/snapshots", f"{work}/state", f"{work}/checkpoint",
-                              pattern="readings.parquet")
+    q = start_snapshot_ingest(spark, f"{data_dir}/readings.parquet", stations, f"{work}/snapshots", f"{work}/state",
+                              f"{work}/checkpoint")
     q.awaitTermination()
     return current_snapshot(spark, f"{work}/state", stations)
 

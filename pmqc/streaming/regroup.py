@@ -1,14 +1,14 @@
 """Regroup hourly snapshot files into station series as files land.
 
 Landed files arrive as line records (file_name, line_no, text) in a folder
-read as a file stream; a landed unit holds whole text files. Each
-micro-batch parses its files by their own headers into candidate
-(station, hour) rows that remember their (file_name, line_no), appends them
-to a state table partitioned by (station, epoch) — a replayed batch
-overwrites only its own partitions — and rewrites the series folder of every
-station it touched from all of that station's state: the row of the
-greatest (file_name, line_no) wins each (station, hour). Repeated delivery
-of a file changes nothing, and late files take their place in time order.
+read as a file stream, in any order and cut anywhere: a file's header may come
+after its data. So the lines themselves are state, partitioned by (day, epoch).
+Each micro-batch decodes the files it touched from all their lines, appends the
+(station, hour) rows to a second state table partitioned by (station, epoch),
+and rewrites the series folder of every station it touched: the row of the
+greatest (file_name, line_no) wins each (station, hour). A replayed batch
+overwrites only its own partitions. Repeated delivery of a file changes nothing,
+and late files take their place in time order.
 """
 
 from __future__ import annotations
@@ -29,46 +29,43 @@ STATE_SCHEMA = (
 )
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
+LINES_SCHEMA = "file_name string, line_no int, text string, day string, epoch int"
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Every parsed data line with its file position (before choosing)."""
-    headers, data = text_files.hour_file_parts(lines)
-    wanted = {"longitude": "longitude", "latitude": "latitude",
-              **{catalog.COLUMN_TO_LABEL[c]: c for c in catalog.SPECIES_COLUMNS}}
-    positions = headers.select(
-        "file_name",
-        *[F.array_position(F.transform("labels", lambda x: F.trim(x)), F.lit(label)).cast("int").alias(f"_p_{col}")
-          for label, col in wanted.items()],
-    )
-    joined = data.join(positions, "file_name")
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/rows")
 
-    def field(col):
-        p = F.col(f"_p_{col}")
-        return F.when(p > 0, F.try_element_at(F.col("fields"), p))
 
-    rows = joined.select(
-        F.trim(F.col("fields")[0]).try_cast("bigint").alias("stationcode"), "time", "file_name", "line_no",
-        *[(text_files._number(field(c)) if c in catalog.SPECIES_COLUMNS else F.trim(field(c)).try_cast("double")).alias(c)
-          for c in wanted.values()],
-    )
-    return rows.where(F.col("stationcode").isNotNull() & F.col("time").isNotNull())
+def _touched(state: DataFrame, partition: str, keys: DataFrame, key: str) -> DataFrame:
+    """The part of a state table that holds ``keys``: first a range of its
+    partitions, which prunes folders, then exactly the keys."""
+    low, high = keys.agg(F.min(partition), F.max(partition)).first()
+    return state.where(F.col(partition).between(low, high)).join(keys.select(key).distinct(), key, "left_semi")
 
 
 def process_batch(batch: DataFrame, epoch: int, state_dir: str, out_dir: str) -> None:
+    """One micro-batch: remember its lines, decode every file it touched from
+    all lines known so far, and rewrite the series of those files' stations."""
     spark = batch.sparkSession
-    cand = _candidates(batch).withColumns(
-        {"station": F.col("stationcode").cast("string"), "epoch": F.lit(int(epoch))}).checkpoint()
-    if cand.isEmpty():
+    day = F.coalesce(F.nullif(F.regexp_extract("file_name", "obs_com_([0-9]{8})", 1), F.lit("")), F.lit("none"))
+    lines = batch.withColumns({"day": day, "epoch": F.lit(int(epoch))}).checkpoint()
+    if lines.isEmpty():
+        return
+    _write_state(lines, f"{state_dir}/lines", "day")
+    known = spark.read.schema(LINES_SCHEMA).parquet(f"{state_dir}/lines")
+    rows = text_files.hour_file_rows(_touched(known, "day", lines.select("day", "file_name"), "file_name"))
+    rows = rows.withColumns({"station": F.col("stationcode").cast("string"), "epoch": F.lit(int(epoch))}).checkpoint()
+    if rows.isEmpty():
         return
-    (cand.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("station", "epoch").parquet(state_dir))
-    touched = cand.select("station").distinct()
-    state = read_state(spark, state_dir).join(touched, "station", "left_semi")
-    series = text_files.latest_per_key(state, VALUE_COLUMNS)
-    writers.write_station_series(series, out_dir)
+    _write_state(rows, f"{state_dir}/rows", "station")
+    state = _touched(read_state(spark, state_dir), "station", rows.select("station"), "station")
+    writers.write_station_series(text_files.latest_per_key(state, VALUE_COLUMNS), out_dir)
+
+
+def _write_state(rows: DataFrame, path: str, partition: str) -> None:
+    """One file per partition value and epoch; a replay overwrites its own epoch only."""
+    (rows.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition, "epoch").parquet(path))
 
 
 def start_stream_regroup(spark: SparkSession, source_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str,
@@ -77,6 +74,8 @@ def start_stream_regroup(spark: SparkSession, source_dir: str, out_dir: str, sta
     reader = spark.readStream.schema(TEXT_LINES_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    # The state exists from the start, so it can be read before any line is decoded.
+    spark.createDataFrame([], STATE_SCHEMA).write.mode("append").partitionBy("station", "epoch").parquet(f"{state_dir}/rows")
     writer = reader.parquet(source_dir).writeStream.foreachBatch(
         lambda df, epoch: process_batch(df, epoch, state_dir, out_dir)
     ).option("checkpointLocation", checkpoint_dir)
@@ -95,8 +94,7 @@ def hour_file_stream_regroup(spark: SparkSession, data_dir: str, work_dir: str |
     from pmqc.session import shared_output_dir
 
     work = work_dir or shared_output_dir(spark, "stream-regroup")
-    q = start_stream_regroup(spark, data_dir, f"{work}/series", f"{work}/state", f"{work}/checkpoint",
-                             pattern="hour_files.parquet")
+    q = start_stream_regroup(spark, f"{data_dir}/hour_files.parquet", f"{work}/series", f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return current_series(spark, f"{work}/state")
 

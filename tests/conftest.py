@@ -5,7 +5,7 @@ import pytest
 from pmqc.session import build_session
 
 TABLES = ["readings", "parameter_info", "qc_codes", "sites", "station_list", "site_register", "hour_files",
-          "station_files"]
+          "station_files", "documents", "embeddings"]
 
 
 def data_root() -> str:
