@@ -20,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round attaches the larger neighbours of a node to its smallest
     neighbour, then the smaller ones, which halves long paths. Only minima are
-    aggregated, so a node with very many links is combined before the shuffle,
-    and as the minima are written tables, the engine can split the joins with them.
+    aggregated, so a node with very many links is combined before the shuffle. It
+    can be hot in the first join only; there the minima are a written table, so
+    the engine can split that join. After it a node has few smaller neighbours.
     """
     edges = (
         links.where("a <> b")
@@ -35,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = saved(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = saved(large, "links")
-        lowest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = saved(small.unionByName(lowest.withColumnRenamed("m", "b")).distinct(), "links")
         before, state = state, _state(edges)
