@@ -4,8 +4,7 @@
   with column arithmetic;
 * k-nearest-neighbour majority vote on the exact ``knn_join``;
 * an approximate radial-kernel SVM: random Fourier features and a linear
-  hinge-loss model per group, fitted by subgradient steps that are each one
-  aggregation;
+  squared-hinge model per group, fitted by Newton steps;
 * hold-out accuracy and per-class precision/recall/F1 reports.
 """
 
@@ -17,6 +16,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pmqc.operators.neighbours import knn_join
 
@@ -95,37 +95,37 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _sum_arrays(df: DataFrame, col: str, group, dims: int) -> DataFrame:
-    """Element-wise sum of an array column per group (explode + aggregate)."""
-    parts = df.select(*group, F.posexplode(col).alias("_j", "_v")).groupBy(*group, "_j").agg(F.sum("_v").alias("_s"))
-    m = parts.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_j", "_s"))).alias("_g"))
-    return m.select(*group, F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                                        lambda j: F.coalesce(F.element_at(F.col("_g"), j), F.lit(0.0))).alias("_g"))
-
-
-def linear_svm_fit(train: DataFrame, dims: int, label: str = "label", group=GROUP, reg: float = 0.01,
+def linear_svm_fit(train: DataFrame, dims: int, label: str = "label", group=GROUP, cost: float = 10.0,
                    iterations: int = 30) -> DataFrame:
     """Per-group linear SVM on the ``_phi`` array column: minimises
-    reg/2 |w|^2 + mean hinge(1 - y (w.phi + b)) with y = +-1 by subgradient
-    steps (step 1 / (reg * t)); each step is one aggregation and the small
-    model table is checkpointed. Returns (group, _w, _b)."""
-    y = F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-    data = train.select(*group, "_phi", y.alias("_y")).checkpoint()
-    n = data.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    model = n.select(*group, "_n", F.array_repeat(F.lit(0.0), dims).alias("_w"), F.lit(0.0).alias("_b")).checkpoint()
-    for t in range(1, iterations + 1):
-        lr = 1.0 / (reg * (t + 10))
-        j = data.join(model, list(group))
-        viol = j.where(F.col("_y") * (_dot("_w", "_phi") + F.col("_b")) < 1).select(
-            *group, F.transform("_phi", lambda v: v * F.col("_y")).alias("_yphi"), "_y")
-        g = _sum_arrays(viol, "_yphi", group, dims)
-        gb = viol.groupBy(*group).agg(F.sum("_y").alias("_gb"))
-        nxt = model.join(g, list(group), "left").join(gb, list(group), "left")
-        gw = F.coalesce(F.col("_g"), F.array_repeat(F.lit(0.0), dims))
-        new_w = F.zip_with("_w", gw, lambda w, s: w - F.lit(lr) * (F.lit(reg) * w - s / F.col("_n")))
-        new_b = F.col("_b") + F.lit(lr) * F.coalesce(F.col("_gb"), F.lit(0.0)) / F.col("_n")
-        model = nxt.select(*group, "_n", new_w.alias("_w"), new_b.alias("_b")).checkpoint()
-    return model.select(*group, "_w", "_b")
+    1/2 |w|^2 + cost * sum max(0, 1 - y (w.phi + b))^2 with y = +-1.
+
+    Each Newton step solves for the rows inside the margin; it ends when those
+    stay the same. A group has at most one row per hour, so it fits a task.
+    Returns (group, _w, _b)."""
+
+    def loss(x, y, w):
+        return 0.5 * w[:-1] @ w[:-1] + cost * (np.maximum(0.0, 1.0 - y * (x @ w)) ** 2).sum()
+
+    def fit(rows):
+        rows = rows.sort_values("_order", ignore_index=True)
+        x = np.column_stack([np.stack(rows["_phi"]), np.ones(len(rows))])
+        y = np.where(rows["_y"] == 1, 1.0, -1.0)
+        keep_small = np.diag(np.append(np.ones(dims), 1e-6))
+        w, near = np.zeros(dims + 1), None
+        for _ in range(iterations):
+            inside = y * (x @ w) < 1
+            if near is not None and (inside == near).all():
+                break
+            near = inside
+            goal = np.linalg.solve(keep_small + 2 * cost * x[near].T @ x[near], 2 * cost * x[near].T @ y[near])
+            w = min((w + step * (goal - w) for step in (1.0, 0.5, 0.25, 0.1, 0.02)), key=lambda c: loss(x, y, c))
+        return rows[list(group)].head(1).assign(_w=[w[:-1]], _b=w[-1])
+
+    schema = T.StructType([*[train.schema[g] for g in group], T.StructField("_w", T.ArrayType(T.DoubleType())),
+                           T.StructField("_b", T.DoubleType())])
+    data = train.select(*group, "_phi", F.col(label).alias("_y"), F.xxhash64("_phi", label).alias("_order"))
+    return data.groupBy(*group).applyInPandas(fit, schema)
 
 
 def linear_svm_predict(rows: DataFrame, model: DataFrame, group=GROUP) -> DataFrame:

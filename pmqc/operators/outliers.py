@@ -394,50 +394,36 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
 # ---- one-class SVM (random Fourier features) --------------------------------
 
 
-def one_class_svm_scores(points: DataFrame, features, nu: float = 0.5, dims: int = 32, iterations: int = 20,
+def one_class_svm_scores(points: DataFrame, features, nu: float = 0.5, dims: int = 64, iterations: int = 300,
                          seed: int = 42, group=GROUP, key="time") -> DataFrame:
-    """Approximate one-class SVM with a radial kernel: features are
-    standardised per group and mapped to ``dims`` random Fourier features
-    (gamma = 1 / number of features); the primal problem
-    min 1/2|w|^2 - rho + 1/(nu n) sum max(0, rho - w.phi) is solved per
-    group by subgradient steps, each one aggregation over the points.
-    Score: rho - w.phi (positive outside the boundary)."""
+    """One-class SVM with a radial kernel, approximated by ``dims`` random
+    Fourier features of the standardised features (gamma = 1 / number of
+    features). Score: rho - w.phi, positive outside the boundary, which leaves
+    a share ``nu`` of the group's points outside.
+
+    In the dual, w is a mean of points that each weigh at most 1 / (nu n). Every
+    step (Frank-Wolfe) moves w towards the mean of the nu n points that are
+    furthest outside. A group has at most one point per hour, so it fits a task."""
     d = len(features)
-    gamma = 1.0 / d
     rng = np.random.default_rng(seed)
-    omega = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, d))
+    omega = rng.normal(0.0, math.sqrt(2.0 / d), size=(d, dims))
     phase = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-    w = Window.partitionBy(*group)
-    z = points.select(*group, key, *[
-        F.coalesce((F.col(f) - F.avg(f).over(w)) / F.nullif(F.stddev_pop(f).over(w), F.lit(0.0)), F.lit(0.0)).alias(f"_z{i}")
-        for i, f in enumerate(features)
-    ])
-    scale = math.sqrt(2.0 / dims)
-    phi = F.array(*[
-        F.lit(scale) * F.cos(reduce(lambda a, b: a + b, [F.col(f"_z{i}") * F.lit(float(omega[j, i])) for i in range(d)])
-                             + F.lit(float(phase[j])))
-        for j in range(dims)
-    ])
-    feats = z.select(*group, key, phi.alias("_phi")).checkpoint()
-    counts = feats.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    state = counts.select(*group, "_n", F.array_repeat(F.lit(0.0), dims).alias("_w"), F.lit(0.0).alias("_rho"))
-    state = state.checkpoint()
-    for it in range(iterations):
-        lr = 1.0 / (1.0 + it)
-        joined = feats.join(state, list(group))
-        margin = F.aggregate(F.zip_with("_w", "_phi", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        viol = joined.where(margin < F.col("_rho"))
-        sums = viol.select(*group, F.posexplode("_phi").alias("_j", "_v")).groupBy(*group, "_j").agg(
-            F.sum("_v").alias("_s"))
-        grad_phi = sums.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_j", "_s"))).alias("_g"))
-        n_viol = viol.groupBy(*group).agg(F.count(F.lit(1)).alias("_nv"))
-        nxt = state.join(grad_phi, list(group), "left").join(n_viol, list(group), "left")
-        coef = F.lit(1.0) / (F.lit(nu) * F.col("_n"))
-        g_full = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                             lambda j: F.coalesce(F.element_at(F.col("_g"), j), F.lit(0.0)))
-        new_w = F.zip_with("_w", g_full, lambda wi, gi: wi - F.lit(lr) * (wi - coef * gi))
-        new_rho = F.col("_rho") - F.lit(lr) * (F.lit(-1.0) + coef * F.coalesce(F.col("_nv"), F.lit(0)))
-        state = nxt.select(*group, "_n", new_w.alias("_w"), new_rho.alias("_rho")).checkpoint()
-    joined = feats.join(state, list(group))
-    margin = F.aggregate(F.zip_with("_w", "_phi", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return joined.select(*group, key, (F.col("_rho") - margin).alias("score"))
+    fnames = list(features)
+
+    def score(pts):
+        pts = pts.sort_values(key, ignore_index=True)
+        x = pts[fnames].to_numpy(dtype=float)
+        spread = x.std(axis=0)
+        z = (x - x.mean(axis=0)) / np.where(spread > 0, spread, 1.0)
+        phi = math.sqrt(2.0 / dims) * np.cos(z @ omega + phase)
+        outside = max(1, int(round(nu * len(x))))
+        w = phi.mean(axis=0)
+        for step in range(iterations):
+            worst = np.argpartition(phi @ w, outside - 1)[:outside]
+            w += 2.0 / (step + 3) * (phi[worst].mean(axis=0) - w)
+        inside = phi @ w
+        return pts[[*group, key]].assign(score=np.quantile(inside, nu) - inside)
+
+    schema = T.StructType([*[points.schema[g] for g in group], points.schema[key], T.StructField("score", T.DoubleType())])
+    pts = points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames])
+    return pts.groupBy(*group).applyInPandas(score, schema)

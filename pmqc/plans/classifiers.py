@@ -18,7 +18,7 @@ from pmqc.plans.carbon import FEATURE_COLUMNS, TRAINING_ROWS_SQL
 from pmqc.plans.ions import holdout, holdout_sql
 
 FEATURES = FEATURE_COLUMNS
-SVM_DIMS = 48
+SVM_DIMS = 128
 SVM_SEED = 7
 
 
@@ -100,7 +100,7 @@ FROM rows LEFT JOIN kv ON rows.stationcode = kv.stationcode AND rows.time = kv.t
 
 def svm_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
     """Approximate radial-kernel SVM per station (random Fourier features of
-    the standardised features, linear hinge-loss model)."""
+    the standardised features, linear squared-hinge model)."""
     rows = labelled(spark, data_dir, test, seed)
     feats, _ = classify.fourier_features(rows, FEATURES, SVM_DIMS, SVM_SEED)
     feats = feats.checkpoint()

@@ -224,6 +224,26 @@ def ensemble(points: DataFrame, features, min_votes: int = 5, seed: int = 42) ->
     return out.withColumn("outlier", F.when(scored, (F.col("votes") >= min_votes).cast("int")))
 
 
+def voted_outliers(series: DataFrame, spaces=("carbon", "ion")) -> DataFrame:
+    """(stationcode, space, time, outlier 0/1) for each hour of a wide series
+    with both features of a space. All spaces go through one ensemble run, each
+    station and space as a group of its own."""
+    features = {"carbon": ["oc", "ec"], "ion": [chem.anion_equivalents(), "nh4"]}
+    slots = sorted(features)
+    pairs = F.array(*[
+        F.struct((F.col("stationcode") * len(slots) + slots.index(s)).alias("slot"),
+                 *[(F.col(f) if isinstance(f, str) else f).alias(n) for f, n in zip(features[s], ["f1", "f2"])])
+        for s in spaces
+    ])
+    points = series.select("time", F.inline(pairs)).where(F.col("f1").isNotNull() & F.col("f2").isNotNull())
+    votes = ensemble(points.select(F.col("slot").alias("stationcode"), "time", "f1", "f2"), ["f1", "f2"])
+    place = F.pmod("stationcode", F.lit(len(slots)))
+    return votes.select(
+        F.expr(f"stationcode div {len(slots)}").alias("stationcode"),
+        F.element_at(F.array(*map(F.lit, slots)), (place + 1).cast("int")).alias("space"),
+        "time", F.coalesce("outlier", F.lit(0)).alias("outlier"))
+
+
 def ensemble_votes(spark: SparkSession, data_dir: str, features: str = "carbon", min_votes: int = 5) -> DataFrame:
     """Nine detector labels, votes and verdict per station-hour, with the
     affected species blanked where the verdict is outlier (OC/EC for the

@@ -63,6 +63,7 @@ SCHEMAS = {
     "qc_codes": QC_CODES_SCHEMA,
     "sites": SITES_SCHEMA,
     "station_list": STATION_LIST_SCHEMA,
+    "site_positions": STATION_LIST_SCHEMA,
     "site_register": SITE_REGISTER_SCHEMA,
     "hour_files": TEXT_LINES_SCHEMA,
     "station_files": TEXT_LINES_SCHEMA,

@@ -14,12 +14,15 @@ layout (labels, sentinel, time format) is exactly the exchange format.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pmqc import catalog
-from pmqc.functions.expressions import decode_missing, encode_missing, format_series_hour
+from pmqc.functions.expressions import decode_missing, encode_missing, format_series_hour, ntz_literal, parse_series_hour
 from pmqc.session import ensure_checkpoint_dir
 
 # A separator that never occurs in the data, so a pre-assembled line is
@@ -114,6 +117,43 @@ def read_station_csv(spark: SparkSession, out_dir: str, columns: list[str], key:
     return df.select(key, "time", *columns)
 
 
+def read_station_series(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read series folders written by ``write_station_series`` without a header."""
+    fields = [T.StructField("hour", T.StringType()), T.StructField("stationcode", T.LongType())] + [
+        T.StructField(c, T.DoubleType()) for c in SERIES_COLUMNS[2:]]
+    df = spark.read.schema(T.StructType(fields)).csv(f"{out_dir.rstrip('/')}/station=*")
+    return df.select("stationcode", parse_series_hour("hour").alias("time"), *[decode_missing(c).alias(c) for c in SERIES_COLUMNS[2:]])
+
+
+def replace_period(rows: DataFrame, start: datetime, end: datetime, out_dir: str) -> None:
+    """Write ``rows`` (with a ``time`` in [start, end)) as Parquet by month, in place
+    of what ``out_dir`` holds for that period; its other hours stay.
+
+    Every month of the period also gets a row without a time, so that a month
+    which has no rows any more is replaced too. ``read_period`` leaves it out."""
+    spark = rows.sparkSession
+    first, last = start.year * 12 + start.month - 1, (end - timedelta(microseconds=1)).year * 12 + (end - timedelta(microseconds=1)).month - 1
+    months = [f"{m // 12}{m % 12 + 1:02d}" for m in range(first, last + 1)]
+    new = rows.withColumn("month", F.date_format("time", "yyyyMM"))
+    new = new.unionByName(spark.createDataFrame([(m,) for m in months], "month string"), allowMissingColumns=True)
+    inside = (F.col("time") >= ntz_literal(start)) & (F.col("time") < ntz_literal(end))
+    try:
+        old = read_period(spark, out_dir, rows.schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        ensure_checkpoint_dir(spark)
+        new = new.unionByName(old.where(F.col("month").isin(months) & ~inside).checkpoint())
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_dir)
+
+
+def read_period(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows written by ``replace_period``, with their ``month``."""
+    whole = T.StructType([*schema.fields, T.StructField("month", T.StringType())])
+    return spark.read.schema(whole).parquet(out_dir).where(F.col("time").isNotNull())
+
+
 def write_report(df: DataFrame, out_dir: str) -> DataFrame:
     """A small report as one headed CSV file (reports have one row per
     station or site, so a single output file is bounded). The report is

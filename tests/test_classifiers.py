@@ -35,7 +35,8 @@ def test_svm_learns_the_rule(spark, sf01):
     pred = cl.svm_carbon_classifier(spark, sf01)
     acc = pred.where("in_test").agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     base = pred.where("in_test").agg(F.avg("label")).first()[0]
-    assert acc >= max(base, 1 - base) - 0.02
+    # Half of the majority class's errors must go.
+    assert 1 - acc <= 0.5 * min(base, 1 - base)
 
 
 def test_cross_station_labels_every_target_hour(spark, sf01):
