@@ -5,8 +5,8 @@ say 1.3. Whole copies are certain; the rest is a probability. Pairs of
 documents of a source then trade probability so that the expected words of the
 pair stay the same, until one of the two is decided. What is undecided in one
 group of documents goes on to the next level, so a source of any size is
-reduced in a tree, and its words differ from the target by less than one
-document.
+reduced in a tree, and its words differ from the target by at most half a
+document, mostly by less than a word.
 
 How it scales
   * Only (id, size, source) travels. A hot source is split into groups of about
@@ -32,6 +32,7 @@ from pmqc.llm.words import mix
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 GROUP = 4096
+TRIES = 64
 WEIGHTS = (5, 2, 1)
 
 
@@ -68,16 +69,10 @@ def _draws(ids: np.ndarray, salt: int) -> np.ndarray:
     return mix(ids.view(np.uint64) ^ np.uint64(salt)).astype(np.float64) / 2.0**64
 
 
-def settle(table: pa.Table) -> pa.Table:
-    """Decide all documents of a group but one, from the largest to the smallest."""
-    size = table.column("size").to_numpy()
-    ids = table.column("key").to_numpy()
-    order = np.lexsort((ids, -size))
-    chance = table.column("chance").to_numpy()[order].tolist()
-    draws = _draws(ids[order], int(table.column("level")[0].as_py()) + 0x2545F491).tolist()
-    size = size[order].tolist()
-    held = -1
-    for i in range(len(order)):
+def _trade(size: list[float], chance: list[float], draws: list[float]) -> tuple[list[float], int]:
+    """Decide all documents but one; returns the chances and the one left, or -1."""
+    chance, held = list(chance), -1
+    for i in range(len(size)):
         if not 0.0 < chance[i] < 1.0:
             continue
         if held < 0:
@@ -92,8 +87,36 @@ def settle(table: pa.Table) -> pa.Table:
         chance[held], chance[i] = (0.0 if x < 1e-9 else 1.0 if x > 1 - 1e-9 else x for x in (p, q))
         if chance[held] in (0.0, 1.0):
             held = i if 0.0 < chance[i] < 1.0 else -1
+    return chance, held
+
+
+def settle(table: pa.Table) -> pa.Table:
+    """Decide the documents of a group, from the largest to the smallest.
+
+    One is left open for the next level. In a source's last group it is rounded,
+    which costs up to half its words; other draws are tried until that is under
+    one word, and the best of them counts.
+    """
+    size = table.column("size").to_numpy()
+    ids = table.column("key").to_numpy()
+    order = np.lexsort((ids, -size))
+    chance = table.column("chance").to_numpy()[order].tolist()
+    salt = int(table.column("level")[0].as_py()) + 0x2545F491
+    size = size[order].tolist()
+    last = table.column("groups")[0].as_py() == 1
+    best, least = chance, float("inf")
+    for attempt in range(TRIES if last else 1):
+        after, held = _trade(size, chance, _draws(ids[order], salt + (attempt << 32)).tolist())
+        off = 0.0
+        if last and held >= 0:
+            off = size[held] * min(after[held], 1.0 - after[held])
+            after[held] = float(after[held] >= 0.5)
+        if off < least:
+            best, least = after, off
+        if off < 1.0:
+            break
     columns = {name: table.column(name).take(pa.array(order)) for name in table.column_names}
-    return pa.table({**columns, "chance": pa.array(chance, pa.float64())}).select(table.column_names)
+    return pa.table({**columns, "chance": pa.array(best, pa.float64())}).select(table.column_names)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, size: Column | None = None) -> DataFrame:
@@ -128,11 +151,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         state = state.where(open_ones).withColumn("groups", F.ceil(F.col("groups") / GROUP).cast("int"))
         groups = -(-groups // GROUP)
         level += 1
-    # The one document that is left of each source is drawn by its probability.
-    lot = F.pmod(F.xxhash64("key", F.lit("lot")), F.lit(1 << 30)) / float(1 << 30)
     for part in decided:
         state = state.unionByName(part)
-    copies = F.col("whole") + F.when(F.col("chance") > lot, 1).otherwise(0)
+    copies = F.col("whole") + F.col("chance")
     return state.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 

@@ -49,6 +49,15 @@ def test_words_meet_the_targets(spark, monkeypatch, group):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(df.repartition(5)).collect()))
 
 
+def test_small_sources_with_one_long_text_stay_near_their_targets(spark):
+    rows = [(i, "w " * (2000 if i < 6 else 20 + i * 37 % 400), f"s{i % 6}", "") for i in range(120)]
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] / target[s] - 1) < 0.01 for s in target)
+
+
 def test_documents_are_repeated_as_decided(spark):
     df, _ = made_up(spark, 60)
     want = {(r.doc_id, r.source, r.size): r.copies for r in mix_sources(df.where("doc_id <> 5")).collect() if r.copies}
