@@ -62,13 +62,14 @@ def anchors(docs: DataFrame, items: DataFrame, window: int = 13, present: bool =
         .where(F.size("words") > 0)
         .dropDuplicates(["item_id", "key"])
     )
-    terms = items.select("item_id", "key", "words", F.posexplode("words").alias("pos", "term"))
+    terms = items.select("item_id", "key", F.posexplode("words").alias("pos", "term"))
     counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").count()
     known = terms.select("term").distinct().join(counts, "term", "left").select("term", F.coalesce("count", F.lit(ABSENT if present else 0)).alias("frequency"))
     ranked = (
         terms.join(known, "term")
         .groupBy("item_id", "key")
-        .agg(F.first("words").alias("words"), F.array_sort(F.collect_list(F.struct("pos", "frequency"))).alias("ranks"))
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "frequency", "term"))).alias("ranks"))
+        .withColumn("words", F.transform("ranks", lambda r: r["term"]))
         .withColumn("ranks", F.transform("ranks", lambda r: F.struct(r["frequency"].alias("frequency"), r["pos"].alias("pos"))))
     )
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))

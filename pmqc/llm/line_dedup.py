@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from pmqc.llm.tables import ascii_lower, read_table, saved, text_key
 
-EDGE_SPACE = "^[\\x20\\x09-\\x0D]+|[\\x20\\x09-\\x0D]+$"
+# \z is the very end; $ would also match before a final line separator.
+EDGE_SPACE = "^[\\x20\\x09-\\x0D]+|[\\x20\\x09-\\x0D]+\\z"
 NO_ID = (1 << 63) - 1
 
 

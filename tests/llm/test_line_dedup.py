@@ -36,6 +36,11 @@ def test_lines_stay_in_the_smallest_document(spark):
     ])
 
 
+def test_only_white_space_at_the_very_end_is_ignored(spark):
+    rows = [(1, "some line here \u2028"), (2, "some line here\u2028"), (3, "some line here\u2028 \r")]
+    assert kept(spark, rows) == plain([(1, "some line here \u2028", 1, 0), (2, "some line here\u2028", 1, 0), (3, "", 1, 1)])
+
+
 def test_repeated_ids_count_once_and_missing_ids_come_last(spark):
     rows = [(1, "a line of text\nx"), (1, "a line of text\ny"), (None, "another long line"), (None, "another long line"), (4, "third long line\nq"), (None, "third long line\nq")]
     assert kept(spark, rows) == plain([
