@@ -32,10 +32,12 @@ def test_split_share_and_zero_test(spark, sf01):
 
 
 def test_svm_learns_the_rule(spark, sf01):
-    pred = cl.svm_carbon_classifier(spark, sf01)
-    acc = pred.where("in_test").agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-    base = pred.where("in_test").agg(F.avg("label")).first()[0]
-    assert acc >= max(base, 1 - base) - 0.02
+    """A model that always gives the more frequent class fails both bounds."""
+    right = (F.col("label") == F.col("prediction")).cast("double")
+    got = cl.svm_carbon_classifier(spark, sf01).where("in_test").agg(
+        F.avg(right).alias("accuracy"), F.avg("label").alias("positive"), F.avg(F.when(F.col("label") == 1, right)).alias("recall")).first()
+    assert got.accuracy >= max(got.positive, 1 - got.positive) + 0.05
+    assert got.recall >= 0.6
 
 
 def test_cross_station_labels_every_target_hour(spark, sf01):
