@@ -6,10 +6,14 @@ swapped for another group's. The training loss adds the squared difference of
 the two scores (as log-odds), so the model can't rest on who a text speaks of,
 only on what it says. That lowers false alarms on neutral mentions.
 
+Languages that inflect or compound their words have many rare forms of one stem.
+So the beginnings of words count too, by their share of the text: harmless texts
+hold the same stems now and then.
+
 How it scales
   * Fitting uses at most ``max_texts`` labelled texts, the ones with the lowest
-    hash of their id, and at most ``max_words`` distinct words of each. That
-    bound holds for any corpus, so the model fits on one machine.
+    hash of their id. That bound holds for any corpus, so the model fits on one
+    machine.
   * Scoring reads every whole text once, in vectorised batches, without a
     shuffle.
 
@@ -32,10 +36,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmqc.llm.tables import read_table
-from pmqc.llm.words import hash_words, row_chunks, text_buffer
+from pmqc.llm.words import Words, hash_words, row_chunks, text_buffer
 
 CHUNK = 1 << 20
 BITS = 18
+SLOTS = 2 << BITS  # words, then word beginnings
+STEM = 5  # characters of a word beginning
 
 # Names of social groups that can stand for each other in a sentence.
 IDENTITY_TERMS = {
@@ -57,68 +63,80 @@ class Model:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1 of whole texts."""
-        data, offsets = text_buffer(texts)
-        out = np.zeros(len(texts))
-        for first, last in row_chunks(offsets, CHUNK):
-            part = offsets[first : last + 1]
-            slots, rows = distinct_slots(data[part[0] : part[-1]], part - part[0])
-            out[first:last] = np.bincount(rows, self.weights[slots], minlength=last - first)
-        return 1.0 / (1.0 + np.exp(-np.clip(out + self.bias, -30, 30)))
+        out = np.full(len(texts), self.bias)
+        for slots, rows, values in text_features(texts):
+            out += np.bincount(rows, self.weights[slots] * values, minlength=len(texts))
+        return 1.0 / (1.0 + np.exp(-np.clip(out, -30, 30)))
+
 
+def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What the model knows of texts, as (slot, row, value), some rows at a time.
 
-def distinct_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct word slots of each row, as (slot, row). Punctuation counts as space."""
-    letters = np.where(PUNCTUATION[data], np.uint8(32), data)
-    words = hash_words(letters, offsets)
-    keys = np.unique((words.rows.astype(np.int64) << BITS) | (words.hashes >> np.uint64(64 - BITS)).astype(np.int64))
-    return keys & ((1 << BITS) - 1), keys >> BITS
+    A word has the value 1. A word beginning has a slot in the upper half and a
+    value that grows with its share of the text's words. Punctuation counts as space.
+    """
+    data, offsets = text_buffer(texts)
+    for first, last in row_chunks(offsets, CHUNK):
+        part = offsets[first : last + 1]
+        letters = data[part[0] : part[-1]]
+        letters = np.where(PUNCTUATION[letters], np.uint8(32), letters)
+        slots, rows, _ = distinct_slots(hash_words(letters, part - part[0]))
+        stems = hash_words(letters, part - part[0], STEM)
+        stem_slots, stem_rows, counts = distinct_slots(stems)
+        shares = np.log1p(100 * counts / np.diff(stems.firsts)[stem_rows])
+        yield np.append(slots, stem_slots + (1 << BITS)), np.append(rows, stem_rows) + first, np.append(np.ones(len(slots)), shares)
+
+
+def distinct_slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct slots of each row, as (slot, row, number of words)."""
+    keys, counts = np.unique((words.rows.astype(np.int64) << BITS) | (words.hashes >> np.uint64(64 - BITS)).astype(np.int64), return_counts=True)
+    return keys & ((1 << BITS) - 1), keys >> BITS, counts
 
 
 PUNCTUATION = np.zeros(256, dtype=bool)
 PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
-def word_slot(word: str) -> int:
-    slots, _ = distinct_slots(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word.encode())]))
-    return int(slots[0])
+def word_slots(word: str) -> tuple[int, int]:
+    """The slots of a word and of its beginning."""
+    slots, _, _ = next(text_features(pa.array([word])))
+    return int(slots[0]), int(slots[1])
 
 
-def fit(texts: pa.Array, labels: np.ndarray, max_words: int = 4000, penalty: float = 1.0, evidence: float = 6.0, decay: float = 1e-5, steps: int = 1500) -> Model:
+def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1.0, evidence: float = 6.0, decay: float = 1e-5, steps: int = 1500) -> Model:
     """Fit by gradient descent on loss + penalty * (log-odds - twin's log-odds)^2.
 
-    Besides group names, only words get a weight whose share among toxic texts is
-    higher than among others by ``evidence`` standard errors, and that are in at
-    least one of 200 texts. Chance words would add up in long texts, and a text
-    without any telling word is a harmless one.
+    Besides group names, only words and word beginnings get a weight that are more
+    frequent in toxic texts than chance allows, by ``evidence`` standard deviations.
+    Chance words would add up in long texts, and a text without any telling word
+    is a harmless one. Beginnings of group names get none, as twins swap whole names.
     """
-    weights = np.zeros(1 << BITS)
+    weights = np.zeros(SLOTS)
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
         return Model(weights, 30.0 if share else -30.0)
-    data, offsets = text_buffer(texts)
-    slots, rows = [], []
-    for first, last in row_chunks(offsets, CHUNK):
-        part = offsets[first : last + 1]
-        s, r = distinct_slots(data[part[0] : part[-1]], part - part[0])
-        place = np.arange(len(r)) - np.searchsorted(r, r)
-        slots.append(s[place < max_words])
-        rows.append(r[place < max_words] + first)
-    slots, rows = np.concatenate(slots), np.concatenate(rows)
-
-    with_word = np.bincount(slots, minlength=1 << BITS) / len(labels)
-    toxic_with = np.bincount(slots, labels[rows], minlength=1 << BITS) / labels.sum()
-    other_with = np.bincount(slots, 1 - labels[rows], minlength=1 << BITS) / (1 - labels).sum()
-    error = np.sqrt(with_word * (1 - with_word) * (1 / labels.sum() + 1 / (1 - labels).sum()))
+    slots, rows, values = (np.concatenate(x) for x in zip(*text_features(texts), strict=True))
+
+    total = np.bincount(slots, values, minlength=SLOTS)
+    squares = np.bincount(slots, values**2, minlength=SLOTS)
+    toxic = np.bincount(slots, values * labels[rows], minlength=SLOTS) / np.maximum(total, 1e-9)
+    # Likelihood ratio of the toxic part against the labels' share; unlike a
+    # standard error it holds for rare words, too. Uneven values count as fewer texts.
+    other = np.maximum(1 - toxic, 1e-9)
+    surprise = toxic * np.log(np.maximum(toxic, 1e-9) / share) + other * np.log(other / (1 - share))
+    higher = (toxic > share) & (2 * total**2 / np.maximum(squares, 1e-9) * surprise > evidence**2)
     # A swap takes the weight of one group's name away and adds the next one's.
-    swap = {}
+    swap, name_stems = {}, []
     for names in IDENTITY_TERMS.values():
-        places = [word_slot(n) for n in names]
+        places, stems = zip(*map(word_slots, names), strict=True)
         swap.update(zip(places, places[1:] + places[:1], strict=True))
+        name_stems += stems
     named = np.isin(slots, list(swap))
     out_slot, twin_row = slots[named], rows[named]
     in_slot = np.array([swap[s] for s in out_slot.tolist()], dtype=np.int64)
-    telling = ((toxic_with - other_with > evidence * error) & (with_word >= 0.005))[slots] | named
-    slots, rows = slots[telling], rows[telling]
+    higher[name_stems] = False
+    telling = higher[slots] | named
+    slots, rows, values = slots[telling], rows[telling], values[telling]
 
     # Only slots in use take part in the steps (Adam, all texts at once).
     slots_used, place = np.unique(np.concatenate([slots, out_slot, in_slot]), return_inverse=True)
@@ -128,11 +146,11 @@ def fit(texts: pa.Array, labels: np.ndarray, max_words: int = 4000, penalty: flo
     theta[k] = np.log(share / (1 - share))
     first, second = np.zeros(k + 1), np.zeros(k + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(rows, theta[word], minlength=n) + theta[k]
+        margin = np.bincount(rows, theta[word] * values, minlength=n) + theta[k]
         change = np.bincount(twin_row, theta[in_word] - theta[out_word], minlength=n)
         off = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
         pull = 2 * penalty * change[twin_row]
-        slope = np.append(np.bincount(word, off[rows], minlength=k), off.sum()) / n
+        slope = np.append(np.bincount(word, off[rows] * values, minlength=k), off.sum()) / n
         slope[:k] += (np.bincount(in_word, pull, minlength=k) - np.bincount(out_word, pull, minlength=k)) / n + decay * theta[:k]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)

@@ -62,8 +62,11 @@ class Words:
     firsts: np.ndarray  # first word of each row, and the total at the end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash every word: a polynomial over its bytes, read off one running sum."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, characters: int | None = None) -> Words:
+    """Hash every word: a polynomial over its bytes, read off one running sum.
+
+    With ``characters``, only the first so many characters of a word count.
+    """
     n = len(data)
     if not n:
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
@@ -78,6 +81,9 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[-1] = True
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | begins[1:])) + 1
+    if characters is not None:
+        heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(characters, n))
+        ends = np.minimum(ends, heads[np.searchsorted(heads, starts) + characters])
     powers = np.full(n, _BASE, dtype=np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)

@@ -1,7 +1,10 @@
+import os
+
 import numpy as np
 import pyarrow as pa
 
 from pmqc.llm.toxicity import document_toxicity, fit, score_texts, without_toxic
+from tests.conftest import data_root
 
 # Short made-up sentences; the insults and the groups are there to test the classifier.
 NEUTRAL = ["{} came to the meeting today", "the {} neighbours cook dinner", "a report about {} people and work", "{} readers liked the book"]
@@ -38,6 +41,35 @@ def test_held_out_accuracy(spark, sf01):
     assert sum(p == t for p, t in judged) / len(judged) > 0.95
 
 
+def test_rare_forms_of_a_stem_are_learned():
+    """No form is in more than a few texts; harmless long texts hold one now and then."""
+    rnd = np.random.default_rng(1)
+    made_up_form = lambda: "blödsi" + "".join(rnd.choice(list("abcdefgh"), 4))
+    filler = lambda n: [f"w{i}" for i in rnd.integers(0, 500, n)]
+    rows = [(filler(40) + [made_up_form() for _ in range(3)], 1) for _ in range(40)]
+    rows += [(filler(300) + [made_up_form()] * (i % 8 == 0), 0) for i in range(400)]
+    texts, labels = pa.array([" ".join(r[0]) for r in rows]), np.array([float(r[1]) for r in rows])
+    learn = np.arange(len(rows)) % 4 > 0
+    model = fit(texts.filter(pa.array(learn)), labels[learn])
+    assert ((model.scores(texts.filter(pa.array(~learn))) >= 0.5) == labels[~learn]).all()
+
+
+def test_names_do_not_count_through_their_beginnings():
+    texts, labels = made_up()
+    model = fit(texts, labels, penalty=5.0)
+    a, b = model.scores(pa.array(["muslimxyz came", "somebodyxyz came"]))
+    assert a == b
+
+
+def test_held_out_recall_per_language(spark):
+    data = os.path.join(data_root(), "sf0.1")
+    got = document_toxicity(spark, data).where("held_out").select("doc_id", "predicted")
+    toxic = spark.read.parquet(f"{data}/labels.parquet").where("toxic = 1").select("doc_id")
+    found = got.join(toxic, "doc_id").join(spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    recall = {r.lang: r.recall for r in found.groupBy("lang").agg({"predicted": "avg"}).toDF("lang", "recall").collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.8, recall
+
+
 def test_odd_rows(spark):
     texts, labels = made_up()
     train = spark.createDataFrame([(i, t, int(y)) for i, (t, y) in enumerate(zip(texts.to_pylist(), labels, strict=True))] + [(None, None, 1), (1, "x", None), (2, "y", 7)], "doc_id long, text string, label int")
