@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmqc.llm.tables import read_table
-from pmqc.llm.words import Words, hash_words, row_chunks, text_buffer
+from pmqc.llm.words import PUNCTUATION, Words, hash_words, row_chunks, text_buffer
 
 CHUNK = 1 << 20
 BITS = 18
@@ -93,10 +93,6 @@ def distinct_slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys & ((1 << BITS) - 1), keys >> BITS, counts
 
 
-PUNCTUATION = np.zeros(256, dtype=bool)
-PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
-
-
 def word_slots(word: str) -> tuple[int, int]:
     """The slots of a word and of its beginning."""
     slots, _, _ = next(text_features(pa.array([word])))

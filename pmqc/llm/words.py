@@ -15,6 +15,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -62,10 +64,12 @@ class Words:
     firsts: np.ndarray  # first word of each row, and the total at the end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, characters: int | None = None) -> Words:
+def hash_words(data: np.ndarray, offsets: np.ndarray, characters: int | None = None, bare: bool = False) -> Words:
     """Hash every word: a polynomial over its bytes, read off one running sum.
 
-    With ``characters``, only the first so many characters of a word count.
+    With ``characters``, only the first so many characters of a word count. With
+    ``bare``, punctuation at the edges of words is left out, typographic quotes and
+    dashes included, and a word of nothing else is none.
     """
     n = len(data)
     if not n:
@@ -81,6 +85,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, characters: int | None = N
     after[-1] = True
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | begins[1:])) + 1
+    if bare:
+        outer = space | PUNCTUATION[data]
+        marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+        outer[(marks[:, None] + np.arange(3)).ravel()] = True
+        inner = np.flatnonzero(~outer)
+        low, high = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+        low, high = low[low < high], high[low < high]
+        starts, ends = inner[low], inner[high - 1] + 1
     if characters is not None:
         heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(characters, n))
         ends = np.minimum(ends, heads[np.searchsorted(heads, starts) + characters])
