@@ -12,8 +12,9 @@ hold the same stems now and then.
 
 How it scales
   * Fitting uses at most ``max_texts`` labelled texts, the ones with the lowest
-    hash of their id. That bound holds for any corpus, so the model fits on one
-    machine.
+    hash of id and text, each as a whole. Spark adds up their words; only labels,
+    sums by word and the telling words of each text go to the driver.
+  * The sample is drawn from ids and hashes, so no other text is shuffled.
   * Scoring reads every whole text once, in vectorised batches, without a
     shuffle.
 
@@ -32,15 +33,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pmqc.llm.tables import read_table
+from pmqc.llm.tables import read_table, saved
 from pmqc.llm.words import PUNCTUATION, Words, hash_words, row_chunks, text_buffer
 
 CHUNK = 1 << 20
 BITS = 18
 SLOTS = 2 << BITS  # words, then word beginnings
+MAX_TEXTS = 4000
 STEM = 5  # characters of a word beginning
 
 # Names of social groups that can stand for each other in a sentence.
@@ -99,7 +102,7 @@ def word_slots(word: str) -> tuple[int, int]:
     return int(slots[0]), int(slots[1])
 
 
-def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1.0, evidence: float = 6.0, decay: float = 1e-5, steps: int = 1500) -> Model:
+def fit(texts: pa.Array, labels: np.ndarray, evidence: float = 6.0, **options) -> Model:
     """Fit by gradient descent on loss + penalty * (log-odds - twin's log-odds)^2.
 
     Besides group names, only words and word beginnings get a weight that are more
@@ -107,32 +110,70 @@ def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1.0, evidence: flo
     Chance words would add up in long texts, and a text without any telling word
     is a harmless one. Beginnings of group names get none, as twins swap whole names.
     """
-    weights = np.zeros(SLOTS)
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
-        return Model(weights, 30.0 if share else -30.0)
-    slots, rows, values = (np.concatenate(x) for x in zip(*text_features(texts), strict=True))
+        return constant(share)
+    wanted = telling_slots(slot_sums(texts, labels), share, evidence)
+    return descend(*telling_features(texts, wanted), labels, **options)
+
+
+def constant(share: float) -> Model:
+    return Model(np.zeros(SLOTS), 30.0 if share else -30.0)
+
+
+def group_names() -> tuple[dict[int, int], list[int]]:
+    """The slot of each group's name with that of the next one, and the slots of their beginnings."""
+    swap, name_stems = {}, []
+    for names in IDENTITY_TERMS.values():
+        places, stems = zip(*map(word_slots, names), strict=True)
+        swap.update(zip(places, places[1:] + places[:1], strict=True))
+        name_stems += stems
+    return swap, name_stems
 
-    total = np.bincount(slots, values, minlength=SLOTS)
-    squares = np.bincount(slots, values**2, minlength=SLOTS)
-    toxic = np.bincount(slots, values * labels[rows], minlength=SLOTS) / np.maximum(total, 1e-9)
+
+def slot_sums(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """For each slot the sum of its values, of their squares, and of those in toxic texts."""
+    sums = np.zeros((3, SLOTS))
+    for slots, rows, values in text_features(texts):
+        for line, x in zip(sums, (values, values**2, values * labels[rows]), strict=True):
+            line += np.bincount(slots, x, minlength=SLOTS)
+    return sums
+
+
+def telling_slots(sums: np.ndarray, share: float, evidence: float) -> np.ndarray:
+    """The slots that get a weight, where ``share`` of the texts are toxic."""
+    total, squares, toxic = sums
+    toxic = toxic / np.maximum(total, 1e-9)
     # Likelihood ratio of the toxic part against the labels' share; unlike a
     # standard error it holds for rare words, too. Uneven values count as fewer texts.
     other = np.maximum(1 - toxic, 1e-9)
     surprise = toxic * np.log(np.maximum(toxic, 1e-9) / share) + other * np.log(other / (1 - share))
     higher = (toxic > share) & (2 * total**2 / np.maximum(squares, 1e-9) * surprise > evidence**2)
+    swap, name_stems = group_names()
+    higher[name_stems] = False
+    higher[list(swap)] = True
+    return np.flatnonzero(higher)
+
+
+def telling_features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``wanted`` ones of the texts' features, ordered by row."""
+    found = [np.zeros((3, 0))]
+    for part in text_features(texts):
+        found.append(np.stack(part)[:, np.isin(part[0], wanted)])
+    slots, rows, values = np.concatenate(found, axis=1)
+    order = np.argsort(rows, kind="stable")
+    return slots[order].astype(np.int64), rows[order].astype(np.int64), values[order]
+
+
+def descend(slots: np.ndarray, rows: np.ndarray, values: np.ndarray, labels: np.ndarray, penalty: float = 1.0, decay: float = 1e-5, steps: int = 1500) -> Model:
+    """The weights of the given features, by gradient descent."""
+    share = float(labels.mean())
+    weights = np.zeros(SLOTS)
     # A swap takes the weight of one group's name away and adds the next one's.
-    swap, name_stems = {}, []
-    for names in IDENTITY_TERMS.values():
-        places, stems = zip(*map(word_slots, names), strict=True)
-        swap.update(zip(places, places[1:] + places[:1], strict=True))
-        name_stems += stems
+    swap, _ = group_names()
     named = np.isin(slots, list(swap))
     out_slot, twin_row = slots[named], rows[named]
     in_slot = np.array([swap[s] for s in out_slot.tolist()], dtype=np.int64)
-    higher[name_stems] = False
-    telling = higher[slots] | named
-    slots, rows, values = slots[telling], rows[telling], values[telling]
 
     # Only slots in use take part in the steps (Adam, all texts at once).
     slots_used, place = np.unique(np.concatenate([slots, out_slot, in_slot]), return_inverse=True)
@@ -154,19 +195,41 @@ def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1.0, evidence: flo
     return Model(weights, float(theta[k]))
 
 
-def train(labelled: DataFrame, max_texts: int = 4000, max_chars: int = 20_000, **options) -> Model:
-    """Fit on a bounded sample of (doc_id, text, label): the lowest hashes of the id.
+def train(labelled: DataFrame, max_texts: int = MAX_TEXTS, evidence: float = 6.0, **options) -> Model:
+    """``fit`` on whole texts of (doc_id, text, label): at most ``max_texts``, by the lowest hashes."""
+    usable = labelled.where(F.col("label").isin(0, 1) & F.col("text").rlike("\\S"))
+    sample = saved(usable.orderBy(turn()).limit(max_texts).select("text", F.col("label").cast("double").alias("label")), "toxicity-sample")
+    labels = sample.select("label").toArrow().column("label").to_numpy()
+    share = float(labels.mean()) if len(labels) else 0.0
+    if share in (0.0, 1.0):
+        return constant(share)
 
-    A text counts with at most ``max_chars`` characters here; scoring never cuts.
-    """
-    sample = (
-        labelled.where(F.col("label").isin(0, 1) & F.col("text").rlike("\\S"))
-        .select(F.substring("text", 1, max_chars).alias("text"), F.col("label").cast("double").alias("label"), F.xxhash64("doc_id", "text").alias("turn"))
-        .orderBy("turn")
-        .limit(max_texts)
-        .toArrow()
-    )
-    return fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy(), **options)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((slot_sums(b.column(0), b.column(1).to_numpy()) for b in batches), np.zeros((3, SLOTS)))
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *sums[:, used])], names=["slot", "total", "squares", "toxic"])
+
+    parts = sample.mapInArrow(add_up, "slot long, total double, squares double, toxic double").toArrow()
+    slots = parts.column("slot").to_numpy()
+    sums = np.stack([np.bincount(slots, parts.column(c).to_numpy(), minlength=SLOTS) for c in ("total", "squares", "toxic")])
+    wanted = telling_slots(sums, share, evidence)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, rows, values = telling_features(batch.column(0), wanted)
+            ends = pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (slots, values)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), *lists], names=["label", "slots", "values"])
+
+    picked = sample.mapInArrow(pick, "label double, slots array<long>, values array<double>").toArrow().combine_chunks()
+    slots, values = (pc.list_flatten(picked.column(c)).to_numpy() for c in ("slots", "values"))
+    rows = np.repeat(np.arange(len(picked)), pc.list_value_length(picked.column("slots")).to_numpy())
+    return descend(slots, rows, values, picked.column("label").to_numpy(), **options)
+
+
+def turn():
+    """Texts are sampled in this order."""
+    return F.xxhash64("doc_id", "text")
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -182,10 +245,15 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
     return docs.mapInArrow(score, schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, label) of the documents to learn from: one in five ids is held out."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """(doc_id, text, label) of the documents to learn from: one in five ids is held out.
+
+    They are chosen by id and hash, and only then are their texts fetched.
+    """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").where(~held_out())
+    usable = docs.where(~held_out() & F.col("text").rlike("\\S")).select("doc_id", "text", turn().alias("_turn"))
+    chosen = usable.drop("text").join(known, "doc_id").orderBy("_turn").limit(max_texts).distinct()
+    return usable.join(F.broadcast(chosen), ["doc_id", "_turn"]).select("doc_id", "text", "label")
 
 
 def held_out():

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from pmqc.llm.toxicity import document_toxicity, fit, score_texts, without_toxic
+from pmqc.llm.toxicity import document_toxicity, fit, score_texts, train, without_toxic
 from tests.conftest import data_root
 
 # Short made-up sentences; the insults and the groups are there to test the classifier.
@@ -61,6 +61,15 @@ def test_names_do_not_count_through_their_beginnings():
     assert a == b
 
 
+def test_late_passages_are_learned(spark):
+    """Made-up texts that turn rude only after 25,000 characters."""
+    polite = "the book came to the meeting today " * 750
+    rows = [(i, polite + ("you glorbish fool" if i % 4 == 0 else "with a report"), int(i % 4 == 0)) for i in range(120)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    rude, kind = model.scores(pa.array(["you glorbish fool", "with a report"]))
+    assert rude > 0.5 > kind
+
+
 def test_held_out_recall_per_language(spark):
     data = os.path.join(data_root(), "sf0.1")
     got = document_toxicity(spark, data).where("held_out").select("doc_id", "predicted")
@@ -72,11 +81,11 @@ def test_held_out_recall_per_language(spark):
 
 def test_odd_rows(spark):
     texts, labels = made_up()
-    train = spark.createDataFrame([(i, t, int(y)) for i, (t, y) in enumerate(zip(texts.to_pylist(), labels, strict=True))] + [(None, None, 1), (1, "x", None), (2, "y", 7)], "doc_id long, text string, label int")
+    labelled = spark.createDataFrame([(i, t, int(y)) for i, (t, y) in enumerate(zip(texts.to_pylist(), labels, strict=True))] + [(None, None, 1), (1, "x", None), (2, "y", 7)], "doc_id long, text string, label int")
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "stupid idiot clown", "c"), (4, "the book came today", "d")], "doc_id long, text string, score string")
-    kept = without_toxic(docs, train)
+    kept = without_toxic(docs, labelled)
     assert kept.columns == docs.columns and sorted(r.score for r in kept.collect()) == ["a", "b", "d"]
-    assert without_toxic(docs.limit(0), train).count() == 0
-    assert without_toxic(docs, train.limit(0)).count() == 4
+    assert without_toxic(docs.limit(0), labelled).count() == 0
+    assert without_toxic(docs, labelled.limit(0)).count() == 4
     assert fit(pa.array([], pa.string()), np.zeros(0)).scores(pa.array(["x"]))[0] < 1e-9
     assert score_texts(docs, fit(texts, labels)).columns == ["doc_id", "score", "_score"]
