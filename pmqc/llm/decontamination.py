@@ -104,7 +104,8 @@ def passage_matches(docs: DataFrame, items: DataFrame, window: int = 13, near: f
 
     An exact match is an unbroken run that holds a whole passage. A proximity
     match, asked for by ``near``, has at least that share of the passage's words
-    in place around the anchor, with others between them.
+    at their own distance from the anchor. So it allows for replaced words, but not
+    for a changed anchor, and words beyond an added or dropped one don't count.
     """
     found = saved(anchors(docs, items, window, near is not None), "anchors")
     index = saved(postings(docs, found.select("term").distinct(), window), "postings")
