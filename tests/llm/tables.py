@@ -1,6 +1,7 @@
 """Small helpers for the tests of the corpus operators."""
 
 import os
+import tempfile
 
 import duckdb
 
@@ -15,3 +16,11 @@ def rows_by_sql(data_dir, sql):
 
 def plain(rows):
     return sorted((tuple(r) for r in rows), key=repr)
+
+
+def write_tables(**tables):
+    """Write tables into a new folder, which a job can take as its input."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
