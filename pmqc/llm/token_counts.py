@@ -27,7 +27,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -52,11 +53,26 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_NAMES = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 CHUNK = 1 << 20
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 LONG_WORD = 64
 HEAD = 6
 
 
+class Remembered(dict):
+    """The results of a function, forgotten all at once when there are too many."""
+
+    def __init__(self, work: Callable):
+        self.work = work
+
+    def __missing__(self, key):
+        found = self.work(key)
+        if len(key) <= LONG_WORD:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class PrefixCounter:
     """Token counts of all prefixes, for one byte-level BPE tokenizer."""
 
@@ -70,65 +86,58 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_str(definition)
         self.library_split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
-        self.vocabulary = {token: i for i, token in enumerate(plan["model"]["vocab"], 1)}
-        self.longest = max(map(len, self.vocabulary))
+        byte_of = {name: b for b, name in BYTE_NAMES.items()}
+        self.vocabulary = {bytes(byte_of[ord(c)] for c in token): i for i, token in enumerate(plan["model"]["vocab"], 1)}
         added = sorted((regex.escape(t["content"]) for t in plan["added_tokens"]), key=len, reverse=True)
         self.added = regex.compile("|".join(added)) if added else None
-        self.words: dict[str, bytes] = {}
-        self.heads: dict[str, tuple[list[int], list[int], list[int]]] = {}
+        self.words = Remembered(self._word)
+        self.heads = Remembered(self._by_byte)
         self.pairs: dict[int, bool] = {}
 
-    def _follows(self, last: str, token: str, pair: int) -> bool:
+    def _follows(self, last: bytes, token: bytes, pair: int) -> bool:
         """Whether the merges leave these two tokens side by side."""
         if len(self.pairs) >= 2 * REMEMBERED:
             self.pairs.clear()
+        last, token = (t.decode("latin-1").translate(BYTE_NAMES) for t in (last, token))
         wanted = [last, token] if last else [token]
         found = self.pairs[pair] = [t.value for t in self.merge(last + token)] == wanted
         return found
 
-    def _by_byte(self, name: str) -> tuple[list[int], list[int], list[int]]:
-        """For each prefix of a word, given as names of its bytes: where its last
-        token starts, that token's number, and the count of tokens."""
-        number, known, longest = self.vocabulary.get, self.pairs.get, self.longest
-        if len(name) <= HEAD:
+    def _by_byte(self, word: bytes) -> tuple[list[int], list[int], list[int]]:
+        """For each prefix of a word: where its last token starts, that token's
+        number, and the count of tokens."""
+        number, known = self.vocabulary.get, self.pairs.get
+        if len(word) <= HEAD:
             starts, lasts, counts = [0], [0], [0]
         else:  # many words begin alike
-            head = self.heads.get(name[:HEAD])
-            if head is None:
-                if len(self.heads) >= REMEMBERED:
-                    self.heads.clear()
-                head = self.heads[name[:HEAD]] = self._by_byte(name[:HEAD])
-            starts, lasts, counts = map(list.copy, head)
-        for end in range(len(starts), len(name) + 1):
+            starts, lasts, counts = map(list.copy, self.heads[word[:HEAD]])
+        for end in range(len(starts), len(word) + 1):
             # Just one start is right. Mostly the token before grows or a new one begins.
-            for start in (starts[-1], *range(end - 1, max(end - longest, 0) - 1, -1)):
-                token = number(name[start:end])
+            start, other = starts[-1], end
+            while True:
+                token = number(word[start:end])
                 if token is not None:
                     pair = lasts[start] << 32 | token
                     follows = known(pair)
                     if follows is None:
-                        follows = self._follows(name[starts[start] : start], name[start:end], pair)
+                        follows = self._follows(word[starts[start] : start], word[start:end], pair)
                     if follows:
-                        starts.append(start)
-                        lasts.append(token)
-                        counts.append(counts[start] + 1)
                         break
+                start = other = other - 1
+            starts.append(start)
+            lasts.append(token)
+            counts.append(counts[start] + 1)
         return starts, lasts, counts
 
-    def word(self, text: str) -> bytes:
+    def _word(self, text: str) -> bytes:
         """Counts (int32) of the prefixes of one word that end with a character."""
         raw = text.encode()
-        _, _, counts = self._by_byte(raw.decode("latin-1").translate(BYTE_NAMES))
+        counts = self._by_byte(raw)[2]
         if len(raw) != len(text):
             counts = [counts[0], *(c for c, b in zip(counts[1:], [*raw[1:], 0], strict=True) if b & 0xC0 != 0x80)]
-        if len(text) == 3 and text in ("'re", "'ve", "'ll"):  # half of it is no such ending yet, but two words
+        if text in ("'re", "'ve", "'ll"):  # half of it is no such ending yet, but two words
             counts[2] = 2
-        out = np.array(counts[1:], dtype=np.int32).tobytes()
-        if len(text) <= LONG_WORD:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            self.words[text] = out
-        return out
+        return array("i", counts[1:]).tobytes()
 
     def _plain(self, text: str) -> np.ndarray:
         """Counts of all prefixes of a text without added tokens, the empty one included."""
@@ -136,17 +145,14 @@ class PrefixCounter:
             words = WORD.findall(text)
         else:
             words = [text[a:b] for _, (a, b) in self.library_split(text)]
-        counts = list(map(self.words.get, words))
-        if None in counts:
-            counts = [self.words.get(w) or self.word(w) for w in words]
-        inner = np.frombuffer(b"".join(counts), dtype=np.int32)
+        inner = np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32)
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         totals = inner[np.cumsum(sizes) - 1]
         out = np.zeros(len(text) + 1, dtype=np.int32)
         out[1:] = inner + np.repeat(np.cumsum(totals) - totals, sizes)
         # White space is one word as long as nothing follows it.
         for spaces in SPACES_BEFORE_WORD.finditer(text):
-            out[spaces.end()] = out[spaces.start()] + np.frombuffer(self.word(spaces[0]), dtype=np.int32)[-1]
+            out[spaces.end()] = out[spaces.start()] + np.frombuffer(self.words[spaces[0]], dtype=np.int32)[-1]
         return out
 
     def prefixes(self, text: str) -> np.ndarray:
