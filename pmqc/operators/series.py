@@ -60,6 +60,25 @@ def valid_observations(readings, station_list, start=None, end=None) -> DataFram
     return kept_readings(readings, station_list, start, end, parameter_ids=catalog.CATALOG_IDS)
 
 
+def reporting_stations(readings: DataFrame, months: list[str]) -> DataFrame:
+    """(month, stationcode) of the stations with any reading in these months (YYYYMM),
+    whatever its quality code, parameter or minute."""
+    return (
+        readings.where(F.col("value").isNotNull())
+        .select(F.date_format("lst", "yyyyMM").alias("month"), station_code("stationcode").alias("stationcode"))
+        .where(F.col("month").isin(months) & F.col("stationcode").isNotNull())
+        .distinct()
+    )
+
+
+def station_positions(station_list: DataFrame, site_positions: DataFrame) -> DataFrame:
+    """(stationcode, longitude, latitude): as listed if both coordinates are, else as surveyed."""
+    listed = station_list.where("longitude is not null and latitude is not null").withColumn("rank", F.lit(1))
+    both = listed.unionByName(site_positions.withColumn("rank", F.lit(2)))
+    place = F.min(F.struct("rank", "longitude", "latitude"))
+    return both.groupBy("stationcode").agg(place.alias("p")).select("stationcode", "p.longitude", "p.latitude")
+
+
 def instrument_max(valid: DataFrame) -> DataFrame:
     """One value per (station, hour, parameter): the maximum over instruments,
     with the number of readings it came from. A zero maximum stays 0."""

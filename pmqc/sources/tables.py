@@ -8,6 +8,9 @@ files infer, and let Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,6 +77,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself. A file stream takes a folder
+    or a pattern, so this lets it read a table that is one file as well."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession, tasks: int = 16) -> Iterator[None]:
+    """List files in a few tasks while a reader is set up inside this block.
+
+    By default every folder gets a task of its own, which takes much longer than
+    the listing where a year has thousands of small folders."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), tasks)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

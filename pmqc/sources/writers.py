@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pmqc import catalog
 from pmqc.functions.expressions import decode_missing, encode_missing, format_series_hour, ntz_literal, parse_series_hour
 from pmqc.session import ensure_checkpoint_dir
+from pmqc.sources.tables import few_listing_tasks
 
 # A separator that never occurs in the data, so a pre-assembled line is
 # written verbatim as the single CSV field of its row.
@@ -34,6 +35,10 @@ def _field(c: str):
     return encode_missing(F.col(c)).cast("string")
 
 
+def _line(key, *rest):
+    return F.when(key.isNotNull(), F.concat_ws(",", key, *rest)).otherwise("")
+
+
 def _write_lines(lines: DataFrame, partition: str, header: str | None, out_dir: str) -> None:
     # An explicit partition count keeps the write at one task per shuffle
     # partition (each writing many folders), not one task per folder.
@@ -47,6 +52,7 @@ def _write_lines(lines: DataFrame, partition: str, header: str | None, out_dir:
         .option("sep", _LINE_SEP)
         .option("quote", "")
         .option("escapeQuotes", "false")
+        .option("emptyValue", "")
         .partitionBy(partition)
     )
     if header is not None:
@@ -60,8 +66,9 @@ SNAPSHOT_HEADER = ",".join(["stationcode", "longitude", "latitude"] + [catalog.C
 
 def write_hourly_snapshots(snapshot: DataFrame, out_dir: str) -> None:
     """One headed CSV folder per hour (``hour=YYYYMMDDHH``), one line per
-    station, NULL written as -999.0."""
-    line = F.concat_ws(",", F.col("stationcode").cast("string"), *[_field(c) for c in SNAPSHOT_COLUMNS[1:]])
+    station, NULL written as -999.0. A row without a station gives a blank line,
+    which readers skip: so an hour that lost its stations is replaced too."""
+    line = _line(F.col("stationcode").cast("string"), *[_field(c) for c in SNAPSHOT_COLUMNS[1:]])
     lines = snapshot.select(
         F.date_format("time", "yyyyMMddHH").alias("hour"), F.col("stationcode").alias("_order"), line.alias(SNAPSHOT_HEADER)
     )
@@ -73,7 +80,8 @@ def read_hourly_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     fields = [T.StructField("stationcode", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in SNAPSHOT_COLUMNS[1:]
     ] + [T.StructField("hour", T.StringType())]
-    df = spark.read.schema(T.StructType(fields)).option("header", "true").csv(out_dir)
+    with few_listing_tasks(spark):
+        df = spark.read.schema(T.StructType(fields)).option("header", "true").csv(out_dir)
     return df.select(
         "stationcode", F.to_timestamp_ntz(F.col("hour"), F.lit("yyyyMMddHH")).alias("time"),
         *[decode_missing(c).alias(c) for c in SNAPSHOT_COLUMNS[1:]],
@@ -86,10 +94,9 @@ SERIES_COLUMNS = ["time", "stationcode", "longitude", "latitude", *catalog.SPECI
 def write_station_series(series: DataFrame, out_dir: str, header: bool = False) -> None:
     """One time-ordered, headerless (optionally headed) CSV folder per
     station (``station=<code>``): time as ``YYYY-MM-DD:HH``, the code,
-    coordinates and the 41 species, -999.0 for missing values."""
-    line = F.concat_ws(
-        ",", format_series_hour("time"), F.col("stationcode").cast("string"), *[_field(c) for c in SERIES_COLUMNS[2:]]
-    )
+    coordinates and the 41 species, -999.0 for missing values. A row without a
+    time gives a blank line, as in ``write_hourly_snapshots``."""
+    line = _line(format_series_hour("time"), F.col("stationcode").cast("string"), *[_field(c) for c in SERIES_COLUMNS[2:]])
     # The optional header keeps the historical first label "dateime".
     head = ",".join(["dateime"] + catalog.SERIES_FILE_LABELS[1:])
     lines = series.select(F.col("stationcode").cast("string").alias("station"), F.col("time").alias("_order"),
@@ -121,7 +128,8 @@ def read_station_series(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read series folders written by ``write_station_series`` without a header."""
     fields = [T.StructField("hour", T.StringType()), T.StructField("stationcode", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in SERIES_COLUMNS[2:]]
-    df = spark.read.schema(T.StructType(fields)).csv(f"{out_dir.rstrip('/')}/station=*")
+    with few_listing_tasks(spark):
+        df = spark.read.schema(T.StructType(fields)).csv(f"{out_dir.rstrip('/')}/station=*")
     return df.select("stationcode", parse_series_hour("hour").alias("time"), *[decode_missing(c).alias(c) for c in SERIES_COLUMNS[2:]])
 
 

@@ -29,7 +29,7 @@ from pmqc import catalog
 from pmqc.functions.expressions import round_half_even
 from pmqc.operators import series as ops
 from pmqc.sources import writers
-from pmqc.sources.tables import READINGS_SCHEMA
+from pmqc.sources.tables import READINGS_SCHEMA, read_station_list, stream_path, table_path
 
 
 def _hour_key(c="time"):
@@ -108,11 +108,10 @@ def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, work_dir: st
     everything landed is processed, and return the resulting snapshot rows
     of every hour with a kept catalog reading."""
     from pmqc.session import shared_output_dir
-    from pmqc.sources.tables import read_station_list
 
     work = work_dir or shared_output_dir(spark, "snapshot-ingest")
     stations = read_station_list(spark, data_dir)
-    q = start_snapshot_ingest(spark, f"{data_dir}/readings.parquet", stations, f"{work}/snapshots", f"{work}/state",
+    q = start_snapshot_ingest(spark, stream_path(table_path(data_dir, "readings")), stations, f"{work}/snapshots", f"{work}/state",
                               f"{work}/checkpoint")
     q.awaitTermination()
     return current_snapshot(spark, f"{work}/state", stations)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pmqc import catalog
 from pmqc.sources import text_files, writers
-from pmqc.sources.tables import TEXT_LINES_SCHEMA
+from pmqc.sources.tables import TEXT_LINES_SCHEMA, stream_path, table_path
 
 VALUE_COLUMNS = ["longitude", "latitude", *catalog.SPECIES_COLUMNS]
 STATE_SCHEMA = (
@@ -94,7 +94,7 @@ def hour_file_stream_regroup(spark: SparkSession, data_dir: str, work_dir: str |
     from pmqc.session import shared_output_dir
 
     work = work_dir or shared_output_dir(spark, "stream-regroup")
-    q = start_stream_regroup(spark, f"{data_dir}/hour_files.parquet", f"{work}/series", f"{work}/state", f"{work}/checkpoint")
+    q = start_stream_regroup(spark, stream_path(table_path(data_dir, "hour_files")), f"{work}/series", f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return current_series(spark, f"{work}/state")
 

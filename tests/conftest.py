@@ -4,7 +4,7 @@ import pytest
 
 from pmqc.session import build_session
 
-TABLES = ["readings", "parameter_info", "qc_codes", "sites", "station_list", "site_register", "hour_files",
+TABLES = ["readings", "parameter_info", "qc_codes", "sites", "station_list", "site_positions", "site_register", "hour_files",
           "station_files", "documents", "embeddings"]
 
 

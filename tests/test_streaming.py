@@ -55,6 +55,17 @@ def _expected(spark, readings, stations):
     return rows.join(hours, "time", "left_semi").select(*rows.columns)
 
 
+def test_tables_stored_as_one_file(spark, sf001):
+    assert os.path.isfile(os.path.join(sf001, "hour_files.parquet"))
+    assert_same(regroup.hour_file_stream_regroup(spark, sf001), files.STATION_SERIES_REGROUP_SQL, sf001, key=["stationcode", "time"])
+    folder, day = tempfile.mkdtemp(prefix="one-file-"), read_readings(spark, sf001).where("lst < timestamp_ntz'2023-01-07 00:00:00'")
+    day.toPandas().astype({"parameterid": "int32", "qccode": "Int32"}).to_parquet(f"{folder}/readings.parquet", coerce_timestamps="us")
+    stations = read_station_list(spark, sf001)
+    stations.toPandas().to_parquet(f"{folder}/station_list.parquet")
+    got, want = ingest.incremental_snapshot_ingest(spark, folder), _expected(spark, day, stations)
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
+
+
 def test_stream_regroup_with_repeats_equals_batch_job(spark, sf01):
     land = tempfile.mkdtemp(prefix="landing-")
     work = tempfile.mkdtemp(prefix="regroup-")
