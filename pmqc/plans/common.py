@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pmqc import catalog
 from pmqc.operators import series as ops
+from pmqc.sources import series_table
 from pmqc.sources.tables import read_readings, read_station_list, read_table
 
 
@@ -36,9 +37,14 @@ def series(spark: SparkSession, data_dir: str, species=None, micrograms: bool =
            end=None) -> DataFrame:
     """S: one row per (stationcode, time) with the chosen species columns.
 
-    ``micrograms`` converts the element columns to ug/m3.
+    ``micrograms`` converts the element columns to ug/m3. Where the session names a
+    kept series table (see ``pmqc.sources.series_table``), S is read from it.
     """
-    s = ops.wide_species(kept(spark, data_dir, start, end), species)
+    stored = spark.conf.get(series_table.SETTING, None)
+    if stored:
+        s = series_table.read_series_table(spark, stored, species, start, end)
+    else:
+        s = ops.wide_species(kept(spark, data_dir, start, end), species)
     return ops.to_micrograms(s) if micrograms else s
 
 
