@@ -1,26 +1,25 @@
 """Keep hourly snapshots current as readings land (Structured Streaming).
 
-Readings files landing in a folder are read as a file stream. Each
-micro-batch (``foreachBatch``):
-
-1. keeps the usable catalog readings of listed stations and reduces them to
-   the maximum per (station, hour, parameter);
-2. appends those maxima to a state table partitioned by (hour, epoch).
-   A batch that is replayed after a failure overwrites exactly its own
-   (hour, epoch) partitions, and a maximum is unchanged by repeats, so a
-   restart neither loses nor double-counts readings;
-3. rebuilds the snapshot of every hour the batch touched from all state of
-   those hours (partition-pruned) and overwrites those hours' folders
-   completely (dynamic partition overwrite).
-
-A late reading therefore updates its hour, and the final snapshots do not
-depend on how the input was cut into batches. The streaming checkpoint
-records which files were processed, so a restarted query resumes after
-them.
+Readings files landing in a folder are read as a file stream. The series is a
+streaming aggregation: Spark's state store holds the maximum of each parameter per
+station and hour, so the state grows with the station-hours, not with the batches, and
+a late or repeated reading meets its own maximum whenever it comes.
+
+Each micro-batch hands on the station-hours it touched (``foreachBatch``). Those that
+really changed are merged into the kept rows, a table by day, and the folders of
+their hours are rewritten completely. The merged days are written aside first. If a
+run is cut while it replaces days or hours, the replayed batch takes them from there.
+
+The final snapshots do not depend on how the input was cut into batches. The
+streaming checkpoint records which files were processed, so a restarted query resumes
+after them. For large networks choose the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which does not need to hold all
+station-hours in memory.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,49 +30,55 @@ from pmqc.operators import series as ops
 from pmqc.sources import writers
 from pmqc.sources.tables import READINGS_SCHEMA, read_station_list, stream_path, table_path
 
+KEY = ["stationcode", "time"]
+ROWS_SCHEMA = "stationcode bigint, time timestamp_ntz, " + ", ".join(f"{c} double" for c in catalog.SPECIES_COLUMNS) + ", day string"
 
-def _hour_key(c="time"):
-    return F.date_format(c, "yyyyMMddHH")
 
-
-def snapshot_from_maxima(maxima: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Snapshot rows for ``hours`` (one column ``time``) from per-(station,
-    hour, parameter) maxima: every listed station at each hour, with
-    coordinates rounded half to even and the species of that hour."""
-    wide = ops.wide_species(maxima.select("stationcode", "time", "parameterid", "value"))
+def snapshot_of_hours(rows: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Snapshot rows for ``hours`` (one column ``time``): every listed station at each
+    hour, with coordinates rounded half to even and the species of that hour."""
     grid = stations.where(F.col("stationcode").isNotNull()).select(
-        "stationcode",
-        round_half_even("longitude", 3).alias("longitude"),
-        round_half_even("latitude", 3).alias("latitude"),
-    ).crossJoin(hours.select("time").distinct())  # a snapshot is exactly every station at every touched hour
-    return grid.join(wide, ["stationcode", "time"], "left").select(
-        "stationcode", "time", "longitude", "latitude", *catalog.SPECIES_COLUMNS)
-
-
-STATE_SCHEMA = "stationcode bigint, time timestamp_ntz, parameterid int, value double, hour string, epoch int"
-
-
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
-
-
-def process_batch(batch: DataFrame, epoch: int, stations: DataFrame, state_dir: str, out_dir: str) -> None:
-    """One micro-batch: update the state and rewrite the touched hours."""
-    spark = batch.sparkSession
-    kept = ops.kept_readings(batch, stations, parameter_ids=catalog.CATALOG_IDS)
-    maxima = ops.instrument_max(kept).select("stationcode", "time", "parameterid", "value")
-    maxima = maxima.withColumns({"hour": _hour_key(), "epoch": F.lit(int(epoch))}).checkpoint()
-    if maxima.isEmpty():
-        return
-    (maxima.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour", "epoch").parquet(state_dir))
-    touched = maxima.select("hour").distinct()
-    low, high = touched.agg(F.min("hour"), F.max("hour")).first()
-    # The literal range prunes partition folders; the semi-join then picks the hours.
-    state = read_state(spark, state_dir).where(F.col("hour").between(low, high)).join(touched, "hour", "left_semi")
-    merged = state.groupBy("stationcode", "time", "parameterid").agg(F.max("value").alias("value"))
-    hours = maxima.select("time").distinct()
-    writers.write_hourly_snapshots(snapshot_from_maxima(merged, stations, hours), out_dir)
+        "stationcode", round_half_even("longitude", 3).alias("longitude"), round_half_even("latitude", 3).alias("latitude"),
+    ).crossJoin(hours)
+    return grid.join(rows, KEY, "left").select(*KEY, "longitude", "latitude", *catalog.SPECIES_COLUMNS)
+
+
+def read_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept station-hours with a reading."""
+    return spark.read.schema(ROWS_SCHEMA).parquet(state_dir)
+
+
+def _is_merged(spark: SparkSession, aside: str, epoch: int) -> bool:
+    """Whether an earlier attempt at this batch got as far as writing its merged days."""
+    try:
+        return not spark.read.schema("epoch bigint").parquet(f"{aside}/epoch").where(F.col("epoch") == epoch).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def process_batch(touched: DataFrame, epoch: int, stations: DataFrame, state_dir: str, out_dir: str, aside: str) -> None:
+    """Merge one micro-batch's station-hours and rewrite the hours that changed."""
+    spark = touched.sparkSession
+    # Always evaluated, also when replayed: this is what moves the state store on.
+    touched = touched.withColumn("day", F.date_format("time", "yyyyMMdd")).checkpoint()
+    if not _is_merged(spark, aside, epoch):
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        old = read_rows(spark, state_dir).where(F.col("day").isin(days))
+        new = touched.subtract(old).checkpoint()
+        if new.isEmpty():
+            return
+        changed_days = new.select("day").distinct()
+        rest = old.join(changed_days, "day", "left_semi").join(new, KEY, "left_anti")
+        merged = rest.withColumn("fresh", F.lit(False)).unionByName(new.withColumn("fresh", F.lit(True)))
+        merged.write.mode("overwrite").parquet(f"{aside}/days")
+        spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("overwrite").parquet(f"{aside}/epoch")
+    merged = spark.read.schema(f"{ROWS_SCHEMA}, fresh boolean").parquet(f"{aside}/days")
+    (merged.drop("fresh").repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(state_dir))
+    hours = merged.where("fresh").select("time").distinct()
+    writers.write_hourly_snapshots(snapshot_of_hours(merged, stations, hours), out_dir)
 
 
 def start_snapshot_ingest(spark: SparkSession, source_dir: str, stations: DataFrame, out_dir: str, state_dir: str,
@@ -81,26 +86,25 @@ def start_snapshot_ingest(spark: SparkSession, source_dir: str, stations: DataFr
                           available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream over readings files in ``source_dir``
     matching ``pattern``. ``available_now`` processes what has landed and
-    stops; otherwise it keeps running."""
+    stops; otherwise it keeps running. ``state_dir`` keeps the station-hours."""
     reader = spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    source = reader.parquet(source_dir)
     stations = stations.select("stationcode", "longitude", "latitude")
-    # The state exists from the start, so it can be read before any reading is kept.
-    spark.createDataFrame([], STATE_SCHEMA).write.mode("append").partitionBy("hour", "epoch").parquet(state_dir)
-    writer = source.writeStream.foreachBatch(
-        lambda df, epoch: process_batch(df, epoch, stations, state_dir, out_dir)
+    series = ops.wide_species(ops.valid_observations(reader.parquet(source_dir), stations))
+    # The table exists from the start, so it can be read before any reading is kept.
+    spark.createDataFrame([], ROWS_SCHEMA).write.mode("append").partitionBy("day").parquet(state_dir)
+    writer = series.writeStream.outputMode("update").foreachBatch(
+        lambda df, epoch: process_batch(df, epoch, stations, state_dir, out_dir, f"{checkpoint_dir}/merged")
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_snapshot(spark: SparkSession, state_dir: str, stations: DataFrame) -> DataFrame:
-    """The snapshot of every hour in the state, as the folders hold it."""
-    state = read_state(spark, state_dir)
-    merged = state.groupBy("stationcode", "time", "parameterid").agg(F.max("value").alias("value"))
-    return snapshot_from_maxima(merged, stations, merged.select("time").distinct())
+    """The snapshot of every hour with a kept reading, as the folders hold it."""
+    rows = read_rows(spark, state_dir)
+    return snapshot_of_hours(rows, stations, rows.select("time").distinct())
 
 
 def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -117,7 +121,6 @@ def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, work_dir: st
     return current_snapshot(spark, f"{work}/state", stations)
 
 
-
 def _ingest_sql() -> str:
     """The snapshot the stream converges to, as SQL: every listed station at
     every hour with a kept catalog reading."""

@@ -3,7 +3,9 @@ the same result as the batch jobs."""
 
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pmqc.plans import extraction, files
@@ -39,11 +41,48 @@ def test_ingest_in_batches_with_restart_equals_batch_job(spark, sf001):
     got = ingest.current_snapshot(spark, f"{work}/state", stations)
     want = _expected(spark, readings, stations)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # One row is kept for each station-hour, however many batches there were.
+    kept = ingest.read_rows(spark, f"{work}/state")
+    assert kept.count() == kept.select("stationcode", "time").distinct().count()
     # The written folders hold the same rows.
     back = writers.read_hourly_snapshots(spark, f"{work}/out")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
+def _batch(spark, *rows):
+    """(station, day, hour, pm25) as the station-hours that a micro-batch hands on."""
+    named = spark.createDataFrame([(s, datetime(2023, 1, d, h), v) for s, d, h, v in rows], "stationcode long, time timestamp_ntz, pm25 double")
+    empty = spark.createDataFrame([], ingest.ROWS_SCHEMA).drop("day")
+    return empty.unionByName(named, allowMissingColumns=True)
+
+
+def test_a_cut_batch_is_finished_when_it_is_replayed(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="ingest-")
+    stations = spark.createDataFrame([(s, 1.0, 2.0) for s in (1, 2)], "stationcode long, longitude double, latitude double")
+    spark.createDataFrame([], ingest.ROWS_SCHEMA).write.partitionBy("day").parquet(f"{work}/state")
+    run = lambda epoch, *rows: ingest.process_batch(_batch(spark, *rows), epoch, stations, f"{work}/state", f"{work}/out", f"{work}/aside")
+    rows = lambda df: {(r.stationcode, r.time.day, r.time.hour): r.pm25 for r in df.collect()}
+    run(0, (1, 1, 1, 10.0), (2, 1, 1, 20.0), (1, 2, 1, 30.0))
+    write = writers.write_hourly_snapshots
+
+    def cut(*args):
+        # The day is gone, as if the run had ended between taking away the old files and moving in the new ones.
+        os.rename(f"{work}/state/day=20230101", f"{work}/gone")
+        raise OSError("cut")
+
+    monkeypatch.setattr(writers, "write_hourly_snapshots", cut)
+    with pytest.raises(OSError, match="cut"):
+        run(1, (1, 1, 1, 11.0))
+    monkeypatch.setattr(writers, "write_hourly_snapshots", write)
+    run(1, (1, 1, 1, 11.0))
+    want = {(1, 1, 1): 11.0, (2, 1, 1): 20.0, (1, 2, 1): 30.0, (2, 2, 1): None}
+    assert rows(ingest.current_snapshot(spark, f"{work}/state", stations)) == want
+    assert rows(writers.read_hourly_snapshots(spark, f"{work}/out")) == want
+    # Readings that change nothing touch no file.
+    monkeypatch.setattr(writers, "write_hourly_snapshots", cut)
+    run(2, (1, 1, 1, 11.0), (1, 2, 1, 30.0))
+
+
 def _expected(spark, readings, stations):
     from pmqc.operators import series as ops
 
