@@ -16,6 +16,9 @@ of the dense core holds about ``k`` points. Each round is one equi-join on
 (group, cell) and a per-point top-k (Spark limits each window group to k
 rows before sorting it). Rounds are cut from lineage with ``checkpoint()``
 in the session's checkpoint folder.
+
+A grid over two of many features prunes little. With more than two features the
+points are dealt to pivots instead, see ``pivot_knn_join``.
 """
 
 from __future__ import annotations
@@ -103,6 +106,88 @@ def _cells(grid, width):
     return [F.floor(F.col(g) / width).cast("long").alias(f"_c{i}") for i, g in enumerate(grid)]
 
 
+def _without_surplus(points: DataFrame, features, k: int, group, key) -> DataFrame:
+    """Of equal reference points only the k + 1 earliest can be neighbours, as
+    ties go to the smaller key and a point skips at most itself."""
+    equal = Window.partitionBy(*group, *features).orderBy(key)
+    return points.withColumn("_same", F.row_number().over(equal)).where(F.col("_same") <= k + 1).drop("_same")
+
+
+def _distance(a, b):
+    return F.sqrt(reduce(lambda x, y: x + y, [(i - j) * (i - j) for i, j in zip(a, b, strict=True)]))
+
+
+def _compared(pairs: DataFrame, features, group, key: str, exclude_self: bool) -> DataFrame:
+    """The distance of each candidate pair."""
+    if exclude_self:
+        pairs = pairs.where(F.col("nb_key") != F.col(key))
+    return pairs.select(*group, key, "nb_key", _distance([F.col(f) for f in features], [F.col(f"_r_{f}") for f in features]).alias("distance"))
+
+
+def _best(pairs: DataFrame, k: int, group, key) -> DataFrame:
+    w = Window.partitionBy(*group, key).orderBy("distance", "nb_key")
+    return pairs.withColumn("nb_rank", F.row_number().over(w)).where(F.col("nb_rank") <= k)
+
+
+def pivot_cells(reference: DataFrame, features, group, key: str, pivots: int) -> DataFrame:
+    """Per group the array ``_pivots`` of up to ``pivots`` reference points, drawn by a
+    hash of their key, as the centres of its cells."""
+    drawn = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+    some = reference.dropDuplicates([*group, *features]).withColumn("_i", F.row_number().over(drawn)).where(F.col("_i") <= pivots)
+    return some.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_i", *features))).alias("_pivots"))
+
+
+def _pivot_pairs(queries: DataFrame, cells: DataFrame, features, group, key: str, exclude_self: bool) -> DataFrame:
+    """Candidates for queries with a cell ``_cell``, its pivot's distance ``_to_pivot`` and
+    a ``_reach``: reference points of the cell that can lie within the reach."""
+    pairs = queries.join(cells, [*group, "_cell"]).where(F.abs(F.col("_to_pivot") - F.col("_from_pivot")) <= F.col("_reach"))
+    return _compared(pairs, features, group, key, exclude_self)
+
+
+def pivot_knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("stationcode",), key: str = "time",
+                   exclude_self: bool = True, pivots: int = 48) -> DataFrame:
+    """``knn_join`` for any number of features, with the same result.
+
+    Each reference point belongs to the cell of its nearest pivot. A query first
+    looks into its own cell; the k-th distance found there is its reach. By the
+    triangle inequality it can then leave out all cells that begin beyond its reach
+    and, in the others, all points whose distance to the pivot differs from its own by more."""
+    group, features = list(group), list(features)
+    ensure_checkpoint_dir(query.sparkSession)
+    notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
+    q = query.where(notnull).select(*group, key, *features).checkpoint()
+    base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
+    thin = _without_surplus(base, features, k, group, key)
+    centres = pivot_cells(base, features, group, key, pivots).checkpoint()
+
+    # Distances to all pivots of the group; the nearest pivot is the point's cell.
+    to_pivots = F.transform("_pivots", lambda p: _distance([F.col(f) for f in features], [p[f] for f in features]))
+    cell = (F.array_position("_away", F.array_min("_away")) - 1).cast("int")
+    placed = lambda df: df.join(centres, group).withColumn("_away", to_pivots).withColumn("_cell", cell)
+    cells = placed(thin).select(
+        *group, "_cell", F.get("_away", F.col("_cell")).alias("_from_pivot"), F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]
+    ).checkpoint()
+    radii = cells.groupBy(*group, "_cell").agg(F.max("_from_pivot").alias("radius")).groupBy(*group).agg(
+        F.map_from_entries(F.collect_list(F.struct("_cell", "radius"))).alias("_radii"))
+
+    asked = placed(q).withColumns({"_to_pivot": F.get("_away", F.col("_cell")), "_reach": F.lit(float("inf"))}).checkpoint()
+    near = _best(_pivot_pairs(asked, cells, features, group, key, exclude_self), k, group, key).checkpoint()
+    reach = near.where(F.col("nb_rank") == k).select(*group, key, (F.col("distance") * (1 + 1e-9) + 1e-300).alias("_found"))
+    asked = asked.join(reach, [*group, key], "left").withColumn("_reach", F.coalesce("_found", "_reach")).join(radii, group)
+
+    def worth(pivot, i):
+        away, own = F.get("_away", i), F.get("_pivots", F.col("_cell"))
+        # The cell lies within its radius, and beyond the middle between both pivots.
+        apart = _distance([pivot[f] for f in features], [own[f] for f in features])
+        begins = F.greatest(away - F.element_at("_radii", i), (away * away - F.col("_to_pivot") * F.col("_to_pivot")) / (2 * apart))
+        near_enough = begins <= F.col("_reach") + (F.col("_reach") + away) * 1e-9
+        return F.when(i != F.col("_cell"), F.when(near_enough, F.struct(i.alias("_cell"), away.alias("_to_pivot"))))
+
+    others = asked.select(*group, key, *features, "_reach", F.inline(F.array_compact(F.transform("_pivots", worth))))
+    far = _pivot_pairs(others, cells, features, group, key, exclude_self)
+    return _best(near.drop("nb_rank").unionByName(far), k, group, key).select(*group, key, "nb_rank", "nb_key", "distance")
+
+
 def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("stationcode",), key: str = "time",
              exclude_self: bool = True, grid=None, max_rounds: int = 60) -> DataFrame:
     """For every query row, its ``k`` nearest reference rows of the same
@@ -112,16 +197,15 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     with the query's own key. Rows with a NULL feature take no part."""
     group = list(group)
     features = list(features)
+    if len(features) > 2 and grid is None:
+        return pivot_knn_join(query, reference, features, k, group, key, exclude_self)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
     # The inputs are read by every round: materialise them once so rounds
     # never recompute their lineage.
     q = query.where(notnull).select(*group, key, *features).checkpoint()
     base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
-    # Of equal reference points only the k + 1 earliest can be neighbours, as
-    # ties go to the smaller key and a point skips at most itself.
-    equal = Window.partitionBy(*group, *features).orderBy(key)
-    thin = base.withColumn("_same", F.row_number().over(equal)).where(F.col("_same") <= k + 1)
+    thin = _without_surplus(base, features, k, group, key)
     ref = thin.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]).checkpoint()
     grid = grid or choose_grid(base, features, group)
     stats = _group_stats(base, grid, group, k, None if base is q else q).checkpoint()
@@ -151,13 +235,8 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
             *group, "_lvl", "nb_key", *[f"_r_{f}" for f in features],
             *[F.floor(F.col(f"_r_{g}") / width).cast("long").alias(f"_n{i}") for i, g in enumerate(grid)],
         )
-        pairs = qc.join(rc, [*group, "_lvl", *cells])
-        if exclude_self:
-            pairs = pairs.where(F.col("nb_key") != F.col(key))
-        dist = F.sqrt(reduce(lambda a, b: a + b, [(F.col(f) - F.col(f"_r_{f}")) * (F.col(f) - F.col(f"_r_{f}")) for f in features]))
-        pairs = pairs.select(*group, key, "nb_key", dist.alias("distance"))
-        w = Window.partitionBy(*group, key).orderBy("distance", "nb_key")
-        top = pairs.withColumn("nb_rank", F.row_number().over(w)).where(F.col("nb_rank") <= k).checkpoint()
+        pairs = _compared(qc.join(rc, [*group, "_lvl", *cells]), features, group, key, exclude_self)
+        top = _best(pairs, k, group, key).checkpoint()
         summary = top.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_cnt"), F.max("distance").alias("_kd"))
         status = pending.join(summary, [*group, key], "left").withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
         w_now = F.col("_r0") * F.pow(F.lit(2.0), F.col("_lvl"))

@@ -4,9 +4,11 @@ randomised or approximate ones."""
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pmqc.operators import neighbours
 from pmqc.operators import outliers as od
 from pmqc.operators.neighbours import knn_brute_force, knn_join
 from pmqc.plans import detectors
@@ -128,3 +130,33 @@ def test_label_agreement_equals_pairwise_count(spark):
             same = sum(1 for r in both if r[i] == r[j])
             want[(st, x, y)] = (len(both), same, same / len(both) if both else None)
     assert got == want
+
+
+def test_neighbours_in_eight_features_equal_brute_force(spark):
+    """Clusters of different density, repeated points, and a station with fewer rows than k."""
+    rng = np.random.default_rng(8)
+    names = [f"f{i}" for i in range(8)]
+    centres = rng.normal(size=(6, 8)) * 20
+    rows = [(1, centres[i % 6] + rng.normal(size=8) * (0.2 + i % 3)) for i in range(900)] + [(1, np.ones(8))] * 40 + [(2, rng.normal(size=8)) for _ in range(4)]
+    df = spark.createDataFrame([(s, i, *map(float, x)) for i, (s, x) in enumerate(rows)], ["stationcode", "time", *names])
+    train = df.where("time % 5 <> 0")
+    for query, reference, own in ((df, df, True), (df, train, True), (train, df, False)):
+        got = knn_join(query, reference, names, 5, exclude_self=own)
+        want = knn_brute_force(query, reference, names, 5, exclude_self=own)
+        key = ["stationcode", "time", "nb_rank", "nb_key"]
+        assert got.count() == want.count() and got.select(key).exceptAll(want.select(key)).isEmpty()
+
+
+def test_pivots_compare_fewer_pairs_than_a_grid(spark, monkeypatch):
+    """Counts the distances worked out for compositions that differ in all eight features."""
+    rng = np.random.default_rng(9)
+    names, centres = [f"f{i}" for i in range(8)], rng.normal(size=(30, 8)) * 5
+    points = [(1, i, *map(float, centres[i % 30] + rng.normal(size=8))) for i in range(3000)]
+    rows = spark.createDataFrame(points, ["stationcode", "time", *names])
+    compared, pairs, found = neighbours._compared, [], []
+    monkeypatch.setattr(neighbours, "_compared", lambda *args: pairs.append(compared(*args)) or pairs[-1])
+    for grid in (None, neighbours.choose_grid(rows, names, ["stationcode"])):
+        pairs.clear()
+        result = knn_join(rows, rows, names, 5, grid=grid).select("time", "nb_rank", "nb_key").toPandas()
+        found.append((sum(p.count() for p in pairs), set(result.itertuples(index=False, name=None))))
+    assert found[0][0] < found[1][0] / 2 and found[0][1] == found[1][1]
