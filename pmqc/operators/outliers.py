@@ -158,10 +158,12 @@ def hbos_scores(points: DataFrame, features, bins: int = 10, alpha: float = 0.1,
 def pca_scores(points: DataFrame, features, group=GROUP, key="time", min_points: int = 3) -> DataFrame:
     """Eigenvalue-weighted squared projections on the principal axes of the
     standardised points, sum_j (z.v_j)^2 / l_j, which equals the
-    Mahalanobis form z' C^-1 z of the standardised covariance C. Two
-    features; groups with at least ``min_points`` points and non-singular C."""
+    Mahalanobis form z' C^-1 z of the standardised covariance C. Groups with at
+    least ``min_points`` points; with two features only those with non-singular C,
+    with others as ``principal_axis_scores`` has it."""
     if len(features) != 2:
-        raise ValueError("pca_scores handles two features")
+        enough = points.withColumn("_n", F.count("*").over(Window.partitionBy(*group))).where(F.col("_n") >= min_points)
+        return principal_axis_scores(enough, features, group, key).select(*group, key, "score")
     f1, f2 = features
     w = Window.partitionBy(*group)
     df = points.withColumns({
@@ -181,6 +183,41 @@ def pca_scores(points: DataFrame, features, group=GROUP, key="time", min_points:
     return df.where(ok).select(*group, key, q.alias("score"))
 
 
+def principal_axis_scores(points: DataFrame, features, group=GROUP, key="time", least: float = 1e-9) -> DataFrame:
+    """(group..., key, score, z) for any number of features: the squared projections on
+    the principal axes of the group's standardised points, each divided by its eigenvalue.
+
+    Axes whose eigenvalue is at most ``least`` times the greatest are left out, so constant
+    and collinear features add nothing; a group of equal points scores 0. ``z`` holds the
+    standardised features, 0 for a constant one.
+
+    Means and covariances are two aggregations over all points. Only a small matrix per
+    group goes to Python for its eigenvalues and comes back as the score's weights."""
+    d, group = len(features), list(group)
+    moments = points.groupBy(*group).agg(*[F.struct(F.avg(f).alias("m"), F.stddev_pop(f).alias("s"), (F.min(f) < F.max(f)).alias("varies")).alias(f"_m{i}") for i, f in enumerate(features)])
+    standard = [F.when(F.col(f"_m{i}.varies"), (F.col(f) - F.col(f"_m{i}.m")) / F.col(f"_m{i}.s")).otherwise(0.0) for i, f in enumerate(features)]
+    z = points.join(moments, group).select(*group, key, *[c.alias(f"_z{i}") for i, c in enumerate(standard)])
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    covariance = z.groupBy(*group).agg(F.array(*[F.covar_pop(f"_z{i}", f"_z{j}") for i, j in pairs]).alias("_c"))
+
+    def weigh(frames):
+        for frame in frames:
+            weights = []
+            for c in frame["_c"]:
+                matrix = np.zeros((d, d))
+                for (i, j), x in zip(pairs, c, strict=True):
+                    matrix[i, j] = matrix[j, i] = x
+                size, axes = np.linalg.eigh(matrix)
+                used = size > least * max(size.max(), 0.0)
+                weights.append(((axes[:, used] / size[used]) @ axes[:, used].T).ravel())
+            yield frame[group].assign(_w=weights)
+
+    schema = ", ".join(f"`{c}` {points.schema[c].dataType.simpleString()}" for c in group) + ", _w array<double>"
+    weights = covariance.mapInPandas(weigh, schema)
+    score = reduce(lambda a, b: a + b, [F.col("_w")[i * d + j] * F.col(f"_z{i}") * F.col(f"_z{j}") * (1.0 if i == j else 2.0) for i, j in pairs])
+    return z.join(weights, group).select(*group, key, score.alias("score"), F.array(*[f"_z{i}" for i in range(d)]).alias("z"))
+
+
 def feature_subsets(n_features: int, rounds: int = 10, seed: int = 42) -> list[tuple[int, ...]]:
     """Random feature subsets for feature bagging: each round draws a size
     between n/2 and n-1 (at least 1) and that many distinct features."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pmqc import catalog
@@ -21,6 +21,7 @@ from pmqc.operators import series as series_ops
 from pmqc.operators.neighbours import knn_join
 from pmqc.plans import common
 from pmqc.plans.common import SERIES_SQL
+from pmqc.session import ensure_checkpoint_dir
 
 FEATURES = {"carbon": ["oc", "ec"], "ion": ["anion_eq", "nh4"]}
 
@@ -152,6 +153,22 @@ def pca_outlier_scores(spark: SparkSession, data_dir: str, c: float = 0.1, featu
     return _scored(od.pca_scores(pts, FEATURES[features]), c)
 
 
+def ion_profile_outliers(spark: SparkSession, data_dir: str, c: float = 0.1) -> DataFrame:
+    """Hours whose mix of all eight ions is unusual for the station, even if no single
+    ion is, with the ion that stands out. The top share ``c`` of each station is labelled;
+    scores that equal the limit up to rounding are not."""
+    ions = catalog.ION_COLUMNS
+    ensure_checkpoint_dir(spark)
+    points = common.series(spark, data_dir, species=ions).dropna(subset=ions).checkpoint()
+    scores = od.principal_axis_scores(points, ions)
+    limit = F.percentile("score", F.lit(1.0 - c)).over(Window.partitionBy("stationcode"))
+    size = F.transform("z", F.abs)
+    main = F.get(F.array(*[F.lit(i) for i in ions]), (F.array_position(size, F.array_max(size)) - 1).cast("int"))
+    return scores.withColumn("_limit", limit).select(
+        "stationcode", "time", "score", (F.col("score") > F.col("_limit") * (1 + 1e-9)).cast("int").alias("label"),
+        F.when(F.col("score") != 0, main).alias("main_ion"))
+
+
 PCA_OUTLIER_SCORES_SQL = _points_sql() + """,
 m AS (SELECT *, count(*) OVER w AS n, avg(f1) OVER w AS m1, avg(f2) OVER w AS m2, stddev_pop(f1) OVER w AS s1,
         stddev_pop(f2) OVER w AS s2 FROM pts WINDOW w AS (PARTITION BY stationcode)),
