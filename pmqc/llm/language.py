@@ -2,13 +2,14 @@
 
 For each language a suffix automaton is built over labelled text. A text is
 parsed against it into phrases, each the longest match that continues from the
-last one's end. The closer the language, the longer its phrases, so the
-language that needs the fewest phrases per character wins.
+last one's end. The closer the language, the longer its phrases. A larger sample makes
+longer phrases as well, by the logarithm of its size, so the language that needs the
+fewest phrases times this logarithm wins.
 
 How it scales
-  * The automata hold at most ``max_chars`` bytes of text per language, taken in
-    equal pieces from the documents with the lowest hash of their id. They are
-    small tables whose size doesn't depend on the corpus.
+  * The automata hold at most ``max_chars`` characters of text per language, taken in
+    equal pieces from anywhere in its labelled texts. They are small tables whose
+    size doesn't depend on the corpus.
   * Every text is parsed whole, in segments of ``SEGMENT`` bytes that advance
     side by side; no shuffle is needed.
 
@@ -122,15 +123,17 @@ def count_phrases(data: np.ndarray, offsets: np.ndarray, tables: list[np.ndarray
 def learn(labelled: DataFrame, max_chars: int = 16_384) -> dict[str, np.ndarray]:
     """A phrase table for each language of (doc_id, text, lang), from a bounded sample.
 
-    Each language gives ``PIECES`` pieces of equal length, each from the
-    document with the lowest hash in its share of the ids.
+    All labelled texts are cut into pieces from end to end, and each piece falls into
+    one of ``PIECES`` shares. Of each share the piece with the lowest hash is taken, so
+    a language with a single long text is learned from all over it.
     """
-    turn = F.xxhash64("doc_id", "text")
-    piece = F.substring("text", 1, max_chars // PIECES)
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{max_chars // PIECES}}}"), F.lit(0))
     sample = (
         labelled.where("lang is not null and text is not null")
-        .groupBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).alias("share"))
-        .agg(F.min_by(piece, turn).alias("piece"))
+        .select("lang", "doc_id", F.posexplode(pieces).alias("place", "piece"))
+        .select("lang", "piece", F.xxhash64("doc_id", "place").alias("draw"), F.xxhash64("doc_id", "place", "piece").alias("turn"))
+        .groupBy("lang", F.pmod("draw", F.lit(PIECES)).alias("share"))
+        .agg(F.min_by("piece", "turn").alias("piece"))
         .groupBy("lang")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("share", "piece"))), lambda x: x["piece"]), "\n").alias("text"))
         .orderBy("lang")
@@ -142,6 +145,8 @@ def identify(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
     """``docs`` without ``text``, with ``lang_pred`` and ``score``."""
     rest = [c for c in docs.columns if c != "text"]
     names, automata = list(tables), list(tables.values())
+    # An automaton has up to twice as many states as its sample has symbols.
+    sizes = np.log2([len(t) // WIDTH for t in automata] or [1])
     # Java's engine knows letters of all scripts and stops at the first one.
     marked = docs.select(*[F.col(f"`{c}`") for c in rest], F.when(F.col("text").rlike("\\p{L}"), F.col("text")).alias("_letters"))
     schema = docs.select(*[F.col(f"`{c}`") for c in rest], F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
@@ -154,7 +159,7 @@ def identify(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for first, last in row_chunks(offsets, CHUNK) if automata else ():
                 part = offsets[first : last + 1]
-                phrases = count_phrases(data[part[0] : part[-1]], part - part[0], automata)
+                phrases = count_phrases(data[part[0] : part[-1]], part - part[0], automata) * sizes
                 best[first:last] = phrases.argmin(axis=1)
                 least = np.sort(np.column_stack([phrases, np.full(len(phrases), np.inf)]), axis=1)
                 score[first:last] = 1 - 0.5 * (np.maximum(least[:, 0], 1) / np.maximum(least[:, 1], 1)) ** 4

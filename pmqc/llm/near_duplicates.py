@@ -18,8 +18,9 @@ How it scales
 Defined cases
   * A text with fewer words than a shingle is one shingle of all its words; a
     null, empty or blank text has none and is linked with nothing.
-  * Rows that repeat an id are judged by their own texts. Rows without an id
-    can be copies of others but found no group of their own.
+  * Ids should tell documents apart. Where one id has several texts, a copy of one of
+    them can take the others into its group. Rows without an id can be copies of
+    others but found no group of their own.
   * Other columns are ignored, whatever their names.
 """
 

@@ -43,3 +43,29 @@ def test_odd_rows(spark):
     assert [r.lang_pred for r in identify(odd, tables).collect()][:5] == ["und", "und", "und", "de", "en"]
     assert {r.lang_pred for r in identify(odd, {}).collect()} == {"und"}
     assert identify(odd.limit(0), tables).count() == 0 and learn(df.limit(0)) == {}
+
+
+def test_one_long_labelled_text_is_enough(spark, sf01):
+    """Each language but English keeps a single text, as long as the others' sample."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("text is not null and lang is not null")
+    truth = {r.doc_id: (r.lang, r.text) for r in docs.collect()}
+    texts = {}
+    for i, (lang, text) in truth.items():
+        if i % 4 != 2:
+            texts.setdefault(lang, []).append((i, text))
+    train = [(i, t, "en") for i, t in texts["en"]] + [(v[0][0], "\n".join(t for _, t in v[:40]), lang) for lang, v in texts.items() if lang != "en"]
+    tables = learn(spark.createDataFrame(train, "doc_id long, text string, lang string"))
+    got = identify(docs.select("doc_id", "text").where("doc_id % 4 = 2"), tables).collect()
+    for lang in texts:
+        mine = [r.lang_pred == lang for r in got if truth[r.doc_id][0] == lang]
+        assert len(mine) > 5 and sum(mine) / len(mine) > 0.9, lang
+
+
+def test_a_thin_sample_does_not_lose_its_language(spark):
+    rnd = random.Random(8)
+    many, few = "der hund und die katze liefen über den berg zum see".split(), "the cat and the dog ran over the hill to a lake".split()
+    write = lambda words, n: " ".join(rnd.choices(words, k=n))
+    train = [(i, write(many, 300), "de") for i in range(60)] + [(100, write(few, 60), "en")]
+    tables = learn(spark.createDataFrame(train, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(i, write(few if i % 2 else many, 40)) for i in range(40)], "doc_id long, text string")
+    assert all(r.lang_pred == ("en" if r.doc_id % 2 else "de") for r in identify(docs, tables).collect())
