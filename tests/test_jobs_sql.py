@@ -3,7 +3,7 @@ copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from pmqc.plans import carbon, elements, extraction, inventory, ions, network, pm, profiles
+from pmqc.plans import audit, carbon, elements, episodes, extraction, inventory, ions, network, pm, profiles
 from tests.oracle import assert_same
 
 SK = ["stationcode", "time"]
@@ -61,6 +61,9 @@ CASES = [
     (inventory.monthly_activity_matrix, inventory.MONTHLY_ACTIVITY_MATRIX_SQL, ["stationcode"]),
     (inventory.station_family_month, inventory.STATION_FAMILY_MONTH_SQL, None),
     (inventory.site_code_matching, inventory.SITE_CODE_MATCHING_SQL, None),
+    (audit.reading_intake_audit, audit.READING_INTAKE_AUDIT_SQL, ["stationcode", "month", "outcome"]),
+    (episodes.pollution_episodes, episodes.POLLUTION_EPISODES_SQL, ["stationcode", "start_time"]),
+    (episodes.spatial_consistency, episodes.SPATIAL_CONSISTENCY_SQL, SK),
     (inventory.site_register_conflicts, inventory.SITE_REGISTER_CONFLICTS_SQL, None),
 ]
 
