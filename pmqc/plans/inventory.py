@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmqc import catalog
-from pmqc.functions.expressions import ntz_literal
+from pmqc.functions.expressions import ntz_literal, strip
 from pmqc.plans import common
 
 
@@ -71,7 +71,7 @@ def station_family_month(spark: SparkSession, data_dir: str, stationcode: str =
     r = common.readings(spark, data_dir).where(
         (F.col("lst") >= ntz_literal(start)) & (F.col("lst") < ntz_literal(end))
         & (F.col("qccode") == 0) & F.col("parameterid").isin(catalog.FAMILY_IDS[family])
-        & (F.trim("stationcode") == F.lit(stationcode))
+        & (strip("stationcode") == F.lit(stationcode))
     )
     names = common.table(spark, data_dir, "parameter_info").withColumnRenamed("name", "parameter_name")
     sites = common.table(spark, data_dir, "sites").select(
