@@ -18,9 +18,9 @@ How it scales
 Defined cases
   * A text with fewer words than a shingle is one shingle of all its words; a
     null, empty or blank text has none and is linked with nothing.
-  * Ids should tell documents apart. Where one id has several texts, a copy of one of
-    them can take the others into its group. Rows without an id can be copies of
-    others but found no group of their own.
+  * Rows that repeat an id are judged by their own texts: a copy of one text leaves
+    the others alone. Rows without an id can be copies of others but found no group of
+    their own.
   * Other columns are ignored, whatever their names.
 """
 
@@ -196,7 +196,10 @@ def grouped_texts(
     bands: int = 48,
     band_slots: int = 5,
 ) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id, kept), one row per row of ``docs``."""
+    """(doc_id, text_key, n_shingles, component_id, group, kept), one row per row of ``docs``.
+
+    ``group`` numbers the groups of this call; it is null for texts without words.
+    """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), text_key(F.col(text_col)).alias("text_key"))
     sketches = saved(
         texts.mapInArrow(_sketcher(width, bands, band_slots), "doc_id long, text_key long, n_shingles long, d1 long, d2 long, bands array<long>"),
@@ -204,12 +207,19 @@ def grouped_texts(
     )
     filled = sketches.where("n_shingles > 0")
     classes = saved(
-        filled.groupBy("d1", "d2").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
+        filled.groupBy("d1", "d2")
+        .agg(
+            F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))).alias("example"),
+            F.first("n_shingles").alias("n"),
+            F.first("bands").alias("bands"),
+        )
+        .select("d1", "d2", F.monotonically_increasing_id().alias("node"), "example.*", "n", "bands"),
         "classes",
     )
 
-    buckets = classes.where("node is not null").select("node", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last")
+    buckets = classes.where("doc_id is not null").select("node", F.explode("bands").alias("band"))
+    # As a table of its own the smaller side of a join lets the engine split a hot key.
+    leaders = saved(buckets.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last"), "leaders")
     groups = connected_components(buckets.join(leaders, "band").select(F.col("node").alias("a"), "b"))
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
 
@@ -217,10 +227,10 @@ def grouped_texts(
     sizes = members.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    members = saved(members.join(sizes, "root").select("node", "root", "blocks", "d1", "d2", "n"), "members")
+    members = saved(members.join(saved(sizes, "sizes"), "root").select("node", "root", "blocks", "doc_id", "text_key", "d1", "d2", "n"), "members")
     packs = int((members.agg(F.sum("n")).first()[0] or 0) // PACK_SHINGLES) + 1
     sets = (
-        texts.join(members.hint("merge"), F.col("doc_id") == F.col("node"))
+        texts.join(members.hint("merge"), ["doc_id", "text_key"])
         .select("text", "d1", "d2", "node", "root", "blocks")
         .mapInArrow(_set_packer(width), "node long, root long, blocks int, shingles binary")
     )
@@ -234,7 +244,10 @@ def grouped_texts(
     links = tasks.groupBy("task").applyInArrow(_confirmer(similarity), "a long, b long")
     found = connected_components(links)
 
-    component = classes.join(found, "node", "left").select("d1", "d2", F.coalesce("root", "node").alias("root"))
+    linked = classes.select("node", "doc_id", "d1", "d2").join(found, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    linked = saved(linked.select("group", "doc_id", "d1", "d2"), "linked")
+    first = saved(linked.groupBy("group").agg(F.min("doc_id").alias("root")), "groups")
+    component = linked.join(first, "group").select("d1", "d2", "group", "root")
     return (
         sketches.drop("bands")
         .join(component, ["d1", "d2"], "left")
@@ -243,6 +256,7 @@ def grouped_texts(
             "text_key",
             "n_shingles",
             F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id")).alias("component_id"),
+            "group",
         )
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
@@ -250,7 +264,7 @@ def grouped_texts(
 
 def near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``."""
-    return grouped_texts(docs, **options).drop("text_key")
+    return grouped_texts(docs, **options).drop("text_key", "group")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +274,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents that stay: one row of each group, with all its columns."""
-    left = grouped_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    # An id can have several texts in one group; one of them stays. Texts without words have no group.
+    blank = F.when(F.col("group").isNull(), F.col("text_key"))
+    left = grouped_texts(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), "group", blank).agg(F.min("text_key").alias("_key"))
+    left = left.select("_id", "_key")
     keyed = docs.withColumn("_text", text_key(F.col("text")))
     stay = keyed.join(left, keyed["doc_id"].eqNullSafe(left["_id"]) & (keyed["_text"] == left["_key"]), "left_semi")
     return stay.dropDuplicates(["doc_id", "_text"]).drop("_text")

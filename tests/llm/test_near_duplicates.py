@@ -80,6 +80,16 @@ def test_one_row_of_each_group_stays(spark):
     assert got.count() == 4
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, other = "a b c d e f g h i j k l m n o p q r s t u v w x y z", "an unrelated text of its own words"
+    rows = [(5, first), (0, first + " end"), (5, other), (8, other), (9, "k l m n o p"), (9, "K L M N O P"), (9, "k l m n o  p")]
+    docs = spark.createDataFrame([(d, t, "x", None) for d, t in rows], SCHEMA)
+    got = sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(0, 23, 0, True), (5, 3, 5, True), (5, 22, 0, False), (8, 3, 5, False)] + [(9, 2, 9, True)] * 3
+    stay = [(r.doc_id, r.text.lower().replace("  ", " ")) for r in one_of_each_group(docs).collect()]
+    assert sorted(stay) == [(0, first + " end"), (5, other), (9, "k l m n o p")]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
