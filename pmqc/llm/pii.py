@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same kind.
 
 Mail addresses, phone, card and IP numbers, access keys and names after a title
-are detected by pattern. Every distinct entity gets one surrogate, drawn from a
+are detected by pattern; a name found so is also replaced where the same text
+repeats it without a title. Every distinct entity gets one surrogate, drawn from a
 keyed hash, and all its mentions get that one, so who is who stays clear
 without telling who it was.
 
@@ -13,6 +14,7 @@ any name keeps its script.
 How it scales
   * Everything is made of built-in column functions. Mentions are counted out
     as distinct entities before any is drawn; texts move once.
+  * Capitalised words are looked up only in texts that name somebody, by a join.
   * Surrogates are compared with each other and with all real entities by
     aggregation. Only those that clash are drawn again.
 
@@ -20,10 +22,15 @@ Defined cases
   * Null texts stay null; texts without an entity stay as they are.
   * Phone and card numbers are the same entity in any grouping, mail addresses
     and names in any case. A family name is one entity for all its bearers.
+  * A capitalised word that equals a name of the same text counts as that name, even
+    where it means something else. If it is both a given and a family name, it
+    counts as the family name.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +44,9 @@ KEY = "(?<![\\p{L}\\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|AKIA[0-9A-Z]{16})(?![\
 TITLES = {"m": "Mr|Herr|Señor|Monsieur|г-н", "f": "Mrs|Ms|Miss|Frau|Señora|Madame|г-жа"}
 NAME = f"(?<!\\p{{L}})(?:{TITLES['m']}|{TITLES['f']})\\.? \\p{{Lu}}\\p{{Ll}}+(?: \\p{{Lu}}\\p{{Ll}}+)?"
 ENTITY = "|".join([MAIL, KEY, IP, CARD, PHONE, NAME])
+CAPITALISED = "(?<!\\p{L})\\p{Lu}\\p{L}+"
+NAME_KINDS = ("name_m", "name_f", "family")
+SECRET_SETTING = "spark.pmqc.pseudonymSecret"
 
 # Syllables that surrogate names are made of, and how a given name ends.
 SYLLABLES = {
@@ -58,7 +68,8 @@ def _parts(mention: Column) -> Column:
     country = F.regexp_extract(mention, "^\\+\\d{1,3}(?=[ .(-])", 0)
     digits = F.length(F.regexp_replace(mention, "\\D", ""))
     return (
-        F.when(F.contains(mention, F.lit("@")), whole("mail"))
+        F.when(mention.rlike("^\\p{Lu}\\p{L}+$") & ~mention.rlike(f"^(?:{KEY})$"), whole("word"))
+        .when(F.contains(mention, F.lit("@")), whole("mail"))
         .when(mention.rlike(f"^(?:{NAME})$"), F.when(second == "", F.array(piece(title, F.lit("family"), first))).otherwise(F.array(piece(title, given, first), piece(F.lit(" "), F.lit("family"), second))))
         .when(mention.rlike(f"^(?:{IP})$"), whole("ip"))
         .when(mention.rlike("^[+(]") | (digits <= 12) & mention.rlike("^[\\d -]+$"), F.array(piece(country, F.lit("phone"), F.substr(mention, F.length(country) + 1))))
@@ -134,41 +145,65 @@ def _pour(surrogate: Column, kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin("phone", "card"), grouped)
         .when((value == F.upper(value)) & (value != F.lower(value)) & (kind != "key"), F.upper(surrogate))
-        .when(kind.isin("name_m", "name_f", "family"), F.initcap(surrogate))
+        .when(kind.isin(*NAME_KINDS), F.initcap(surrogate))
         .otherwise(surrogate)
     )
 
 
+def _by_pattern(apply) -> Column:
+    """``apply`` with the pattern of entities; in a text that names somebody also of capitalised words."""
+    return F.when(F.col("text").rlike(NAME), apply(f"{ENTITY}|{CAPITALISED}")).otherwise(apply(ENTITY))
+
+
+def _with_repeated_names(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the kind of a name for each word that is a name elsewhere in the same text."""
+    named = pieces.where(F.col("kind").isin(*NAME_KINDS)).groupBy("doc_id", "key", "entity").agg(F.min("kind").alias("_kind"))
+    named = named.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("entity").alias("_entity"), "_kind")
+    words = pieces.where("kind = 'word'")
+    same = words["doc_id"].eqNullSafe(named["_id"]) & (words["key"] == named["_key"]) & (words["entity"] == named["_entity"])
+    found = words.join(named, same, "left").withColumn("kind", F.coalesce("_kind", "kind"))
+    return pieces.where("kind <> 'word'").unionByName(found.select(*pieces.columns))
+
+
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the number of replaced mentions in ``_n_entities``."""
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    found = _by_pattern(lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
     pieces = saved(
         docs.select("doc_id", text_key(F.col("text")).alias("key"), F.posexplode(found).alias("at", "mention"))
         .select("doc_id", "key", "at", F.posexplode(_parts(F.col("mention"))).alias("part", "p"))
         .select("doc_id", "key", "at", "part", "p.lead", "p.kind", "p.value", _entity(F.col("p.kind"), F.col("p.value")).alias("entity")),
         "mentions",
     )
-    known = surrogates(pieces.select("kind", "entity").distinct(), secret)
-    piece = F.struct("at", "part", F.concat("lead", _pour(F.col("surrogate"), F.col("kind"), F.col("value"))).alias("new"))
+    known = surrogates(pieces.where("kind <> 'word'").select("kind", "entity").distinct(), secret)
+    new = F.coalesce(_pour(F.col("surrogate"), F.col("kind"), F.col("value")), "value")
+    piece = F.struct("at", "part", F.concat("lead", new).alias("new"), F.col("surrogate").isNotNull().alias("changed"))
     changed = (
-        pieces.join(known, ["kind", "entity"])
+        _with_repeated_names(pieces).join(known, ["kind", "entity"], "left")
         .groupBy("doc_id", "key")
-        .agg(F.array_sort(F.collect_set(piece)).alias("_new"))
+        .agg(F.collect_set(piece).alias("_new"))
         .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "_new")
     )
     # The text between mentions is what a split at them leaves; mention i follows gap i.
-    gaps = F.split("text", ENTITY)
-    joined = F.array_join(
-        F.transform(gaps, lambda g, i: F.concat(g, F.array_join(F.transform(F.filter("_new", lambda n: n["at"] == i), lambda n: n["new"]), ""))), ""
+    gaps = F.transform(
+        _by_pattern(lambda pattern: F.split("text", pattern)),
+        lambda g, i: F.struct(i.alias("at"), F.lit(-1).alias("part"), g.alias("new"), F.lit(False).alias("changed")),
     )
+    joined = F.array_join(F.transform(F.array_sort(F.concat(gaps, "_new")), lambda p: p["new"]), "")
     text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(joined)
+    replaced = F.array_distinct(F.transform(F.filter("_new", lambda n: n["changed"]), lambda n: n["at"]))
     return docs.join(changed, docs["doc_id"].eqNullSafe(changed["_id"]) & (text_key(docs["text"]) == changed["_key"]), "left").select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size(F.array_distinct(F.transform("_new", lambda n: n["at"]))), F.lit(0)).alias("_n_entities"),
+        F.coalesce(F.size(replaced), F.lit(0)).alias("_n_entities"),
     )
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, secret: str = "change this key for each release") -> DataFrame:
-    """All of ``documents`` with personal data replaced; whoever holds the key can repeat it."""
+def pseudonymised_documents(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """All of ``documents`` with personal data replaced.
+
+    Whoever holds the secret can repeat the surrogates, and find short numbers by
+    trying them all. It comes from the setting ``spark.pmqc.pseudonymSecret``; without
+    one, each call draws its own and forgets it.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
     return pseudonymise(docs, secret).withColumnRenamed("_n_entities", "n_entities")

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pmqc.llm.tables import saved
+
 HOST = "^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 ACTIONS = ("remove", "allow", "block")
 
@@ -74,6 +76,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
         .agg(F.array_sort(F.collect_list(F.struct("depth", "entry", "rules"))).alias("timelines"))
         .withColumnRenamed("host", "_host")
     )
+    # As a table of its own the timelines can be joined with a hot host in several tasks.
+    covered = saved(covered, "timelines")
     at = F.col("fetched_at")
     live = lambda r: (r["valid_from"] <= at) & (r["valid_to"].isNull() | (at < r["valid_to"]))
     found = F.filter(
