@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pmqc.operators import classify
+from pmqc.operators import classify, pooled_svm
 from pmqc.plans import carbon
 from pmqc.plans.carbon import FEATURE_COLUMNS, TRAINING_ROWS_SQL
 from pmqc.plans.ions import holdout, holdout_sql
@@ -109,6 +109,14 @@ def svm_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2,
     return pred.select("stationcode", "time", "label", "prediction", "in_test")
 
 
+def pooled_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
+    """One radial-kernel support-vector model for the whole network, so that
+    stations with too few hours of their own get predictions too."""
+    rows = labelled(spark, data_dir, test, seed).checkpoint()
+    model = pooled_svm.fit(rows.where(~F.col("in_test")), FEATURES, dims=SVM_DIMS, seed=SVM_SEED)
+    return model.predict(rows).select("stationcode", "time", "label", "prediction", "in_test")
+
+
 def _evaluated(pred: DataFrame, test: float) -> DataFrame:
     return pred if test == 0 else pred.where("in_test")
 
