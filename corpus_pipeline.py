@@ -3,11 +3,17 @@
 Toxic documents go, then lines that repeat across documents, near copies,
 documents that hold benchmark passages; what is left is mixed by source. Each
 stage takes (spark, docs, data_dir) and all that its predecessor kept.
+
+Documents that were blank from the start stay, null texts included, until near
+copies are dropped, which leaves one row of each id. A document whose words all
+stand in earlier documents is a copy and goes with its lines. Repeated rows are one
+document.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pmqc.llm import decontamination, line_dedup, mixing, near_duplicates, toxicity
 from pmqc.llm.tables import read_table, saved
@@ -19,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each line in the first document that has it."""
-    return line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    """Keep each line in the first document that has it, and the documents that have words left."""
+    shorter = line_dedup.drop_repeated_lines(docs)
+    return shorter.where((F.col("_n_dropped") == 0) | F.col("text").rlike("[^\\x20\\x09-\\x0D]")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
