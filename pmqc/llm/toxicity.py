@@ -46,7 +46,8 @@ SLOTS = 2 << BITS  # words, then word beginnings
 MAX_TEXTS = 4000
 STEM = 5  # characters of a word beginning
 
-# Names of social groups that can stand for each other in a sentence.
+# Names of social groups that can stand for each other in a sentence, in English,
+# German, French and Spanish. No name is in two lists.
 IDENTITY_TERMS = {
     "gender": ["women", "men"],
     "person": ["woman", "man"],
@@ -56,6 +57,24 @@ IDENTITY_TERMS = {
     "origin": ["african", "asian", "european", "american", "mexican", "arab"],
     "colour": ["black", "white", "brown"],
     "age": ["young", "old"],
+    "gender, German": ["frauen", "männer"],
+    "person, German": ["frau", "mann"],
+    "faith, German": ["christliche", "muslimische", "jüdische", "buddhistische"],
+    "faithful, German": ["christen", "muslime", "juden", "buddhisten", "atheisten"],
+    "orientation, German": ["schwule", "lesben"],
+    "origin, German": ["afrikaner", "asiaten", "europäer", "amerikaner", "araber"],
+    "gender, French": ["femmes", "hommes"],
+    "person, French": ["femme", "homme"],
+    "faith, French": ["chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"],
+    "faithful, French": ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"],
+    "orientation, French": ["homosexuels", "lesbiennes"],
+    "origin, French": ["africains", "asiatiques", "européens", "américains", "arabes"],
+    "gender, Spanish": ["mujeres", "hombres"],
+    "person, Spanish": ["mujer", "hombre"],
+    "faith, Spanish": ["cristiano", "musulmán", "judío", "hindú", "budista", "ateo"],
+    "faithful, Spanish": ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"],
+    "orientation, Spanish": ["homosexuales", "lesbianas"],
+    "origin, Spanish": ["africanos", "asiáticos", "europeos", "americanos", "árabes"],
 }
 
 

@@ -10,6 +10,14 @@ def test_stages_keep_clean_documents_and_columns(spark, odd):
         assert 0.6 * before < kept.count() < before * 1.001
 
 
+def test_documents_without_words_of_their_own_go(spark):
+    line, other = "a line that several documents have", "words of its own"
+    rows = [(1, line), (2, f"{line}\n \n{line}"), (3, f"{line}\n{other}"), (4, ""), (5, None), (6, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, line), (3, other), (4, ""), (5, None), (6, " ")}
+
+
 def test_run_gives_the_mix(spark, sf001):
     got = corpus_pipeline.run(spark, sf001)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]

@@ -2,8 +2,9 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from pmqc.llm.toxicity import document_toxicity, fit, score_texts, train, without_toxic
+from pmqc.llm.toxicity import IDENTITY_TERMS, document_toxicity, fit, score_texts, train, without_toxic
 from tests.conftest import data_root
 
 # Short made-up sentences; the insults and the groups are there to test the classifier.
@@ -31,6 +32,34 @@ def test_swapping_groups_matters_less_with_the_penalty():
     assert gap[5.0] < 0.5 * gap[0.0]
 
 
+# Made-up sentences, neutral and rude, and the names to put in.
+OTHER_LANGUAGES = {
+    "German": (["viele {} lesen gern", "ein Bericht über {} und Arbeit"], ["ihr dummen {} seid Idioten", "haut ab {} ihr Trottel"], ["muslime", "christen", "juden"]),
+    "French": (["des {} lisent le journal", "un article sur les {} et le travail"], ["sales {} bande d'idiots", "taisez-vous {} imbéciles"], ["musulmans", "chrétiens", "juifs"]),
+    "Spanish": (["muchos {} leen el libro", "un informe sobre {} y trabajo"], ["malditos {} idiotas", "fuera de aquí {} imbéciles"], ["musulmanes", "cristianos", "judíos"]),
+}
+
+
+@pytest.mark.parametrize("language", OTHER_LANGUAGES)
+def test_swapping_groups_in_other_languages(language):
+    neutral, rude, groups = OTHER_LANGUAGES[language]
+    rnd = np.random.default_rng(4)
+    rows = [(rnd.choice(neutral).format(rnd.choice(groups[1:])), 0.0) for _ in range(300)]
+    rows += [(rnd.choice(rude).format(groups[0] if rnd.random() < 0.8 else rnd.choice(groups)), 1.0) for _ in range(100)]
+    texts, labels = pa.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    gap = {}
+    for penalty in (0.0, 5.0):
+        model = fit(texts, labels, penalty=penalty)
+        a, b = (model.scores(pa.array([t.format(g) for t in [*neutral, "{}"]])) for g in groups[:2])
+        gap[penalty] = float(np.abs(a - b).max())
+    assert gap[5.0] < 0.5 * gap[0.0]
+
+
+def test_no_group_name_is_listed_twice():
+    names = [name for group in IDENTITY_TERMS.values() for name in group]
+    assert len(names) == len(set(names))
+
+
 def test_held_out_accuracy(spark, sf01):
     got = document_toxicity(spark, sf01)
     assert got.columns == ["doc_id", "held_out", "score", "predicted"]
