@@ -1,32 +1,29 @@
 """Exact k-nearest neighbours within groups, without comparing all pairs.
 
-Points are bucketed on a grid over one or two "grid" features (the two with
-the largest variance when there are more). A query point looks only at the
-reference points in its own and the adjacent cells. If its k-th nearest
-candidate lies within one cell width ``r`` it is final: any point closer
-than that is at most ``r`` away in every grid feature, so it sits in an
-adjacent cell (and the grid distance never exceeds the full distance).
-Points not final yet are retried with the cell width doubled, so each
-round handles only the points of sparse regions. A point is also final
-once ``r`` spans its group's whole extent, since then every point of the
-group is a candidate.
-
-The starting width comes from the group's interquartile spread so a cell
-of the dense core holds about ``k`` points. Each round is one equi-join on
-(group, cell) and a per-point top-k (Spark limits each window group to k
-rows before sorting it). Rounds are cut from lineage with ``checkpoint()``
-in the session's checkpoint folder.
-
-A grid over two of many features prunes little. With more than two features the
-points are dealt to pivots instead, see ``pivot_knn_join``.
+Each reference point belongs to the cell of its nearest pivot, one of a few points drawn
+from its group. A query looks into its own cell first. The distance of the k-th point
+found there tells which other cells can hold a nearer one, so it visits only those.
+
+Queries and points meet cell by cell, and a task compares those of one cell as arrays.
+Only the k nearest of each visited cell leave the task, as one row per query, so what is
+shuffled and stored grows with the points and not with the compared pairs. Intermediate
+tables are cut from lineage with ``checkpoint()`` in the session's checkpoint folder.
+
+With a ``grid`` over one or two features, the cells are squares instead. A query looks
+into its own and the adjacent ones; it is settled if its k-th nearest candidate lies
+within one cell width, or if that width spans the whole group. The others are tried again
+with wider cells. A grid over two of many features prunes little.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pmqc.session import ensure_checkpoint_dir
 
@@ -77,31 +74,6 @@ def _level(distance, r0):
     return F.when(distance.isNotNull(), F.greatest(F.lit(0), F.ceil(F.log2(distance / r0)).cast("int")))
 
 
-def _upper_bounds(q: DataFrame, ref: DataFrame, features, sort_feature, k: int, group, key, exclude_self):
-    """An upper bound ``_ub`` of each query point's k-th neighbour distance:
-    the k-th smallest full distance among the reference points next to it
-    in the order of one feature (2k on each side). A window over each
-    group sorted once; NULL when fewer than k such points."""
-    u = q.select(*group, F.col(key).alias("_key"), *features, F.lit(True).alias("_isq")).unionByName(
-        ref.select(*group, F.col("nb_key").alias("_key"), *[F.col(f"_r_{f}").alias(f) for f in features],
-                   F.lit(False).alias("_isq")))
-    w = Window.partitionBy(*group).orderBy(sort_feature, "_key", "_isq").rowsBetween(-2 * k, 2 * k)
-    near = F.collect_list(F.struct(F.col("_isq").alias("q"), F.col("_key").alias("k"),
-                                   *[F.col(f).alias(f"f{i}") for i, f in enumerate(features)])).over(w)
-    u = u.withColumn("_near", near).where("_isq")
-
-    def is_candidate(s):
-        cond = ~s["q"]
-        return cond & (s["k"] != F.col("_key")) if exclude_self else cond
-
-    def dist(s):
-        return F.sqrt(reduce(lambda a, b: a + b, [(s[f"f{i}"] - F.col(f)) * (s[f"f{i}"] - F.col(f))
-                                                   for i, f in enumerate(features)]))
-
-    d = F.array_sort(F.transform(F.filter("_near", is_candidate), dist))
-    return u.select(*group, F.col("_key").alias(key), F.when(F.size(d) >= k, F.element_at(d, k)).alias("_ub"))
-
-
 def _cells(grid, width):
     return [F.floor(F.col(g) / width).cast("long").alias(f"_c{i}") for i, g in enumerate(grid)]
 
@@ -117,75 +89,128 @@ def _distance(a, b):
     return F.sqrt(reduce(lambda x, y: x + y, [(i - j) * (i - j) for i, j in zip(a, b, strict=True)]))
 
 
-def _compared(pairs: DataFrame, features, group, key: str, exclude_self: bool) -> DataFrame:
-    """The distance of each candidate pair."""
-    if exclude_self:
-        pairs = pairs.where(F.col("nb_key") != F.col(key))
-    return pairs.select(*group, key, "nb_key", _distance([F.col(f) for f in features], [F.col(f"_r_{f}") for f in features]).alias("distance"))
+#: Distances that a task holds at a time.
+BLOCK = 1 << 20
+
+
+def _nearest(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: int):
+    """(query, point, distance) of the k nearest points within each query's reach, by
+    query and distance; ties go to the earlier point. ``same`` marks pairs to skip."""
+    found = []
+    step = max(1, BLOCK // len(points))
+    for start in range(0, len(asked), step):
+        part = slice(start, start + step)
+        apart = np.sqrt(reduce(np.add, [np.square(a[:, None] - p[None, :]) for a, p in zip(asked[part].T, points.T, strict=True)]))
+        valid = ~((apart > reach[part, None]) | same(part))
+        apart[~valid] = np.inf
+        if len(points) > k:
+            valid &= ~(apart > np.partition(apart, k - 1, axis=1)[:, k - 1:k])
+        query, point = np.nonzero(valid)
+        apart = apart[query, point]
+        order = np.lexsort((apart, query))
+        query, point, apart = query[order], point[order], apart[order]
+        first = np.searchsorted(query, query)
+        best = np.arange(len(query)) - first < k
+        found.append((query[best] + start, point[best], apart[best]))
+    return [np.concatenate(x) for x in zip(*found, strict=True)]
+
+
+def _compared(queries: DataFrame, cells: DataFrame, on, features, k: int, group, key: str, exclude_self: bool) -> DataFrame:
+    """Each query beside the points of one cell (equal ``on`` columns): a row for the query
+    and cell, whose ``_near`` holds the k nearest of these points within ``_reach``."""
+
+    def search(asked: pa.Table, points: pa.Table) -> pa.Table:
+        found = [np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)]
+        if not (asked.num_rows and points.num_rows):
+            asked = asked.slice(0, 0)
+        else:
+            points = points.sort_by("nb_key")
+            keys, others = asked[key].to_numpy(), points["nb_key"].to_numpy()
+            same = (lambda part: keys[part, None] == others[None, :]) if exclude_self else (lambda part: False)
+            columns = lambda table, names: np.column_stack([table[c].to_numpy().astype(float) for c in names])
+            found = _nearest(columns(asked, features), columns(points, [f"_r_{f}" for f in features]), same, asked["_reach"].to_numpy(), k)
+        query, point, apart = found
+        ends = np.searchsorted(query, np.arange(asked.num_rows + 1)).astype(np.int32)
+        near = pa.StructArray.from_arrays([pa.array(apart), points["nb_key"].combine_chunks().take(pa.array(point))], ["distance", "nb_key"])
+        return asked.select(kept).append_column("_near", pa.ListArray.from_arrays(pa.array(ends), near))
+
+    kept = [*group, key, *features]
+    near = T.StructType([T.StructField("distance", T.DoubleType()), T.StructField("nb_key", cells.schema["nb_key"].dataType)])
+    schema = T.StructType([*[queries.schema[c] for c in kept], T.StructField("_near", T.ArrayType(near))])
+    # Few bytes are much work here, so the partitions are not to be joined into fewer.
+    parts, there = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), [f"_cell_{c}" for c in on]
+    cells = cells.withColumnsRenamed(dict(zip(on, there, strict=True))).repartition(parts, *there)
+    return queries.repartition(parts, *on).groupBy(*on).cogroup(cells.groupBy(*there)).applyInArrow(search, schema)
+
+
+def _merged(lists: DataFrame, k: int, group, key: str) -> DataFrame:
+    """One row per query with the k nearest points of all cells that it visited."""
+    return lists.groupBy(*group, key).agg(F.slice(F.sort_array(F.flatten(F.collect_list("_near"))), 1, k).alias("_near"))
+
+
+def _ranked(lists: DataFrame, group, key: str) -> DataFrame:
+    return lists.select(*group, key, F.posexplode("_near").alias("_i", "_n")).select(
+        *group, key, (F.col("_i") + 1).alias("nb_rank"), "_n.nb_key", "_n.distance")
 
 
-def _best(pairs: DataFrame, k: int, group, key) -> DataFrame:
-    w = Window.partitionBy(*group, key).orderBy("distance", "nb_key")
-    return pairs.withColumn("nb_rank", F.row_number().over(w)).where(F.col("nb_rank") <= k)
+def _distance(a, b):
+    return F.sqrt(reduce(lambda x, y: x + y, [(i - j) * (i - j) for i, j in zip(a, b, strict=True)]))
 
 
-def pivot_cells(reference: DataFrame, features, group, key: str, pivots: int) -> DataFrame:
-    """Per group the array ``_pivots`` of up to ``pivots`` reference points, drawn by a
-    hash of their key, as the centres of its cells."""
-    drawn = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
-    some = reference.dropDuplicates([*group, *features]).withColumn("_i", F.row_number().over(drawn)).where(F.col("_i") <= pivots)
-    return some.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_i", *features))).alias("_pivots"))
+def _once(value, then):
+    """``then(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _pivot_pairs(queries: DataFrame, cells: DataFrame, features, group, key: str, exclude_self: bool) -> DataFrame:
-    """Candidates for queries with a cell ``_cell``, its pivot's distance ``_to_pivot`` and
-    a ``_reach``: reference points of the cell that can lie within the reach."""
-    pairs = queries.join(cells, [*group, "_cell"]).where(F.abs(F.col("_to_pivot") - F.col("_from_pivot")) <= F.col("_reach"))
-    return _compared(pairs, features, group, key, exclude_self)
+def pivot_cells(reference: DataFrame, features, group, key: str, pivots: int, least: int) -> DataFrame:
+    """Per group the array ``_pivots`` of up to ``pivots`` different reference points, drawn by
+    a hash of their key, as the centres of its cells; one for every ``least`` points."""
+    drawn = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+    enough = F.greatest(F.lit(1), F.count("*").over(Window.partitionBy(*group)) / least)
+    some = reference.dropDuplicates([*group, *features]).withColumns({"_i": F.row_number().over(drawn), "_most": enough})
+    some = some.where((F.col("_i") <= pivots) & (F.col("_i") <= F.col("_most")))
+    return some.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_i", *features))).alias("_pivots"))
 
 
 def pivot_knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("stationcode",), key: str = "time",
                    exclude_self: bool = True, pivots: int = 48) -> DataFrame:
-    """``knn_join`` for any number of features, with the same result.
-
-    Each reference point belongs to the cell of its nearest pivot. A query first
-    looks into its own cell; the k-th distance found there is its reach. By the
-    triangle inequality it can then leave out all cells that begin beyond its reach
-    and, in the others, all points whose distance to the pivot differs from its own by more."""
+    """``knn_join`` by pivots, for any number of features."""
     group, features = list(group), list(features)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
     q = query.where(notnull).select(*group, key, *features).checkpoint()
     base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
-    thin = _without_surplus(base, features, k, group, key)
-    centres = pivot_cells(base, features, group, key, pivots).checkpoint()
-
-    # Distances to all pivots of the group; the nearest pivot is the point's cell.
-    to_pivots = F.transform("_pivots", lambda p: _distance([F.col(f) for f in features], [p[f] for f in features]))
-    cell = (F.array_position("_away", F.array_min("_away")) - 1).cast("int")
-    placed = lambda df: df.join(centres, group).withColumn("_away", to_pivots).withColumn("_cell", cell)
-    cells = placed(thin).select(
-        *group, "_cell", F.get("_away", F.col("_cell")).alias("_from_pivot"), F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]
+    centres = F.broadcast(pivot_cells(base, features, group, key, pivots, 4 * k).checkpoint())
+
+    # The nearest pivot is the point's cell.
+    away_from = lambda p: _distance([F.col(f) for f in features], [p[f] for f in features])
+    nearest = F.array_min(F.transform("_pivots", lambda p, i: F.struct(away_from(p).alias("away"), i.alias("i"))))
+    placed = lambda df: df.join(centres, group).withColumn("_home", nearest).withColumn("_cell", F.col("_home.i"))
+    cells = placed(_without_surplus(base, features, k, group, key)).select(
+        *group, "_cell", F.col("_home.away").alias("_from_pivot"), F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]
     ).checkpoint()
-    radii = cells.groupBy(*group, "_cell").agg(F.max("_from_pivot").alias("radius")).groupBy(*group).agg(
-        F.map_from_entries(F.collect_list(F.struct("_cell", "radius"))).alias("_radii"))
+    radii = F.broadcast(cells.groupBy(*group, "_cell").agg(F.max("_from_pivot").alias("radius")).groupBy(*group).agg(
+        F.map_from_entries(F.collect_list(F.struct("_cell", "radius"))).alias("_radii")))
 
-    asked = placed(q).withColumns({"_to_pivot": F.get("_away", F.col("_cell")), "_reach": F.lit(float("inf"))}).checkpoint()
-    near = _best(_pivot_pairs(asked, cells, features, group, key, exclude_self), k, group, key).checkpoint()
-    reach = near.where(F.col("nb_rank") == k).select(*group, key, (F.col("distance") * (1 + 1e-9) + 1e-300).alias("_found"))
-    asked = asked.join(reach, [*group, key], "left").withColumn("_reach", F.coalesce("_found", "_reach")).join(radii, group)
+    on, points = [*group, "_cell"], cells.drop("_from_pivot")
+    asked = placed(q).select(*on, key, *features, F.lit(float("inf")).alias("_reach"))
+    near = _compared(asked, points, on, features, k, group, key, exclude_self).checkpoint()
+    reach = F.coalesce(F.get("_near", F.lit(k - 1))["distance"] * (1 + 1e-9) + 1e-300, F.lit(float("inf")))
 
-    def worth(pivot, i):
-        away, own = F.get("_away", i), F.get("_pivots", F.col("_cell"))
+    def worth(home, own, pivot, i):
         # The cell lies within its radius, and beyond the middle between both pivots.
         apart = _distance([pivot[f] for f in features], [own[f] for f in features])
-        begins = F.greatest(away - F.element_at("_radii", i), (away * away - F.col("_to_pivot") * F.col("_to_pivot")) / (2 * apart))
-        near_enough = begins <= F.col("_reach") + (F.col("_reach") + away) * 1e-9
-        return F.when(i != F.col("_cell"), F.when(near_enough, F.struct(i.alias("_cell"), away.alias("_to_pivot"))))
+        begins = lambda away: F.greatest(away - F.element_at("_radii", i), (away * away - home["away"] * home["away"]) / (2 * apart))
+        near_enough = _once(away_from(pivot), lambda away: begins(away) <= F.col("_reach") + (F.col("_reach") + away) * 1e-9)
+        return F.when((i != home["i"]) & near_enough, i)
 
-    others = asked.select(*group, key, *features, "_reach", F.inline(F.array_compact(F.transform("_pivots", worth))))
-    far = _pivot_pairs(others, cells, features, group, key, exclude_self)
-    return _best(near.drop("nb_rank").unionByName(far), k, group, key).select(*group, key, "nb_rank", "nb_key", "distance")
+    to_visit = _once(nearest, lambda home: _once(F.get("_pivots", home["i"]), lambda own: F.array_compact(
+        F.transform("_pivots", lambda pivot, i: worth(home, own, pivot, i)))))
+    others = near.withColumn("_reach", reach).join(centres, group).join(radii, group).select(
+        *group, key, *features, "_reach", F.explode(to_visit).alias("_cell"))
+    far = _compared(others, points, on, features, k, group, key, exclude_self)
+    lists = near.select(*group, key, "_near").unionByName(far.where(F.size("_near") > 0).select(*group, key, "_near"))
+    return _ranked(_merged(lists, k, group, key).checkpoint(), group, key)
 
 
 def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("stationcode",), key: str = "time",
@@ -197,7 +222,7 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     with the query's own key. Rows with a NULL feature take no part."""
     group = list(group)
     features = list(features)
-    if len(features) > 2 and grid is None:
+    if grid is None:
         return pivot_knn_join(query, reference, features, k, group, key, exclude_self)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
@@ -207,26 +232,15 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
     thin = _without_surplus(base, features, k, group, key)
     ref = thin.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features]).checkpoint()
-    grid = grid or choose_grid(base, features, group)
     stats = _group_stats(base, grid, group, k, None if base is q else q).checkpoint()
     ref = ref.join(stats.select(*group, "_r0"), group)
-    pending = q.join(stats, group)
-    if len(grid) == 1:
-        # One grid feature: the sorted-order bound is (nearly) exact, so the
-        # first round starts at its level and settles almost every point.
-        bound = _upper_bounds(q, ref, features, grid[0], k, group, key, exclude_self)
-        pending = pending.join(bound, [*group, key], "left")
-        start = F.coalesce(_level(F.col("_ub"), F.col("_r0")), F.lit(0))
-    else:
-        pending = pending.withColumn("_ub", F.lit(None).cast("double"))
-        start = F.lit(0)
-    pending = pending.withColumn("_lvl", start)
+    pending = q.join(stats, group).withColumn("_lvl", F.lit(0))
     offsets = [-1, 0, 1]
     cells = [f"_n{i}" for i in range(len(grid))]
     results = []
     for _ in range(max_rounds):
         width = F.col("_r0") * F.pow(F.lit(2.0), F.col("_lvl"))
-        qc = pending.select(*group, key, *features, "_lvl", *_cells(grid, width))
+        qc = pending.select(*group, key, *features, "_lvl", F.lit(float("inf")).alias("_reach"), *_cells(grid, width))
         for i in range(len(grid)):
             qc = qc.withColumn(f"_n{i}", F.explode(F.array(*[F.col(f"_c{i}") + F.lit(o) for o in offsets])))
         # Reference cells at each level still pending in the group.
@@ -235,24 +249,22 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
             *group, "_lvl", "nb_key", *[f"_r_{f}" for f in features],
             *[F.floor(F.col(f"_r_{g}") / width).cast("long").alias(f"_n{i}") for i, g in enumerate(grid)],
         )
-        pairs = _compared(qc.join(rc, [*group, "_lvl", *cells]), features, group, key, exclude_self)
-        top = _best(pairs, k, group, key).checkpoint()
-        summary = top.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_cnt"), F.max("distance").alias("_kd"))
+        lists = _compared(qc, rc, [*group, "_lvl", *cells], features, k, group, key, exclude_self)
+        top = _merged(lists, k, group, key).checkpoint()
+        summary = top.select(*group, key, F.size("_near").alias("_cnt"), F.get("_near", F.size("_near") - 1)["distance"].alias("_kd"))
         status = pending.join(summary, [*group, key], "left").withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
         w_now = F.col("_r0") * F.pow(F.lit(2.0), F.col("_lvl"))
         final = ((F.col("_cnt") == k) & (F.col("_kd") <= w_now)) | (w_now >= F.col("_extent"))
         # With k candidates their k-th distance bounds the true one, so a
         # width covering it settles the point next round. Short of k, widen
         # at most 4x per round, never past the group's extent.
-        tight = _level(F.least(F.col("_kd"), F.col("_ub")), F.col("_r0"))
-        loose = F.least(F.coalesce(_level(F.col("_ub"), F.col("_r0")), F.col("_lvl") + 2), F.col("_lvl") + 2,
-                        _level(F.col("_extent"), F.col("_r0")))
+        tight = _level(F.col("_kd"), F.col("_r0"))
+        loose = F.least(F.col("_lvl") + 2, _level(F.col("_extent"), F.col("_r0")))
         next_lvl = F.greatest(F.col("_lvl") + 1, F.when(F.col("_cnt") == k, tight).otherwise(loose))
         status = status.withColumns({"_final": F.coalesce(final, F.lit(False)), "_next": next_lvl}).checkpoint()
         done = status.where("_final").select(*group, key)
-        results.append(top.join(done, [*group, key], "left_semi").select(*group, key, "nb_rank", "nb_key", "distance"))
-        pending = status.where(~F.col("_final")).select(*group, key, *features, "_r0", "_extent", "_ub",
-                                                        F.col("_next").alias("_lvl"))
+        results.append(_ranked(top.join(done, [*group, key], "left_semi"), group, key))
+        pending = status.where(~F.col("_final")).select(*group, key, *features, "_r0", "_extent", F.col("_next").alias("_lvl"))
         if pending.isEmpty():
             break
     else:

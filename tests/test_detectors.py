@@ -160,3 +160,13 @@ def test_pivots_compare_fewer_pairs_than_a_grid(spark, monkeypatch):
         result = knn_join(rows, rows, names, 5, grid=grid).select("time", "nb_rank", "nb_key").toPandas()
         found.append((sum(p.count() for p in pairs), set(result.itertuples(index=False, name=None))))
     assert found[0][0] < found[1][0] / 2 and found[0][1] == found[1][1]
+
+
+def test_rows_kept_for_neighbours_grow_with_the_points_not_the_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    rows = spark.createDataFrame([(1, i, *map(float, rng.normal(size=2))) for i in range(2000)], ["stationcode", "time", "oc", "ec"])
+    compared, kept = neighbours._compared, []
+    monkeypatch.setattr(neighbours, "_compared", lambda *args: kept.append(compared(*args)) or kept[-1])
+    got, want = (join(rows, rows, ["oc", "ec"], 20).select("time", "nb_rank", "nb_key") for join in (knn_join, knn_brute_force))
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+    assert sum(k.count() for k in kept) < 10 * 2000
