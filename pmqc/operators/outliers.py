@@ -3,7 +3,7 @@
 Every detector takes points (group, key, features...) and returns
 (group, key, score) with larger scores more abnormal; ``label_by_contamination``
 turns scores into labels with the group's (1 - c) score quantile.
-Neighbour-based detectors share the exact grid-blocked ``knn_join``;
+Neighbour-based detectors share the exact ``knn_join``;
 histogram, PCA and cluster detectors are aggregations joined back to the
 points; random trees are grown on bounded samples and scored with
 higher-order array functions, all JVM-side.
@@ -15,6 +15,7 @@ import math
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,17 +90,32 @@ def knn_scores(points: DataFrame, features, k: int = 5, method: str = "mean", gr
 def lof_scores(points: DataFrame, features, k: int = 20, group=GROUP, key="time",
                neighbours: DataFrame | None = None) -> DataFrame:
     """Local outlier factor: mean local reachability density of the
-    neighbours over the point's own; groups with more than k points."""
+    neighbours over the point's own; groups with more than k points.
+
+    The neighbours are shuffled once, by group: a group has at most one point per
+    hour, so its k rows per point fit a task."""
     big, groups = _restrict(points, group, k)
     nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
         neighbours.join(groups, list(group), "left_semi")
     nb = nb.where(F.col("nb_rank") <= k)
-    kdist = nb.where(F.col("nb_rank") == k).select(*group, F.col(key).alias("nb_key"), F.col("distance").alias("_kd"))
-    reach = nb.join(kdist, [*group, "nb_key"]).select(*group, key, "nb_key", F.greatest("_kd", "distance").alias("_reach"))
-    lrd = reach.groupBy(*group, key).agg((F.lit(1.0) / (F.avg("_reach") + F.lit(1e-10))).alias("_lrd"))
-    nb_lrd = nb.join(lrd.select(*group, F.col(key).alias("nb_key"), F.col("_lrd").alias("_nb_lrd")), [*group, "nb_key"])
-    mean_nb = nb_lrd.groupBy(*group, key).agg(F.avg("_nb_lrd").alias("_m"))
-    return mean_nb.join(lrd, [*group, key]).select(*group, key, (F.col("_m") / F.col("_lrd")).alias("score"))
+
+    def factors(nb: pa.Table) -> pa.Table:
+        times, point = np.unique(nb[key].to_numpy(), return_inverse=True)
+        other, distance = np.searchsorted(times, nb["nb_key"].to_numpy()), nb["distance"].to_numpy()
+        last = nb["nb_rank"].to_numpy() == k
+        if not last.any():
+            times, score = times[:0], np.empty(0)
+        else:
+            reach = np.zeros(len(times))
+            reach[point[last]] = distance[last]
+            n = np.bincount(point)
+            density = 1.0 / (np.bincount(point, np.maximum(reach[other], distance)) / n + 1e-10)
+            score = np.bincount(point, density[other]) / n / density
+        same = nb.select(list(group)).take(pa.array(np.zeros(len(times), dtype=int)))
+        return same.append_column(key, pa.array(times, type=nb.schema.field(key).type)).append_column("score", pa.array(score))
+
+    schema = T.StructType([*[points.schema[c] for c in [*group, key]], T.StructField("score", T.DoubleType())])
+    return nb.select(*group, key, "nb_rank", "nb_key", "distance").groupBy(*group).applyInArrow(factors, schema)
 
 
 def abod_scores(points: DataFrame, features, k: int = 5, group=GROUP, key="time",
@@ -252,10 +268,9 @@ def kmeans(points: DataFrame, features, clusters: int = 8, iterations: int = 10,
            group=GROUP, key="time") -> DataFrame:
     """Per-group Lloyd iterations as joins and aggregations. Initial centres
     are the group's ``clusters`` points with the smallest seeded key hash.
-    Each iteration joins the points to their group's few centres (points x
-    clusters rows), assigns the nearest and averages; centres are
-    checkpointed so the lineage stays one iteration long. Returns centres
-    (group, cluster, features...)."""
+    Each iteration joins the points to their group's few centres, assigns
+    the nearest and averages; centres are checkpointed so the lineage stays
+    one iteration long. Returns centres (group, cluster, features...)."""
     w = Window.partitionBy(*group).orderBy(key_hash(group[0], key, seed), key)
     centres = points.withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= clusters).select(
         *group, "cluster", *features).checkpoint()
@@ -266,13 +281,13 @@ def kmeans(points: DataFrame, features, clusters: int = 8, iterations: int = 10,
 
 
 def assign_nearest(points: DataFrame, centres: DataFrame, features, group=GROUP, key="time") -> DataFrame:
-    """Each point with its nearest centre (ties to the smaller cluster id)."""
-    c = centres.select(*group, "cluster", *[F.col(f).alias(f"_c_{f}") for f in features])
-    d2 = reduce(lambda a, b: a + b, [_sq(F.col(f), F.col(f"_c_{f}")) for f in features])
-    pairs = points.select(*group, key, *features).join(c, list(group)).withColumn("_d2", d2)
-    best = pairs.groupBy(*group, key).agg(F.min_by(F.struct("cluster", "_d2"), F.struct("_d2", "cluster")).alias("_b"))
-    return best.select(*group, key, F.col("_b.cluster").alias("cluster"), F.sqrt(F.col("_b._d2")).alias("distance")) \
-        .join(points.select(*group, key, *features), [*group, key])
+    """Each point with its nearest centre (ties to the smaller cluster id). The few
+    centres of a group come to its points as an array."""
+    c = centres.groupBy(*group).agg(F.collect_list(F.struct("cluster", *features)).alias("_centres"))
+    apart = lambda c: reduce(lambda a, b: a + b, [_sq(F.col(f), c[f]) for f in features])
+    best = F.array_min(F.transform("_centres", lambda c: F.struct(apart(c).alias("_d2"), c["cluster"].alias("cluster"))))
+    return points.select(*group, key, *features).join(c, list(group)).withColumn("_b", best).select(
+        *group, key, "_b.cluster", F.sqrt("_b._d2").alias("distance"), *features)
 
 
 def cblof_scores(points: DataFrame, features, clusters: int = 8, alpha: float = 0.9, beta: float = 5.0,

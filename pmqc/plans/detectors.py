@@ -218,7 +218,7 @@ def ensemble(points: DataFrame, features, min_votes: int = 5, seed: int = 42) ->
     outlier verdict (at least ``min_votes`` agree). The neighbour table
     (k = 20) is computed once and shared by kNN, ABOD and LOF."""
     points = points.checkpoint()
-    nb = knn_join(points, points, features, 20).checkpoint()
+    nb = knn_join(points, points, features, 20)
     parts = {
         "abod": (od.abod_scores(points, features, 5, neighbours=nb), 0.05),
         "cblof": (od.cblof_scores(points, features, seed=seed), 0.05),
