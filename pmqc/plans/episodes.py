@@ -71,7 +71,9 @@ def spatial_consistency(spark: SparkSession, data_dir: str, k: int = 5, radius:
     ``radius`` kilometres that report in the same hour."""
     positions = station_positions(common.station_list(spark, data_dir), common.table(spark, data_dir, "site_positions").where("longitude is not null and latitude is not null"))
     s = common.series(spark, data_dir, species=["pm25"]).where("pm25 is not null")
-    told = s.select(F.col("stationcode").alias("neighbour"), "time", F.col("pm25").alias("theirs")).join(station_neighbours(positions, radius), "neighbour")
+    # Dealt out by hour first, so that what every station tells its many neighbours stays in its task.
+    hours = s.select(F.col("stationcode").alias("neighbour"), "time", F.col("pm25").alias("theirs")).repartition("time")
+    told = hours.join(F.broadcast(station_neighbours(positions, radius)), "neighbour")
     nearest = told.groupBy("stationcode", "time").agg(F.slice(F.sort_array(F.collect_list(F.struct("km", "neighbour", "theirs"))), 1, k).alias("_near"))
     values = F.array_sort(F.transform("_near", lambda x: x["theirs"]))
     middle = (F.get("_values", F.floor((F.size("_values") - 1) / 2).cast("int")) + F.get("_values", F.floor(F.size("_values") / 2).cast("int"))) / 2

@@ -38,6 +38,13 @@ def test_only_reporting_neighbours_within_reach_count(spark):
     assert all(got[b, a] == pytest.approx(km) for (a, b), km in got.items())
 
 
+def test_what_neighbours_tell_is_not_shuffled(spark, sf001, capsys):
+    episodes.spatial_consistency(spark, sf001).explain("simple")
+    plan = capsys.readouterr().out
+    gathered = plan[plan.index("[collect_list("):plan.index("[partial_collect_list(")]
+    assert "Exchange" not in gathered
+
+
 def test_every_reading_has_one_outcome(spark):
     hour = datetime(2023, 5, 1, 3)
     rows = [
