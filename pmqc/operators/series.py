@@ -7,10 +7,12 @@ instruments to one value, choose the carbon measurement method and pivot the
 species into one row per (station, hour): the table every QC job starts from.
 
 Scale: the wide series is built with ONE aggregation keyed by
-(stationcode, time) that evaluates every species as a conditional maximum,
-so Spark combines map-side and shuffles at most one row per key and map
-task. The station list is joined as a semi join; Spark broadcasts it when
-its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+(stationcode, time) that evaluates every species as a conditional maximum.
+With a few species Spark combines map-side and shuffles at most one row per key
+and map task; with many, readings are shuffled first, so that the memory of a
+task depends on the size of a shuffle partition and not on that of the files.
+The station list is joined as a semi join; Spark broadcasts it when its measured
+size is under ``spark.sql.autoBroadcastJoinThreshold`` and
 falls back to a shuffle join otherwise.
 """
 
@@ -87,6 +89,11 @@ def instrument_max(valid: DataFrame) -> DataFrame:
     )
 
 
+#: Up to so many species columns are aggregated before the shuffle, too. A row of more
+#: columns is large, and a task would hold one for every hour in its part of the files.
+FEW_MAXIMA = 12
+
+
 def _max_of(pid: int):
     return F.max(F.when(F.col("parameterid") == F.lit(pid), F.col("value")))
 
@@ -128,6 +135,8 @@ def wide_species(kept: DataFrame, species: list[str] | None = None) -> DataFrame
         else:
             needed += [pid for pid, name in catalog.SINGLE_ID_COLUMNS.items() if name == c]
     aggs = [_max_of(pid).alias(f"_m{pid}") for pid in needed]
+    if len(aggs) > FEW_MAXIMA:
+        kept = kept.repartition("stationcode", "time")
     if aggs:
         grouped = kept.groupBy("stationcode", "time").agg(*aggs)
     else:

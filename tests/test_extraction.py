@@ -18,3 +18,10 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, key):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), sql, data_dir, key=key)
+
+
+def test_readings_are_shuffled_before_they_become_wide_rows(spark, sf001, capsys):
+    """Else a task holds a wide row for every hour in its part of the files."""
+    ex.station_hour_series(spark, sf001).explain()
+    before = capsys.readouterr().out.split("Exchange hashpartitioning(stationcode", 1)[1]
+    assert "HashAggregate" not in before
