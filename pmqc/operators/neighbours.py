@@ -1,5 +1,8 @@
 """Exact k-nearest neighbours within groups, without comparing all pairs.
 
+A group of ordinary size, such as the hours of a station, is searched in one task: only
+its points are shuffled. Larger groups are cut into cells.
+
 Each reference point belongs to the cell of its nearest pivot, one of a few points drawn
 from its group. A query looks into its own cell first. The distance of the k-th point
 found there tells which other cells can hold a nearer one, so it visits only those.
@@ -85,23 +88,24 @@ def _without_surplus(points: DataFrame, features, k: int, group, key) -> DataFra
     return points.withColumn("_same", F.row_number().over(equal)).where(F.col("_same") <= k + 1).drop("_same")
 
 
-def _distance(a, b):
-    return F.sqrt(reduce(lambda x, y: x + y, [(i - j) * (i - j) for i, j in zip(a, b, strict=True)]))
-
-
 #: Distances that a task holds at a time.
 BLOCK = 1 << 20
+#: Queries that are compared with the same strip of points.
+STRIP = 256
+#: Points of a group that one task takes; larger groups are cut into cells.
+WHOLE = 500_000
 
 
-def _nearest(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: int):
-    """(query, point, distance) of the k nearest points within each query's reach, by
-    query and distance; ties go to the earlier point. ``same`` marks pairs to skip."""
+def _nearest_of_all(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: int):
+    """``nearest`` by comparing every query with every point."""
     found = []
     step = max(1, BLOCK // len(points))
     for start in range(0, len(asked), step):
         part = slice(start, start + step)
         apart = np.sqrt(reduce(np.add, [np.square(a[:, None] - p[None, :]) for a, p in zip(asked[part].T, points.T, strict=True)]))
-        valid = ~((apart > reach[part, None]) | same(part))
+        valid = ~(apart > reach[part, None])
+        if same is not None:
+            valid &= same[0][part, None] != same[1][None, :]
         apart[~valid] = np.inf
         if len(points) > k:
             valid &= ~(apart > np.partition(apart, k - 1, axis=1)[:, k - 1:k])
@@ -115,6 +119,45 @@ def _nearest(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k:
     return [np.concatenate(x) for x in zip(*found, strict=True)]
 
 
+def nearest(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: int):
+    """(query, point, distance) of the k nearest points within each query's reach, by
+    query and distance; ties go to the earlier point. ``same`` holds the keys of queries
+    and points if pairs with equal keys are to be skipped.
+
+    Queries that are close in the widest feature are first compared with the points next
+    to them there. The k-th distance found tells how wide a strip has to be searched."""
+    if len(points) <= 2 * STRIP:
+        return _nearest_of_all(asked, points, same, reach, k)
+    widest = int(np.argmax(points.std(axis=0)))
+    line, queries = np.argsort(points[:, widest], kind="stable"), np.argsort(asked[:, widest], kind="stable")
+    along, found = points[line, widest], [(queries[:0], line[:0], np.empty(0))]
+
+    def search(part, reach, low, high):
+        some = np.sort(line[low:high])
+        keys = None if same is None else (same[0][part], same[1][some])
+        query, point, apart = _nearest_of_all(asked[part], points[some], keys, reach, k)
+        return query, some[point], apart
+
+    for start in range(0, len(queries), STRIP):
+        part = queries[start:start + STRIP]
+        at, limit = asked[part, widest], reach[part]
+        low, high = np.searchsorted(along, at[0]), np.searchsorted(along, at[-1], "right")
+        query, _, apart = search(part, limit, max(0, low - STRIP // 4 - k), high + STRIP // 4 + k)
+        last = np.searchsorted(query, np.arange(len(part)), "right") - 1
+        enough = np.bincount(query, minlength=len(part)) == k
+        limit[enough] = np.minimum(limit[enough], apart[last[enough]] * (1 + 1e-9) + 1e-300)
+        margin = limit + (limit + np.abs(at)) * 1e-9
+        for few in np.array_split(np.argsort(limit, kind="stable"), 4):
+            if len(few):
+                low, high = np.searchsorted(along, (at - margin)[few].min()), np.searchsorted(along, (at + margin)[few].max(), "right")
+                if low < high:
+                    query, point, apart = search(part[few], limit[few], low, high)
+                    found.append((part[few][query], point, apart))
+    query, point, apart = [np.concatenate(x) for x in zip(*found, strict=True)]
+    order = np.argsort(query, kind="stable")
+    return query[order], point[order], apart[order]
+
+
 def _compared(queries: DataFrame, cells: DataFrame, on, features, k: int, group, key: str, exclude_self: bool) -> DataFrame:
     """Each query beside the points of one cell (equal ``on`` columns): a row for the query
     and cell, whose ``_near`` holds the k nearest of these points within ``_reach``."""
@@ -125,10 +168,9 @@ def _compared(queries: DataFrame, cells: DataFrame, on, features, k: int, group,
             asked = asked.slice(0, 0)
         else:
             points = points.sort_by("nb_key")
-            keys, others = asked[key].to_numpy(), points["nb_key"].to_numpy()
-            same = (lambda part: keys[part, None] == others[None, :]) if exclude_self else (lambda part: False)
+            same = (asked[key].to_numpy(), points["nb_key"].to_numpy()) if exclude_self else None
             columns = lambda table, names: np.column_stack([table[c].to_numpy().astype(float) for c in names])
-            found = _nearest(columns(asked, features), columns(points, [f"_r_{f}" for f in features]), same, asked["_reach"].to_numpy(), k)
+            found = nearest(columns(asked, features), columns(points, [f"_r_{f}" for f in features]), same, asked["_reach"].to_numpy(), k)
         query, point, apart = found
         ends = np.searchsorted(query, np.arange(asked.num_rows + 1)).astype(np.int32)
         near = pa.StructArray.from_arrays([pa.array(apart), points["nb_key"].combine_chunks().take(pa.array(point))], ["distance", "nb_key"])
@@ -174,7 +216,7 @@ def pivot_cells(reference: DataFrame, features, group, key: str, pivots: int, le
 
 def pivot_knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("stationcode",), key: str = "time",
                    exclude_self: bool = True, pivots: int = 48) -> DataFrame:
-    """``knn_join`` by pivots, for any number of features."""
+    """``knn_join`` by pivots, for groups of any size and any number of features."""
     group, features = list(group), list(features)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
@@ -222,10 +264,17 @@ def knn_join(query: DataFrame, reference: DataFrame, features, k: int, group=("s
     with the query's own key. Rows with a NULL feature take no part."""
     group = list(group)
     features = list(features)
-    if grid is None:
-        return pivot_knn_join(query, reference, features, k, group, key, exclude_self)
     ensure_checkpoint_dir(query.sparkSession)
     notnull = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
+    if grid is None:
+        q = query.where(notnull).select(*group, key, *features).checkpoint()
+        base = q if reference is query else reference.where(notnull).select(*group, key, *features).checkpoint()
+        largest = max(df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0 for df in {id(q): q, id(base): base}.values())
+        if largest > WHOLE:
+            return pivot_knn_join(q, q if base is q else base, features, k, group, key, exclude_self)
+        points = base.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_r_{f}") for f in features])
+        asked = q.withColumn("_reach", F.lit(float("inf")))
+        return _ranked(_compared(asked, points, group, features, k, group, key, exclude_self), group, key)
     # The inputs are read by every round: materialise them once so rounds
     # never recompute their lineage.
     q = query.where(notnull).select(*group, key, *features).checkpoint()

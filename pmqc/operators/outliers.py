@@ -3,7 +3,7 @@
 Every detector takes points (group, key, features...) and returns
 (group, key, score) with larger scores more abnormal; ``label_by_contamination``
 turns scores into labels with the group's (1 - c) score quantile.
-Neighbour-based detectors share the exact ``knn_join``;
+Neighbour-based detectors share the exact search of ``neighbours.nearest``;
 histogram, PCA and cluster detectors are aggregations joined back to the
 points; random trees are grown on bounded samples and scored with
 higher-order array functions, all JVM-side.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pmqc.functions.hashing import key_hash
-from pmqc.operators.neighbours import knn_join
+from pmqc.operators.neighbours import nearest
 
 GROUP = ("stationcode",)
 
@@ -64,85 +64,78 @@ def label_agreement(labels: DataFrame, columns, group=GROUP) -> DataFrame:
     return out.withColumn("share", F.when(F.col("compared") > 0, F.col("agree") / F.col("compared")))
 
 
-def _groups_larger_than(points: DataFrame, group, k: int) -> DataFrame:
-    """Groups with more than k points (one small row per group)."""
-    return points.groupBy(*group).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > k).select(*group)
+def _dealt_out(rows: DataFrame, by) -> DataFrame:
+    """``rows`` by group over a fixed number of partitions. Where few bytes are much
+    work, Spark is not to join partitions into fewer."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def _restrict(points: DataFrame, group, k: int):
-    """(points of groups with more than k points, those groups)."""
-    groups = _groups_larger_than(points, group, k)
-    return points.join(groups, list(group), "left_semi"), groups
+def _scored_by_neighbours(points: DataFrame, features, k: int, score, group, key) -> DataFrame:
+    """``score(x, query, point, distance)`` of each group with more than k points. ``x``
+    holds its points by key, the others the k nearest other points of each, by distance.
 
+    A group has at most one point per hour, so it fits a task. Neighbours are found in
+    the task that scores them, and only the points are shuffled."""
 
-def knn_scores(points: DataFrame, features, k: int = 5, method: str = "mean", group=GROUP, key="time",
-               neighbours: DataFrame | None = None) -> DataFrame:
+    def task(pts: pa.Table) -> pa.Table:
+        if pts.num_rows <= k:
+            pts, scores = pts.slice(0, 0), np.empty(0)
+        else:
+            pts = pts.sort_by(key)
+            x, keys = np.column_stack([pts[f].to_numpy().astype(float) for f in features]), pts[key].to_numpy()
+            scores = score(x, *nearest(x, x, (keys, keys), np.full(len(x), np.inf), k))
+        return pts.select([*group, key]).append_column("score", pa.array(scores, type=pa.float64(), from_pandas=True))
+
+    schema = T.StructType([*[points.schema[c] for c in [*group, key]], T.StructField("score", T.DoubleType())])
+    pts = points.dropna(subset=list(features)).select(*group, key, *features)
+    return _dealt_out(pts, group).groupBy(*group).applyInArrow(task, schema)
+
+
+def knn_scores(points: DataFrame, features, k: int = 5, method: str = "mean", group=GROUP, key="time") -> DataFrame:
     """Mean (or largest) distance to the k nearest neighbours; groups with
     more than k points."""
-    big, groups = _restrict(points, group, k)
-    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
-        neighbours.join(groups, list(group), "left_semi")
-    nb = nb.where(F.col("nb_rank") <= k)
-    agg = F.avg("distance") if method == "mean" else F.max("distance")
-    return nb.groupBy(*group, key).agg(agg.alias("score"))
+
+    def score(x, query, point, distance):
+        if method == "mean":
+            return np.bincount(query, distance, len(x)) / np.bincount(query, minlength=len(x))
+        return distance[np.searchsorted(query, np.arange(len(x)), "right") - 1]
+
+    return _scored_by_neighbours(points, features, k, score, group, key)
 
 
-def lof_scores(points: DataFrame, features, k: int = 20, group=GROUP, key="time",
-               neighbours: DataFrame | None = None) -> DataFrame:
+def lof_scores(points: DataFrame, features, k: int = 20, group=GROUP, key="time") -> DataFrame:
     """Local outlier factor: mean local reachability density of the
-    neighbours over the point's own; groups with more than k points.
-
-    The neighbours are shuffled once, by group: a group has at most one point per
-    hour, so its k rows per point fit a task."""
-    big, groups = _restrict(points, group, k)
-    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
-        neighbours.join(groups, list(group), "left_semi")
-    nb = nb.where(F.col("nb_rank") <= k)
-
-    def factors(nb: pa.Table) -> pa.Table:
-        times, point = np.unique(nb[key].to_numpy(), return_inverse=True)
-        other, distance = np.searchsorted(times, nb["nb_key"].to_numpy()), nb["distance"].to_numpy()
-        last = nb["nb_rank"].to_numpy() == k
-        if not last.any():
-            times, score = times[:0], np.empty(0)
-        else:
-            reach = np.zeros(len(times))
-            reach[point[last]] = distance[last]
-            n = np.bincount(point)
-            density = 1.0 / (np.bincount(point, np.maximum(reach[other], distance)) / n + 1e-10)
-            score = np.bincount(point, density[other]) / n / density
-        same = nb.select(list(group)).take(pa.array(np.zeros(len(times), dtype=int)))
-        return same.append_column(key, pa.array(times, type=nb.schema.field(key).type)).append_column("score", pa.array(score))
+    neighbours over the point's own; groups with more than k points."""
 
-    schema = T.StructType([*[points.schema[c] for c in [*group, key]], T.StructField("score", T.DoubleType())])
-    return nb.select(*group, key, "nb_rank", "nb_key", "distance").groupBy(*group).applyInArrow(factors, schema)
+    def score(x, query, point, distance):
+        n = np.bincount(query, minlength=len(x))
+        reach = distance[np.cumsum(n) - 1]
+        density = 1.0 / (np.bincount(query, np.maximum(reach[point], distance), len(x)) / n + 1e-10)
+        return np.bincount(query, density[point], len(x)) / n / density
+
+    return _scored_by_neighbours(points, features, k, score, group, key)
 
 
-def abod_scores(points: DataFrame, features, k: int = 5, group=GROUP, key="time",
-                neighbours: DataFrame | None = None) -> DataFrame:
+def abod_scores(points: DataFrame, features, k: int = 5, group=GROUP, key="time") -> DataFrame:
     """Angle-based outlier score: minus the population variance, over pairs
     of the k nearest neighbours at non-zero distance, of the distance-
     weighted cosine term ((a-p).(b-p)) / (|a-p|^2 |b-p|^2). Only k(k-1)/2
-    pairs per point are formed."""
-    big, groups = _restrict(points, group, k)
-    nb = knn_join(big, big, features, k, group, key) if neighbours is None else \
-        neighbours.join(groups, list(group), "left_semi")
-    nb = nb.where((F.col("nb_rank") <= k) & (F.col("distance") > 0))
-    coords = big.select(*group, F.col(key).alias("nb_key"), *[F.col(f).alias(f"_o_{f}") for f in features])
-    own = big.select(*group, key, *[F.col(f).alias(f"_p_{f}") for f in features])
-    vec = nb.join(coords, [*group, "nb_key"]).join(own, [*group, key]).select(
-        *group, key, "nb_rank", *[(F.col(f"_o_{f}") - F.col(f"_p_{f}")).alias(f"_d_{f}") for f in features]
-    )
-    a = vec.select(*group, key, F.col("nb_rank").alias("_ra"), *[F.col(f"_d_{f}").alias(f"_a_{f}") for f in features])
-    b = vec.select(*group, key, F.col("nb_rank").alias("_rb"), *[F.col(f"_d_{f}").alias(f"_b_{f}") for f in features])
-    pairs = a.join(b, [*group, key]).where(F.col("_ra") < F.col("_rb"))
-    dot = reduce(lambda x, y: x + y, [F.col(f"_a_{f}") * F.col(f"_b_{f}") for f in features])
-    na = reduce(lambda x, y: x + y, [F.col(f"_a_{f}") * F.col(f"_a_{f}") for f in features])
-    nb2 = reduce(lambda x, y: x + y, [F.col(f"_b_{f}") * F.col(f"_b_{f}") for f in features])
-    w = pairs.select(*group, key, (dot / (na * nb2)).alias("_w"))
-    var = w.groupBy(*group, key).agg(F.var_pop("_w").alias("_v"))
-    out = big.select(*group, key).join(var, [*group, key], "left")
-    return out.select(*group, key, (-F.col("_v")).alias("score"))
+    pairs per point are formed; NULL for a point without any."""
+
+    def score(x, query, point, distance):
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        away = np.full((len(x), k, x.shape[1]), np.nan)
+        apart = distance > 0
+        away[query[apart], rank[apart]] = (x[point] - x[query])[apart]
+        a, b = np.triu_indices(k, 1)
+        length = np.square(away).sum(axis=2)
+        terms = (away[:, a] * away[:, b]).sum(axis=2) / (length[:, a] * length[:, b])
+        formed = ~np.isnan(terms)
+        n = np.where(formed.any(axis=1), formed.sum(axis=1), np.nan)
+        mean = np.where(formed, terms, 0.0).sum(axis=1) / n
+        return -np.where(formed, np.square(terms - mean[:, None]), 0.0).sum(axis=1) / n
+
+    return _scored_by_neighbours(points, features, k, score, group, key)
 
 
 def hbos_scores(points: DataFrame, features, bins: int = 10, alpha: float = 0.1, group=GROUP, key="time") -> DataFrame:
@@ -416,7 +409,7 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
         return pd.DataFrame({"stationcode": [station], "tree": [tree], "feat": [feat], "thr": [thr],
                              "left": [left], "right": [right], "leaf_len": [leaf_len]})
 
-    forest = sampled.select(*group, "tree", *fnames).groupBy(*group, "tree").applyInPandas(grow, _TREE_SCHEMA)
+    forest = _dealt_out(sampled.select(*group, "tree", *fnames), [*group, "tree"]).groupBy(*group, "tree").applyInPandas(grow, _TREE_SCHEMA)
     forest = forest.checkpoint()
     c_norm = average_path(float(sample))
 
@@ -440,7 +433,7 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
 
     schema = T.StructType([points.schema["stationcode"], points.schema[key], T.StructField("score", T.DoubleType())])
     pts = points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames])
-    return pts.groupBy(*group).cogroup(forest.groupBy(*group)).applyInPandas(score, schema)
+    return _dealt_out(pts, group).groupBy(*group).cogroup(_dealt_out(forest, group).groupBy(*group)).applyInPandas(score, schema)
 
 
 # ---- one-class SVM (random Fourier features) --------------------------------
@@ -478,4 +471,4 @@ def one_class_svm_scores(points: DataFrame, features, nu: float = 0.5, dims: int
 
     schema = T.StructType([*[points.schema[g] for g in group], points.schema[key], T.StructField("score", T.DoubleType())])
     pts = points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames])
-    return pts.groupBy(*group).applyInPandas(score, schema)
+    return _dealt_out(pts, group).groupBy(*group).applyInPandas(score, schema)

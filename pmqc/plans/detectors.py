@@ -215,20 +215,18 @@ DETECTORS = ["abod", "cblof", "feature_bagging", "hbos", "iforest", "knn", "pca"
 
 def ensemble(points: DataFrame, features, min_votes: int = 5, seed: int = 42) -> DataFrame:
     """Labels of the nine detectors per point, their vote count and the
-    outlier verdict (at least ``min_votes`` agree). The neighbour table
-    (k = 20) is computed once and shared by kNN, ABOD and LOF."""
+    outlier verdict (at least ``min_votes`` agree)."""
     points = points.checkpoint()
-    nb = knn_join(points, points, features, 20)
     parts = {
-        "abod": (od.abod_scores(points, features, 5, neighbours=nb), 0.05),
+        "abod": (od.abod_scores(points, features, 5), 0.05),
         "cblof": (od.cblof_scores(points, features, seed=seed), 0.05),
         "feature_bagging": (od.feature_bagging_scores(points, features, 35, 10, seed), 0.05),
         "hbos": (od.hbos_scores(points, features), 0.05),
         "iforest": (od.isolation_forest_scores(points, features, seed=seed), 0.05),
-        "knn": (od.knn_scores(points, features, 5, neighbours=nb), 0.05),
+        "knn": (od.knn_scores(points, features, 5), 0.05),
         "pca": (od.pca_scores(points, features), 0.1),
         "ocsvm": (od.one_class_svm_scores(points, features, seed=seed), 0.1),
-        "lof": (od.lof_scores(points, features, 20, neighbours=nb), 0.1),
+        "lof": (od.lof_scores(points, features, 20), 0.1),
     }
     out = points.select("stationcode", "time")
     for name in DETECTORS:

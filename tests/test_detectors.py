@@ -149,6 +149,7 @@ def test_neighbours_in_eight_features_equal_brute_force(spark):
 
 def test_pivots_compare_fewer_pairs_than_a_grid(spark, monkeypatch):
     """Counts the distances worked out for compositions that differ in all eight features."""
+    monkeypatch.setattr(neighbours, "WHOLE", 0)
     rng = np.random.default_rng(9)
     names, centres = [f"f{i}" for i in range(8)], rng.normal(size=(30, 8)) * 5
     points = [(1, i, *map(float, centres[i % 30] + rng.normal(size=8))) for i in range(3000)]
@@ -163,6 +164,7 @@ def test_pivots_compare_fewer_pairs_than_a_grid(spark, monkeypatch):
 
 
 def test_rows_kept_for_neighbours_grow_with_the_points_not_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WHOLE", 0)
     rng = np.random.default_rng(10)
     rows = spark.createDataFrame([(1, i, *map(float, rng.normal(size=2))) for i in range(2000)], ["stationcode", "time", "oc", "ec"])
     compared, kept = neighbours._compared, []
@@ -170,3 +172,30 @@ def test_rows_kept_for_neighbours_grow_with_the_points_not_the_pairs(spark, monk
     got, want = (join(rows, rows, ["oc", "ec"], 20).select("time", "nb_rank", "nb_key") for join in (knn_join, knn_brute_force))
     assert got.exceptAll(want).isEmpty() and got.count() == want.count()
     assert sum(k.count() for k in kept) < 10 * 2000
+
+
+@pytest.mark.parametrize("score", [od.knn_scores, od.lof_scores, od.abod_scores])
+def test_scores_by_neighbours_shuffle_the_points_only_once(spark, capsys, score):
+    rows = spark.createDataFrame([(1, i, float(i % 7), float(i % 5)) for i in range(40)], ["stationcode", "time", "oc", "ec"])
+    score(rows, ["oc", "ec"], 5).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_search_in_strips_equals_comparing_all(width):
+    rng = np.random.default_rng(width)
+    points, keys = np.round(rng.lognormal(size=(1500, width)), 1), np.arange(1500)
+    far, reach = points[:400] * 3, rng.uniform(0, 2, 400)
+    for asked, same, within in ((points, (keys, keys), np.full(1500, np.inf)), (far, None, reach)):
+        got, want = (search(asked, points, same, within, 9) for search in (neighbours.nearest, neighbours._nearest_of_all))
+        assert all(np.array_equal(a, b) for a, b in zip(got, want, strict=True))
+
+
+def test_groups_too_large_for_a_task_are_cut_into_cells(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([(1, i, *map(float, rng.normal(size=2))) for i in range(900)], ["stationcode", "time", "oc", "ec"])
+    monkeypatch.setattr(neighbours, "WHOLE", 500)
+    cut, calls = neighbours.pivot_knn_join, []
+    monkeypatch.setattr(neighbours, "pivot_knn_join", lambda *args: calls.append(1) or cut(*args))
+    got, want = (join(rows, rows, ["oc", "ec"], 5).select("time", "nb_rank", "nb_key") for join in (knn_join, knn_brute_force))
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count() and calls
