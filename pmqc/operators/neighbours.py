@@ -90,19 +90,23 @@ def _without_surplus(points: DataFrame, features, k: int, group, key) -> DataFra
 
 #: Distances that a task holds at a time.
 BLOCK = 1 << 20
-#: Queries that are compared with the same strip of points.
-STRIP = 256
+#: Queries at most that are compared with the same points.
+TOGETHER = 64
 #: Points of a group that one task takes; larger groups are cut into cells.
 WHOLE = 500_000
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.sqrt(reduce(np.add, [np.square(x[:, None] - y[None, :]) for x, y in zip(a.T, b.T, strict=True)]))
+
+
 def _nearest_of_all(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: int):
     """``nearest`` by comparing every query with every point."""
     found = []
     step = max(1, BLOCK // len(points))
     for start in range(0, len(asked), step):
         part = slice(start, start + step)
-        apart = np.sqrt(reduce(np.add, [np.square(a[:, None] - p[None, :]) for a, p in zip(asked[part].T, points.T, strict=True)]))
+        apart = _apart(asked[part], points)
         valid = ~(apart > reach[part, None])
         if same is not None:
             valid &= same[0][part, None] != same[1][None, :]
@@ -124,40 +128,49 @@ def nearest(asked: np.ndarray, points: np.ndarray, same, reach: np.ndarray, k: i
     query and distance; ties go to the earlier point. ``same`` holds the keys of queries
     and points if pairs with equal keys are to be skipped.
 
-    Queries that are close in the widest feature are first compared with the points next
-    to them there. The k-th distance found tells how wide a strip has to be searched."""
-    if len(points) <= 2 * STRIP:
+    Queries that lie close together form a block. They are first compared with the points
+    next to the block; the k-th distance found there tells how far around it to search."""
+    if len(points) <= 4 * TOGETHER:
         return _nearest_of_all(asked, points, same, reach, k)
-    widest = int(np.argmax(points.std(axis=0)))
-    line, queries = np.argsort(points[:, widest], kind="stable"), np.argsort(asked[:, widest], kind="stable")
-    along, found = points[line, widest], [(queries[:0], line[:0], np.empty(0))]
-
-    def search(part, reach, low, high):
-        some = np.sort(line[low:high])
-        keys = None if same is None else (same[0][part], same[1][some])
-        query, point, apart = _nearest_of_all(asked[part], points[some], keys, reach, k)
-        return query, some[point], apart
-
-    for start in range(0, len(queries), STRIP):
-        part = queries[start:start + STRIP]
-        at, limit = asked[part, widest], reach[part]
-        low, high = np.searchsorted(along, at[0]), np.searchsorted(along, at[-1], "right")
-        query, _, apart = search(part, limit, max(0, low - STRIP // 4 - k), high + STRIP // 4 + k)
-        last = np.searchsorted(query, np.arange(len(part)), "right") - 1
-        enough = np.bincount(query, minlength=len(part)) == k
-        limit[enough] = np.minimum(limit[enough], apart[last[enough]] * (1 + 1e-9) + 1e-300)
-        margin = limit + (limit + np.abs(at)) * 1e-9
-        for few in np.array_split(np.argsort(limit, kind="stable"), 4):
+    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+    first, sides = k + TOGETHER, [np.ascontiguousarray(p) for p in points.T]
+    for part in _blocks(asked):
+        at, limit = asked[part], reach[part]
+        # No query of the block is nearer to a point than the box around them.
+        gap = reduce(np.maximum, [np.maximum(low - p, p - high) for p, low, high in zip(sides, at.min(axis=0), at.max(axis=0), strict=True)])
+        if first < len(points):
+            some = np.argpartition(gap, first)[:first]
+            apart = _apart(at, points[some])
+            if same is not None:
+                apart[same[0][part, None] == same[1][some]] = np.inf
+            limit = np.minimum(limit, np.partition(apart, k - 1, axis=1)[:, k - 1] * (1 + 1e-9) + 1e-300)
+        margin = limit + (limit + np.abs(at).max(axis=1)) * 1e-9
+        for few in np.array_split(np.argsort(limit, kind="stable"), [len(part) * 7 // 8]):
             if len(few):
-                low, high = np.searchsorted(along, (at - margin)[few].min()), np.searchsorted(along, (at + margin)[few].max(), "right")
-                if low < high:
-                    query, point, apart = search(part[few], limit[few], low, high)
-                    found.append((part[few][query], point, apart))
+                some = np.flatnonzero(gap <= margin[few].max())
+                if len(some):
+                    keys = None if same is None else (same[0][part[few]], same[1][some])
+                    query, point, apart = _nearest_of_all(at[few], points[some], keys, limit[few], k)
+                    found.append((part[few][query], some[point], apart))
     query, point, apart = [np.concatenate(x) for x in zip(*found, strict=True)]
     order = np.argsort(query, kind="stable")
     return query[order], point[order], apart[order]
 
 
+def _blocks(x: np.ndarray) -> list[np.ndarray]:
+    """The rows of ``x`` in blocks of close ones, halved along their widest feature."""
+    done, todo = [], [np.arange(len(x))]
+    while todo:
+        part = todo.pop()
+        if len(part) <= TOGETHER:
+            done.append(part)
+        else:
+            widest = np.argmax(np.ptp(x[part], axis=0))
+            part = part[np.argpartition(x[part, widest], len(part) // 2)]
+            todo += [part[:len(part) // 2], part[len(part) // 2:]]
+    return done
+
+
 def _compared(queries: DataFrame, cells: DataFrame, on, features, k: int, group, key: str, exclude_self: bool) -> DataFrame:
     """Each query beside the points of one cell (equal ``on`` columns): a row for the query
     and cell, whose ``_near`` holds the k nearest of these points within ``_reach``."""
