@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -103,17 +104,18 @@ def knn_scores(points: DataFrame, features, k: int = 5, method: str = "mean", gr
     return _scored_by_neighbours(points, features, k, score, group, key)
 
 
+def _outlier_factor(x, query, point, distance):
+    n = np.bincount(query, minlength=len(x))
+    reach = distance[np.cumsum(n) - 1]
+    density = 1.0 / (np.bincount(query, np.maximum(reach[point], distance), len(x)) / n + 1e-10)
+    return np.bincount(query, density[point], len(x)) / n / density
+
+
 def lof_scores(points: DataFrame, features, k: int = 20, group=GROUP, key="time") -> DataFrame:
     """Local outlier factor: mean local reachability density of the
     neighbours over the point's own; groups with more than k points."""
 
-    def score(x, query, point, distance):
-        n = np.bincount(query, minlength=len(x))
-        reach = distance[np.cumsum(n) - 1]
-        density = 1.0 / (np.bincount(query, np.maximum(reach[point], distance), len(x)) / n + 1e-10)
-        return np.bincount(query, density[point], len(x)) / n / density
-
-    return _scored_by_neighbours(points, features, k, score, group, key)
+    return _scored_by_neighbours(points, features, k, _outlier_factor, group, key)
 
 
 def abod_scores(points: DataFrame, features, k: int = 5, group=GROUP, key="time") -> DataFrame:
@@ -243,18 +245,30 @@ def feature_subsets(n_features: int, rounds: int = 10, seed: int = 42) -> list[t
 def feature_bagging_scores(points: DataFrame, features, k: int = 35, rounds: int = 10, seed: int = 42,
                            group=GROUP, key="time") -> DataFrame:
     """Mean LOF over random feature subsets. Each distinct subset is scored
-    once and weighted by how many rounds drew it."""
+    once and weighted by how many rounds drew it, all in the task that has the
+    group's points."""
     subsets = feature_subsets(len(features), rounds, seed)
     weights: dict[tuple[int, ...], int] = {}
     for s in subsets:
         weights[s] = weights.get(s, 0) + 1
-    parts = []
-    for subset, weight in weights.items():
-        cols = [features[i] for i in subset]
-        lof = lof_scores(points, cols, k, group, key)
-        parts.append(lof.select(*group, key, (F.col("score") * F.lit(float(weight))).alias("_ws")))
-    allp = reduce(lambda a, b: a.unionByName(b), parts)
-    return allp.groupBy(*group, key).agg((F.sum("_ws") / F.lit(float(rounds))).alias("score"))
+    group = list(group)
+
+    def task(pts: pa.Table) -> pa.Table:
+        pts = pts.sort_by(key)
+        x, keys = np.column_stack([pts[f].to_numpy().astype(float) for f in features]), pts[key].to_numpy()
+        total, scored = np.zeros(len(x)), np.zeros(len(x), dtype=bool)
+        for subset, weight in weights.items():
+            some = x[:, subset]
+            full = np.flatnonzero(~np.isnan(some).any(axis=1))
+            if len(full) > k:
+                some, same = some[full], (keys[full], keys[full])
+                total[full] += weight * _outlier_factor(some, *nearest(some, some, same, np.full(len(some), np.inf), k))
+                scored[full] = True
+        return pts.select([*group, key]).append_column("_ws", pa.array(total)).filter(pa.array(scored))
+
+    schema = T.StructType([*[points.schema[c] for c in [*group, key]], T.StructField("_ws", T.DoubleType())])
+    scores = _dealt_out(points.select(*group, key, *features), group).groupBy(*group).applyInArrow(task, schema)
+    return scores.groupBy(*group, key).agg((F.sum("_ws") / F.lit(float(rounds))).alias("score"))
 
 
 def kmeans(points: DataFrame, features, clusters: int = 8, iterations: int = 10, seed: int = 42,
@@ -314,17 +328,6 @@ def cblof_scores(points: DataFrame, features, clusters: int = 8, alpha: float =
 
 # ---- isolation forest --------------------------------------------------------
 
-_TREE_SCHEMA = T.StructType([
-    T.StructField("stationcode", T.LongType()),
-    T.StructField("tree", T.IntegerType()),
-    T.StructField("feat", T.ArrayType(T.IntegerType())),
-    T.StructField("thr", T.ArrayType(T.DoubleType())),
-    T.StructField("left", T.ArrayType(T.IntegerType())),
-    T.StructField("right", T.ArrayType(T.IntegerType())),
-    T.StructField("leaf_len", T.ArrayType(T.DoubleType())),
-])
-
-
 def average_path(n: float) -> float:
     """Expected path length of an unsuccessful search in a binary search
     tree of n points (the normaliser of isolation depth)."""
@@ -335,51 +338,47 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + 0.5772156649) - 2.0 * (n - 1.0) / n
 
 
-def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """One isolation tree as flat arrays; leaves carry depth + c(size)."""
+def _grow_tree(columns: list[list[float]], rng: np.random.Generator, max_depth: int):
+    """One isolation tree of the points in ``columns`` (a list per feature) as flat
+    arrays; leaves carry depth + c(size). Most nodes hold few points, for which plain
+    lists are faster than arrays."""
     feat, thr, left, right, leaf_len = [], [], [], [], []
 
-    def node(idx, depth):
-        me = len(feat)
+    def node(columns, depth):
+        me, size = len(feat), len(columns[0])
         feat.append(-1)
         thr.append(0.0)
         left.append(-1)
         right.append(-1)
         leaf_len.append(0.0)
-        pts = x[idx]
-        if depth >= max_depth or len(idx) <= 1:
-            leaf_len[me] = depth + average_path(len(idx))
+        usable = []
+        if depth < max_depth and size > 1:
+            spans = [(i, min(c), max(c)) for i, c in enumerate(columns)]
+            usable = [s for s in spans if s[1] < s[2]]
+        if not usable:
+            leaf_len[me] = depth + average_path(size)
             return me
-        spans = pts.max(axis=0) - pts.min(axis=0)
-        usable = np.flatnonzero(spans > 0)
-        if usable.size == 0:
-            leaf_len[me] = depth + average_path(len(idx))
-            return me
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(pts[:, f].min(), pts[:, f].max()))
-        go_left = pts[:, f] < t
+        f, low, high = usable[rng.integers(0, len(usable))]
+        t = rng.uniform(low, high)
+        below = [x < t for x in columns[f]]
         feat[me], thr[me] = f, t
-        left[me] = node(idx[go_left], depth + 1)
-        right[me] = node(idx[~go_left], depth + 1)
+        left[me] = node([list(compress(c, below)) for c in columns], depth + 1)
+        above = [not x for x in below]
+        right[me] = node([list(compress(c, above)) for c in columns], depth + 1)
         return me
 
-    node(np.arange(len(x)), 0)
+    node(columns, 0)
     return feat, thr, left, right, leaf_len
 
 
 def tree_samples(points: DataFrame, features, trees: int, sample: int, seed: int = 42, group=GROUP, key="time") -> DataFrame:
     """A sample of at most ``sample`` points per group for each tree, drawn anew
     for every tree by a seeded hash of (group, key, tree)."""
-    n = points.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-
-    def draw(tree):
-        return F.pmod(F.xxhash64(*group, key, tree, F.lit(seed)), F.lit(1 << 31)) / F.lit(float(1 << 31))
-
-    # A point is repeated only for the trees that may sample it: about twice
-    # the needed share, then the exact first ``sample``.
-    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < F.lit(2.0 * sample) / F.col("_n"))
-    draws = points.join(n, list(group)).select(*group, key, *features, F.explode(chosen).alias("tree"))
-    draws = draws.withColumn("_h", draw(F.col("tree")))
+    draw = F.pmod(F.xxhash64(*group, key, "tree", F.lit(seed)), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    counted = points.withColumn("_n", F.count("*").over(Window.partitionBy(*group)))
+    each = counted.select(*group, key, *features, "_n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    # Only about twice the needed share is sorted, for the exact first ``sample``.
+    draws = each.withColumn("_h", draw).where(F.col("_h") < F.lit(2.0 * sample) / F.col("_n")).drop("_n")
     wt = Window.partitionBy(*group, "tree").orderBy("_h", key)
     return draws.withColumn("_r", F.row_number().over(wt)).where(F.col("_r") <= sample).drop("_r", "_h")
 
@@ -394,46 +393,38 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
     them side by side."""
     if list(group) != ["stationcode"]:
         raise ValueError("isolation_forest_scores groups by stationcode")
-    sampled = tree_samples(points, features, trees, sample, seed, group, key)
     max_depth = int(math.ceil(math.log2(max(sample, 2))))
     fnames = list(features)
-
-    def grow(pdf):
-        import pandas as pd
-
-        station = int(pdf["stationcode"].iloc[0])
-        tree = int(pdf["tree"].iloc[0])
-        rng = np.random.default_rng([seed, station % (2**31), tree])
-        x = pdf[fnames].to_numpy(dtype=float)
-        feat, thr, left, right, leaf_len = _grow_tree(x, rng, max_depth)
-        return pd.DataFrame({"stationcode": [station], "tree": [tree], "feat": [feat], "thr": [thr],
-                             "left": [left], "right": [right], "leaf_len": [leaf_len]})
-
-    forest = _dealt_out(sampled.select(*group, "tree", *fnames), [*group, "tree"]).groupBy(*group, "tree").applyInPandas(grow, _TREE_SCHEMA)
-    forest = forest.checkpoint()
     c_norm = average_path(float(sample))
 
-    def score(pts, forest):
+    def score(pts, sampled):
         """Mean depth of a station's points, all of them one step at a time."""
         import pandas as pd
 
-        x = pts[fnames].to_numpy(dtype=float)
-        total = np.zeros(len(x))
-        forest = forest.sort_values("tree")
-        for feat, thr, left, right, leaf_len in zip(*(forest[c] for c in ("feat", "thr", "left", "right", "leaf_len"))):
-            node = np.zeros(len(x), dtype=int)
-            feat, thr, left, right = np.asarray(feat), np.asarray(thr), np.asarray(left), np.asarray(right)
-            for _ in range(max_depth + 1):
-                f = feat[node]
-                below = np.where(x[np.arange(len(x)), np.maximum(f, 0)] < thr[node], left[node], right[node])
-                node = np.where(f < 0, node, below)
-            total += np.asarray(leaf_len)[node]
-        mean = total / max(len(forest), 1)
-        return pd.DataFrame({"stationcode": pts["stationcode"], key: pts[key], "score": 2.0 ** (-mean / c_norm)})
+        station = int(pts["stationcode"].iloc[0])
+        columns, rows = [np.ascontiguousarray(pts[f], dtype=float) for f in fnames], np.arange(len(pts))
+        total, grown = np.zeros(len(pts)), 0
+        for tree, some in sampled.groupby("tree"):
+            rng = np.random.default_rng([seed, station % (2**31), tree])
+            feat, thr, left, right, leaf_len = map(np.asarray, _grow_tree([some[f"_s_{f}"].tolist() for f in fnames], rng, max_depth))
+            depth, todo = np.zeros(len(pts)), [(0, rows)]
+            while todo:
+                node, here = todo.pop()
+                if feat[node] < 0:
+                    depth[here] = leaf_len[node]
+                elif len(here):
+                    below = columns[feat[node]][here] < thr[node]
+                    todo += [(left[node], here[below]), (right[node], here[~below])]
+            total += depth
+            grown += 1
+        return pd.DataFrame({"stationcode": pts["stationcode"], key: pts[key], "score": 2.0 ** (-total / max(grown, 1) / c_norm)})
 
     schema = T.StructType([points.schema["stationcode"], points.schema[key], T.StructField("score", T.DoubleType())])
-    pts = points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames])
-    return _dealt_out(pts, group).groupBy(*group).cogroup(_dealt_out(forest, group).groupBy(*group)).applyInPandas(score, schema)
+    # The samples are drawn where the points are, so only the points are shuffled.
+    pts = _dealt_out(points.select(*group, key, *[F.col(f).cast("double").alias(f) for f in fnames]), group)
+    sampled = tree_samples(pts, fnames, trees, sample, seed, group, key).select(
+        F.col("stationcode").alias("_station"), "tree", *[F.col(f).alias(f"_s_{f}") for f in fnames])
+    return pts.groupBy(*group).cogroup(sampled.groupBy("_station")).applyInPandas(score, schema)
 
 
 # ---- one-class SVM (random Fourier features) --------------------------------
@@ -464,8 +455,9 @@ def one_class_svm_scores(points: DataFrame, features, nu: float = 0.5, dims: int
         outside = max(1, int(round(nu * len(x))))
         w = phi.mean(axis=0)
         for step in range(iterations):
-            worst = np.argpartition(phi @ w, outside - 1)[:outside]
-            w += 2.0 / (step + 3) * (phi[worst].mean(axis=0) - w)
+            worst = np.zeros(len(x))
+            worst[np.argpartition(phi @ w, outside - 1)[:outside]] = 1.0 / outside
+            w += 2.0 / (step + 3) * (worst @ phi - w)
         inside = phi @ w
         return pts[[*group, key]].assign(score=np.quantile(inside, nu) - inside)
 

@@ -181,6 +181,27 @@ def test_scores_by_neighbours_shuffle_the_points_only_once(spark, capsys, score)
     assert capsys.readouterr().out.count("Exchange ") == 1
 
 
+def test_trees_and_feature_subsets_are_scored_where_the_points_are(spark, capsys):
+    rows = spark.createDataFrame([(1, i, float(i % 7), float(i % 5)) for i in range(60)], ["stationcode", "time", "oc", "ec"])
+    od.isolation_forest_scores(rows, ["oc", "ec"], trees=5).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    bagged = od.feature_bagging_scores(rows, ["oc", "ec"], 9)
+    bagged.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    each = [{r.time: r.score for r in od.lof_scores(rows, [f], 9).collect()} for f in ("oc", "ec")]
+    drawn = od.feature_subsets(2)
+    assert {r.time: r.score for r in bagged.collect()} == {
+        i: pytest.approx(sum(each[s[0]][i] for s in drawn) / len(drawn)) for i in range(60)}
+
+
+def test_search_compares_close_points_only(monkeypatch):
+    points, pairs = np.random.default_rng(5).lognormal(size=(6000, 2)), []
+    apart = neighbours._apart
+    monkeypatch.setattr(neighbours, "_apart", lambda a, b: pairs.append(len(a) * len(b)) or apart(a, b))
+    neighbours.nearest(points, points, (np.arange(6000), np.arange(6000)), np.full(6000, np.inf), 9)
+    assert sum(pairs) < 6000 * 400
+
+
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_search_in_strips_equals_comparing_all(width):
     rng = np.random.default_rng(width)
