@@ -5,8 +5,8 @@ Every detector takes points (group, key, features...) and returns
 turns scores into labels with the group's (1 - c) score quantile.
 Neighbour-based detectors share the exact search of ``neighbours.nearest``;
 histogram, PCA and cluster detectors are aggregations joined back to the
-points; random trees are grown on bounded samples and scored with
-higher-order array functions, all JVM-side.
+points; random trees are grown on bounded samples in the task that has the
+station's points.
 """
 
 from __future__ import annotations
