@@ -273,18 +273,35 @@ def feature_bagging_scores(points: DataFrame, features, k: int = 35, rounds: int
 
 def kmeans(points: DataFrame, features, clusters: int = 8, iterations: int = 10, seed: int = 42,
            group=GROUP, key="time") -> DataFrame:
-    """Per-group Lloyd iterations as joins and aggregations. Initial centres
-    are the group's ``clusters`` points with the smallest seeded key hash.
-    Each iteration joins the points to their group's few centres, assigns
-    the nearest and averages; centres are checkpointed so the lineage stays
-    one iteration long. Returns centres (group, cluster, features...)."""
-    w = Window.partitionBy(*group).orderBy(key_hash(group[0], key, seed), key)
-    centres = points.withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= clusters).select(
-        *group, "cluster", *features).checkpoint()
-    for _ in range(iterations):
-        assigned = assign_nearest(points, centres, features, group, key)
-        centres = assigned.groupBy(*group, "cluster").agg(*[F.avg(f).alias(f) for f in features]).checkpoint()
-    return centres
+    """Per-group Lloyd iterations. Initial centres are the group's ``clusters``
+    points with the smallest seeded key hash. Each iteration assigns every point
+    to the nearest centre (ties to the smaller cluster id) and averages; a
+    centre without points is dropped. Returns centres (group, cluster, features...).
+
+    A group has at most one point per hour, so it fits a task, and all its
+    iterations run there."""
+    group, features = list(group), list(features)
+
+    def task(pts: pa.Table) -> pa.Table:
+        pts = pts.sort_by([("_hash", "ascending"), (key, "ascending")])
+        x = np.column_stack([pts[f].to_numpy() for f in features])
+        centres = x[:clusters]
+        ids = np.arange(1, len(centres) + 1, dtype=np.int32)
+        for _ in range(iterations):
+            nearest_centre = np.argmin(reduce(np.add, [_sq(x[:, i, None], centres[:, i]) for i in range(len(features))]), axis=1)
+            size = np.bincount(nearest_centre, minlength=len(ids))
+            sums = np.column_stack([np.bincount(nearest_centre, c, len(ids)) for c in x.T])
+            ids, centres = ids[size > 0], sums[size > 0] / size[size > 0, None]
+        out = pts.select(group).slice(0, 1).take(pa.array(np.zeros(len(ids), dtype=int)))
+        for name, column in zip(["cluster", *features], [ids, *centres.T], strict=True):
+            out = out.append_column(name, pa.array(column))
+        return out
+
+    schema = T.StructType([*[points.schema[g] for g in group], T.StructField("cluster", T.IntegerType()),
+                           *[T.StructField(f, T.DoubleType()) for f in features]])
+    pts = points.dropna(subset=features).select(
+        *group, key, *[F.col(f).cast("double").alias(f) for f in features], key_hash(group[0], key, seed).alias("_hash"))
+    return _dealt_out(pts, group).groupBy(*group).applyInArrow(task, schema).checkpoint()
 
 
 def assign_nearest(points: DataFrame, centres: DataFrame, features, group=GROUP, key="time") -> DataFrame:
@@ -402,20 +419,19 @@ def isolation_forest_scores(points: DataFrame, features, trees: int = 100, sampl
         import pandas as pd
 
         station = int(pts["stationcode"].iloc[0])
-        columns, rows = [np.ascontiguousarray(pts[f], dtype=float) for f in fnames], np.arange(len(pts))
+        values, rows = np.concatenate([pts[f].to_numpy(dtype=float) for f in fnames]), np.arange(len(pts))
         total, grown = np.zeros(len(pts)), 0
         for tree, some in sampled.groupby("tree"):
             rng = np.random.default_rng([seed, station % (2**31), tree])
             feat, thr, left, right, leaf_len = map(np.asarray, _grow_tree([some[f"_s_{f}"].tolist() for f in fnames], rng, max_depth))
-            depth, todo = np.zeros(len(pts)), [(0, rows)]
-            while todo:
-                node, here = todo.pop()
-                if feat[node] < 0:
-                    depth[here] = leaf_len[node]
-                elif len(here):
-                    below = columns[feat[node]][here] < thr[node]
-                    todo += [(left[node], here[below]), (right[node], here[~below])]
-            total += depth
+            # A leaf leads to itself, so all points take the same number of steps.
+            leaf, size = feat < 0, len(feat)
+            start = np.where(leaf, 0, feat) * len(pts)
+            child = np.concatenate([np.where(leaf, np.arange(size), side) for side in (right, left)])
+            node = np.zeros(len(pts), dtype=int)
+            for _ in range(max_depth):
+                node = child[(values[start[node] + rows] < thr[node]) * size + node]
+            total += leaf_len[node]
             grown += 1
         return pd.DataFrame({"stationcode": pts["stationcode"], key: pts[key], "score": 2.0 ** (-total / max(grown, 1) / c_norm)})
 

@@ -220,3 +220,24 @@ def test_groups_too_large_for_a_task_are_cut_into_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "pivot_knn_join", lambda *args: calls.append(1) or cut(*args))
     got, want = (join(rows, rows, ["oc", "ec"], 5).select("time", "nb_rank", "nb_key") for join in (knn_join, knn_brute_force))
     assert got.exceptAll(want).isEmpty() and got.count() == want.count() and calls
+
+
+def test_clusters_take_few_jobs(spark):
+    pts = two_clouds(spark)
+    spark.sparkContext.setJobGroup("clusters", "clusters")
+    try:
+        scores = od.cblof_scores(pts, ["a", "b"], clusters=2, iterations=10).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("clusters")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    # The score is the distance to the centre of the point's own cloud.
+    assert len(jobs) < 20
+    assert {r.time.day: round(r.score, 9) for r in scores if r.time.hour == 0} == {1: 1.0, 2: 1.0}
+
+
+def two_clouds(spark):
+    """Two made-up squares of four points each, far from one another."""
+    corners = [(-1.0, 0.0), (1.0, 0.0), (0.0, -1.0), (0.0, 1.0)]
+    return spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, day, hour), a + 100.0 * day, b) for day in (1, 2) for hour, (a, b) in enumerate(corners)],
+        "stationcode long, time timestamp_ntz, a double, b double")
