@@ -116,10 +116,11 @@ def pair_moments(df: DataFrame, pairs, by=("stationcode",)) -> DataFrame:
         F.regr_sxy(vy, vx).alias("sxy"), F.regr_avgx(vy, vx).alias("avg_x"), F.regr_avgy(vy, vx).alias("avg_y"),
     )
     names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
-    groups = m.where(F.col("pair") == -1).select(*by)
-    allpairs = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
-    out = allpairs.join(m.where(F.col("pair") >= 0), [*by, "pair"], "left")
-    out = out.withColumn("_xy", F.element_at(names, F.col("pair") + 1))
+    # The few moments of a group come together, so the rows are read once.
+    moments = F.struct("n", "sxx", "syy", "sxy", "avg_x", "avg_y")
+    found = m.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("pair", moments))).alias("_found"))
+    out = found.where(F.size("_found") > 0).select(*by, "_found", F.posexplode(names).alias("pair", "_xy"))
+    out = out.withColumn("_m", F.element_at("_found", F.col("pair"))).select(*by, "_xy", "_m.*")
     return out.select(*by, F.col("_xy.x").alias("x"), F.col("_xy.y").alias("y"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "sxx", "syy", "sxy", "avg_x", "avg_y")
 

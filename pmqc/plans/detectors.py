@@ -31,12 +31,16 @@ def detector_points(spark: SparkSession, data_dir: str, features: str = "carbon"
     if features == "carbon":
         ids = sorted(catalog.CARBON)
         s = series_ops.wide_species(common.kept(spark, data_dir, parameter_ids=ids), ["oc", "ec"])
-        pts = s
     elif features == "ion":
         s = series_ops.wide_species(common.kept(spark, data_dir, parameter_ids=[4, 6, 7]), ["so4", "no3", "nh4"])
-        pts = s.select("stationcode", "time", chem.anion_equivalents().alias("anion_eq"), "nh4")
     else:
         raise ValueError(f"unknown feature set {features!r}")
+    return points_of(s, features)
+
+
+def points_of(s: DataFrame, features: str) -> DataFrame:
+    """``detector_points`` of a wide series that is at hand."""
+    pts = s if features == "carbon" else s.withColumn("anion_eq", chem.anion_equivalents())
     f1, f2 = FEATURES[features]
     return pts.where(F.col(f1).isNotNull() & F.col(f2).isNotNull()).select("stationcode", "time", f1, f2)
 
@@ -288,8 +292,8 @@ def detector_agreement(spark: SparkSession, data_dir: str, features: str = "carb
 def ion_outlier_masked_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ion correlations per station after removing the hours the nine-
     detector ensemble (ion feature space) votes as outliers."""
-    pts = detector_points(spark, data_dir, "ion")
-    votes = ensemble(pts, FEATURES["ion"]).where(F.col("outlier") == 1).select("stationcode", "time")
-    s = common.series(spark, data_dir, species=catalog.ION_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    s = common.series(spark, data_dir, species=catalog.ION_COLUMNS).checkpoint()
+    votes = ensemble(points_of(s, "ion"), FEATURES["ion"]).where(F.col("outlier") == 1).select("stationcode", "time")
     kept = s.join(votes, ["stationcode", "time"], "left_anti")
     return profile.correlation_matrix(kept, catalog.ION_COLUMNS)
