@@ -38,9 +38,11 @@ def carbon_series(spark: SparkSession, data_dir: str, rows: str = "complete") ->
     """
     ids = None if rows == "all" else CARBON_IDS
     s = series_ops.wide_species(common.kept(spark, data_dir, parameter_ids=ids), CARBON_SPECIES)
-    if rows == "complete":
-        s = s.where(F.col("pm25").isNotNull() & F.col("oc").isNotNull() & F.col("ec").isNotNull())
-    return s
+    return complete_hours(s) if rows == "complete" else s
+
+
+def complete_hours(s: DataFrame) -> DataFrame:
+    return s.where(F.col("pm25").isNotNull() & F.col("oc").isNotNull() & F.col("ec").isNotNull())
 
 
 def carbon_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,12 @@ def training_rows(spark: SparkSession, data_dir: str, drop_top: int = 6) -> Data
     """Labelled carbon feature rows: hours with PM10, PM2.5, OC and EC, less
     each station's ``drop_top`` highest-OC hours (earlier time ranks higher
     on ties); label 0 when the strict check passes, else 1."""
-    s = carbon_series(spark, data_dir).where(F.col("pm10").isNotNull())
+    return labelled_hours(carbon_series(spark, data_dir), drop_top)
+
+
+def labelled_hours(complete: DataFrame, drop_top: int = 6) -> DataFrame:
+    """``training_rows`` of complete carbon hours that are at hand."""
+    s = complete.where(F.col("pm10").isNotNull())
     rank = F.row_number().over(Window.partitionBy("stationcode").orderBy(F.col("oc").desc(), F.col("time")))
     s = s.withColumn("_rank", rank).where(F.col("_rank") > F.lit(drop_top)).drop("_rank")
     s = rules.strict_carbon(s)

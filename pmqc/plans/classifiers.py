@@ -41,7 +41,11 @@ TRAIN_TEST_SPLIT_SQL = LABELLED_SQL + "\nSELECT stationcode, time, CASE WHEN in_
 def naive_bayes_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
     """Per-station multinomial naive Bayes trained on the training share;
     predicts every labelled hour."""
-    rows = labelled(spark, data_dir, test, seed).checkpoint()
+    return naive_bayes(labelled(spark, data_dir, test, seed).checkpoint())
+
+
+def naive_bayes(rows: DataFrame) -> DataFrame:
+    """``naive_bayes_carbon_classifier`` on labelled rows that are at hand."""
     model = classify.naive_bayes_fit(rows.where(~F.col("in_test")), FEATURES)
     pred = classify.naive_bayes_predict(rows, model, FEATURES)
     return pred.select("stationcode", "time", "label", "prediction", "in_test")
@@ -68,7 +72,11 @@ NAIVE_BAYES_CARBON_CLASSIFIER_SQL = LABELLED_SQL + ",\ntr AS (SELECT * FROM lab
 def knn_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0, k: int = 5) -> DataFrame:
     """Majority label of the five nearest training hours of the same station
     (the hour itself excluded); stations with at least k + 1 training rows."""
-    rows = labelled(spark, data_dir, test, seed).checkpoint()
+    return nearest_neighbours(labelled(spark, data_dir, test, seed).checkpoint(), k)
+
+
+def nearest_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
+    """``knn_carbon_classifier`` on labelled rows that are at hand."""
     train = rows.where(~F.col("in_test"))
     enough = train.groupBy("stationcode").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k + 1)
     rows = rows.join(enough.select("stationcode"), "stationcode", "left_semi")
@@ -101,9 +109,14 @@ FROM rows LEFT JOIN kv ON rows.stationcode = kv.stationcode AND rows.time = kv.t
 def svm_carbon_classifier(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
     """Approximate radial-kernel SVM per station (random Fourier features of
     the standardised features, linear squared-hinge model)."""
-    rows = labelled(spark, data_dir, test, seed)
-    feats, _ = classify.fourier_features(rows, FEATURES, SVM_DIMS, SVM_SEED)
-    feats = feats.checkpoint()
+    return support_vectors(labelled(spark, data_dir, test, seed).checkpoint())
+
+
+def support_vectors(rows: DataFrame) -> DataFrame:
+    """``svm_carbon_classifier`` on labelled rows that are at hand. They are dealt out
+    by station before they get their Fourier features, which take far more room."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    feats, _ = classify.fourier_features(rows.repartition(parts, "stationcode"), FEATURES, SVM_DIMS, SVM_SEED)
     model = classify.linear_svm_fit(feats.where(~F.col("in_test")), SVM_DIMS)
     pred = classify.linear_svm_predict(feats, model)
     return pred.select("stationcode", "time", "label", "prediction", "in_test")
@@ -123,8 +136,9 @@ def _evaluated(pred: DataFrame, test: float) -> DataFrame:
 
 def classifier_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 0) -> DataFrame:
     """Hold-out accuracy per station of the naive Bayes and kNN classifiers."""
-    nb = classify.accuracy(_evaluated(naive_bayes_carbon_classifier(spark, data_dir, test, seed), test))
-    knn = classify.accuracy(_evaluated(knn_carbon_classifier(spark, data_dir, test, seed), test))
+    rows = labelled(spark, data_dir, test, seed).checkpoint()
+    nb = classify.accuracy(_evaluated(naive_bayes(rows), test))
+    knn = classify.accuracy(_evaluated(nearest_neighbours(rows), test))
     return nb.select("stationcode", F.lit("nb").alias("model"), "n", "accuracy").unionByName(
         knn.select("stationcode", F.lit("knn").alias("model"), "n", "accuracy"))
 

@@ -10,7 +10,7 @@ from pmqc import catalog
 from pmqc.functions import chemistry as chem
 from pmqc.operators import rules
 from pmqc.plans import carbon, classifiers, detectors, ions
-from pmqc.session import shared_output_dir
+from pmqc.session import ensure_checkpoint_dir, shared_output_dir
 
 KEY = ["stationcode", "time"]
 
@@ -19,9 +19,10 @@ def carbon_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """OC blanked where its PM2.5 share or total-carbon share rule fires; EC
     blanked where the nine-detector ensemble (OC, EC space) votes outlier.
     One row per hour with a PM or carbon reading."""
-    s = carbon.carbon_series(spark, data_dir, rows="carbon")
-    s = s.withColumns({"oc_flag": chem.oc_share() > F.lit(0.3), "tc_flag": chem.tc_share() > F.lit(0.5)})
-    votes = detectors.ensemble(detectors.detector_points(spark, data_dir, "carbon"), detectors.FEATURES["carbon"])
+    ensure_checkpoint_dir(spark)
+    hours = carbon.carbon_series(spark, data_dir, rows="carbon").checkpoint()
+    s = hours.withColumns({"oc_flag": chem.oc_share() > F.lit(0.3), "tc_flag": chem.tc_share() > F.lit(0.5)})
+    votes = detectors.ensemble(detectors.points_of(hours, "carbon"), detectors.FEATURES["carbon"])
     s = s.join(votes.select(*KEY, "votes", "outlier"), KEY, "left")
     s = rules.mask_where(s, ["oc"], F.col("oc_flag") | F.col("tc_flag"))
     s = rules.mask_where(s, ["ec"], F.col("outlier") == 1)
@@ -33,16 +34,20 @@ def carbon_station_qc(spark: SparkSession, data_dir: str, test: float = 0.2, see
     detector ensemble, the three classifiers' predictions of the strict
     label, and the adjusted OC and EC series; one row per complete carbon
     hour (classifier columns NULL for hours left out of training data)."""
-    s = rules.strict_carbon(carbon.carbon_series(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    hours = carbon.carbon_series(spark, data_dir, rows="carbon").checkpoint()
+    complete = carbon.complete_hours(hours)
+    s = rules.strict_carbon(complete)
     s = s.withColumns({"oc_share": chem.oc_share(), "ec_share": chem.ec_share(), "tc_share": chem.tc_share(),
                        "oc_ec": chem.oc_ec_ratio()})
-    votes = detectors.ensemble(detectors.detector_points(spark, data_dir, "carbon"), detectors.FEATURES["carbon"])
+    votes = detectors.ensemble(detectors.points_of(hours, "carbon"), detectors.FEATURES["carbon"])
     s = s.join(votes.select(*KEY, "votes", "outlier"), KEY, "left")
     s = rules.mask_where(s, ["oc"], F.col("oc_flag") | F.col("tc_flag"))
     s = rules.mask_where(s, ["ec"], F.col("outlier") == 1)
-    nb = classifiers.naive_bayes_carbon_classifier(spark, data_dir, test, seed).select(*KEY, F.col("prediction").alias("nb"))
-    knn = classifiers.knn_carbon_classifier(spark, data_dir, test, seed).select(*KEY, F.col("prediction").alias("knn"))
-    svm = classifiers.svm_carbon_classifier(spark, data_dir, test, seed).select(*KEY, "in_test", F.col("prediction").alias("svm"))
+    rows = ions.holdout(carbon.labelled_hours(complete), test, seed).checkpoint()
+    nb = classifiers.naive_bayes(rows).select(*KEY, F.col("prediction").alias("nb"))
+    knn = classifiers.nearest_neighbours(rows).select(*KEY, F.col("prediction").alias("knn"))
+    svm = classifiers.support_vectors(rows).select(*KEY, "in_test", F.col("prediction").alias("svm"))
     for part in (nb, knn, svm):
         s = s.join(part, KEY, "left")
     return s.select(*KEY, "pm10", "pm25", "oc", "ec", "oc_share", "ec_share", "tc_share", "oc_ec", "oc_flag", "ec_flag",
