@@ -213,7 +213,11 @@ def impute_nitrate_chained(spark: SparkSession, data_dir: str, test: float = 0.2
     """After filling sulfate, nitrate on the same hours from ammonium and the
     imputed sulfate with a per-station two-predictor linear model; measured
     nitrate is kept and ``no3_imputed`` says which values were filled."""
-    s = ion_series(spark, data_dir, rows="ion")
+    return nitrate_fill(ion_series(spark, data_dir, rows="ion"), test, seed)
+
+
+def nitrate_fill(s: DataFrame, test: float = 0.2, seed: int = 0) -> DataFrame:
+    """``impute_nitrate_chained`` on an ion series that is at hand."""
     filled = sulfate_fill(s, test, seed)
     train = holdout(
         s.where(F.col("no3").isNotNull() & F.col("nh4").isNotNull() & F.col("so4").isNotNull()), test, seed
@@ -363,7 +367,11 @@ EXPORT_COLUMNS = ["pm25", *catalog.ION_COLUMNS]
 
 def ion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 and the eight ions of every complete hour; outliers stay in."""
-    s = ion_series(spark, data_dir, rows="ion")
+    return complete_ion_hours(ion_series(spark, data_dir, rows="ion"))
+
+
+def complete_ion_hours(s: DataFrame) -> DataFrame:
+    """``ion_features`` of an ion series that is at hand."""
     for c in EXPORT_COLUMNS:
         s = s.where(F.col(c).isNotNull())
     return s.select("stationcode", "time", *EXPORT_COLUMNS)

@@ -62,8 +62,9 @@ def ion_station_qc(spark: SparkSession, data_dir: str, test: float = 0.2, seed:
     sulfate and chained nitrate imputation; also exports the complete ion
     feature table (one headed CSV folder per station). One row per hour
     with a PM or ion reading."""
-    s = ions.ion_series(spark, data_dir, rows="ion")
-    s = rules.exempt_conditions(s)
+    ensure_checkpoint_dir(spark)
+    hours = ions.ion_series(spark, data_dir, rows="ion").checkpoint()
+    s = rules.exempt_conditions(hours)
     s = s.withColumns({
         "ionic": chem.ionic_sum(), "n_ions": chem.ions_present(), "balance": chem.sna_balance(),
         "ae_ce": chem.charge_ratio(), "so4_rel": rules.relative_step("so4"),
@@ -73,17 +74,17 @@ def ion_station_qc(spark: SparkSession, data_dir: str, test: float = 0.2, seed:
         "charge_flag": F.col("ae_ce") >= 2.0,
         "so4_step_flag": F.when(~F.coalesce(F.col("exempt_both"), F.lit(False)), F.col("so4_rel") > 0.4),
     })
-    votes = detectors.ensemble(detectors.detector_points(spark, data_dir, "ion"), detectors.FEATURES["ion"])
+    votes = detectors.ensemble(detectors.points_of(hours, "ion"), detectors.FEATURES["ion"])
     s = s.join(votes.select(*KEY, "votes", "outlier"), KEY, "left")
     s = rules.mask_where(s, ["so4", "no3", "nh4"], F.col("sna_flag") | (F.col("outlier") == 1))
-    so4_fill = ions.impute_sulfate(spark, data_dir, test, seed).select(*KEY, F.col("so4").alias("so4_imputed"))
-    no3_fill = ions.impute_nitrate_chained(spark, data_dir, test, seed).where("no3_imputed").select(
+    so4_fill = ions.sulfate_fill(hours, test, seed).select(*KEY, F.col("so4").alias("so4_imputed"))
+    no3_fill = ions.nitrate_fill(hours, test, seed).where("no3_imputed").select(
         *KEY, F.col("no3").alias("no3_imputed"))
     s = s.join(so4_fill, KEY, "left").join(no3_fill, KEY, "left")
     s = s.withColumns({"so4_filled": F.coalesce("so4", "so4_imputed"), "no3_filled": F.coalesce("no3", "no3_imputed")})
     from pmqc.sources import writers
 
-    writers.write_station_csv(ions.ion_features(spark, data_dir), out_dir or shared_output_dir(spark, "ion-qc-features"))
+    writers.write_station_csv(ions.complete_ion_hours(hours), out_dir or shared_output_dir(spark, "ion-qc-features"))
     return s.select(*KEY, "pm10", "pm25", *catalog.ION_COLUMNS, "ionic", "n_ions", "balance", "ae_ce", "clean", "dust",
                     "exempt_both", "sna_flag", "charge_flag", "so4_rel", "so4_step_flag", "votes", "outlier",
                     "so4_adj", "no3_adj", "nh4_adj", "so4_filled", "no3_filled")
